@@ -302,3 +302,53 @@ def sentiment_by_arrival_batch(spark: SparkSession, folder: str, run_dir: str |
     rows = SJ.read_history(spark, f"{base}/history", bucket="batch")
     return rows.select(F.col("bucket").alias("batch_id"), "label", "counts")
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Hashtag occurrences of the relay lines, with the second each line arrived in.
+_RELAY_TAGS_CTE = """
+tags AS (
+  SELECT * FROM (
+    SELECT to_timestamp(epoch_us(arrived_at) // 1000000) AS second,
+           unnest(string_split_regex(value, '[ \\r\\n]')) AS tag
+    FROM relay_lines)
+  WHERE contains(tag, '#'))
+"""
+_RELAY_TOP8 = f"""
+WITH {_RELAY_TAGS_CTE}, c AS (SELECT tag, count(*)::BIGINT AS counts FROM tags GROUP BY tag)
+SELECT CAST(row_number() OVER (ORDER BY counts DESC, tag) AS INTEGER) AS rank, tag, counts
+FROM c ORDER BY counts DESC, tag LIMIT 8
+"""
+
+READ_RELAY_LINES_SQL = "SELECT arrived_at, value FROM relay_lines"
+RUNNING_HASHTAG_TOTALS_SQL = f"WITH {_RELAY_TAGS_CTE} SELECT tag, count(*)::BIGINT AS counts FROM tags GROUP BY tag"
+TRENDING_HASHTAGS_SQL = _RELAY_TOP8
+TRENDING_RESUME_AFTER_STOP_SQL = _RELAY_TOP8
+PUBLISH_LATEST_SNAPSHOT_SQL = f"""
+WITH {_RELAY_TAGS_CTE}, c AS (SELECT tag, count(*)::BIGINT AS counts FROM tags GROUP BY tag),
+t AS (SELECT tag, counts FROM c ORDER BY counts DESC, tag LIMIT 8),
+p AS (SELECT coalesce(list(tag ORDER BY counts DESC, tag), []) AS words,
+             coalesce(list(counts ORDER BY counts DESC, tag), [])::BIGINT[] AS counts FROM t)
+SELECT words, counts, to_json({{'sWords': words, 'sCounts': counts}})::VARCHAR AS payload FROM p
+"""
+HASHTAG_COUNTS_PER_SECOND_SQL = (
+    f"WITH {_RELAY_TAGS_CTE} SELECT second, tag, count(*)::BIGINT AS counts FROM tags GROUP BY second, tag"
+)
+MERGE_HASHTAG_TOTALS_SQL = (
+    f"WITH {_RELAY_TAGS_CTE} SELECT tag, count(*)::BIGINT AS counts, max(second) AS updated_at FROM tags GROUP BY tag"
+)
+# Brute force: every second in range against every earlier per-second total.
+TRENDING_SNAPSHOTS_SQL = f"""
+WITH {_RELAY_TAGS_CTE},
+inc AS (SELECT second, tag, count(*) AS n FROM tags GROUP BY second, tag),
+cum AS (SELECT second, tag, sum(n) OVER (PARTITION BY tag ORDER BY second) AS total FROM inc),
+secs AS (
+  SELECT unnest(generate_series(
+    (SELECT min(second) FROM tags),
+    (SELECT max(to_timestamp(epoch_us(arrived_at) // 1000000)) FROM relay_lines),
+    INTERVAL 1 SECOND)) AS s),
+latest AS (SELECT s, tag, max(total) AS total FROM secs JOIN cum ON cum.second <= secs.s GROUP BY s, tag),
+r AS (SELECT s AS second, row_number() OVER (PARTITION BY s ORDER BY total DESC, tag) AS rank, tag, total FROM latest)
+SELECT second, CAST(rank AS INTEGER) AS rank, tag, total::BIGINT AS counts FROM r WHERE rank <= 8
+"""

@@ -18,7 +18,7 @@ literals removed) must never close the outer bracket early.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INVALID_JSON = "invalid_json"
@@ -38,32 +38,64 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parsed_document(raw: Column | str) -> Column:
-    """The message as a VARIANT, or null when it is not exactly one JSON document."""
-    raw = _col(raw)
-    trimmed = F.regexp_replace(raw, _EDGE_WS, "")
-    unescaped = F.regexp_replace(trimmed, _ESCAPE, "")
-    first = F.substring(trimmed, 1, 1)
-    last = F.substring(trimmed, -1, 1)
-    brackets = F.regexp_replace(F.regexp_replace(unescaped, _STRING, ""), _NOT_BRACKET, "")
-    # Brackets after the opening one; the last element (the closing bracket) is dropped below.
+def _balanced_group_pattern(depth: int) -> str:
+    """Regex for exactly one bracket group nested at most ``depth`` deep.
+
+    Opening and closing kinds are not paired: the parser has already checked
+    the document itself, and any bracket after it breaks the single group.
+    """
+    group = ""
+    for _ in range(depth):
+        inner = f"(?:{group})*" if group else ""
+        group = r"[\[{]" + inner + r"[\]}]"
+    return f"^{group}$"
+
+
+# Brackets of a document nested at most this deep are checked with one regex.
+_REGEX_DEPTH = 8
+_ONE_GROUP = _balanced_group_pattern(_REGEX_DEPTH)
+
+
+def _closes_early(brackets: Column) -> Column:
+    """True when a bracket string returns to depth zero before its last character."""
     inner = F.regexp_extract_all(F.substring(brackets, 2, 1 << 30), F.lit(r"[\[\]{}]"), 0)
-    # Depth inside the outer brackets, excluding the final closing bracket:
-    # it must never drop below zero, or the first document ended early.
-    inner_depth = F.aggregate(
+    depth = F.aggregate(
         F.slice(inner, 1, F.greatest(F.size(inner) - 1, F.lit(0))),
         F.lit(0),
         lambda acc, c: F.when(acc < 0, acc).otherwise(
             acc + F.when((c == "{") | (c == "["), F.lit(1)).otherwise(F.lit(-1))
         ),
     )
+    return depth < 0
+
+
+def with_document(df: DataFrame, raw_col: str, out: str = "doc") -> DataFrame:
+    """Add ``out``: the message as a VARIANT, or null when it is not exactly one JSON document.
+
+    Each step is its own column so Spark evaluates it once per row.  The
+    bracket structure (string literals removed) of a container document must
+    be a single group: one anchored regex decides this for documents nested up
+    to eight deep, and an exact scan decides the rest.
+    """
+    trimmed = F.regexp_replace(F.col(raw_col), _EDGE_WS, "")
+    staged = df.withColumn("_pf_trim", trimmed).withColumn(
+        "_pf_plain", F.regexp_replace(F.col("_pf_trim"), _ESCAPE, "")
+    ).withColumn(
+        "_pf_brackets",
+        F.regexp_replace(F.regexp_replace(F.col("_pf_plain"), _STRING, ""), _NOT_BRACKET, ""),
+    ).withColumn("_pf_doc", F.try_parse_json(F.col(raw_col)))
+    first = F.substring("_pf_trim", 1, 1)
+    last = F.substring("_pf_trim", -1, 1)
+    brackets = F.col("_pf_brackets")
+    one_group = F.when(brackets.rlike(_ONE_GROUP), F.lit(True)).otherwise(~_closes_early(brackets))
     single = (
-        F.when(first == "{", (last == "}") & (inner_depth >= 0))
-        .when(first == "[", (last == "]") & (inner_depth >= 0))
-        .otherwise(unescaped.rlike(_SCALAR))
+        F.when(first == "{", (last == "}") & one_group)
+        .when(first == "[", (last == "]") & one_group)
+        .otherwise(F.col("_pf_plain").rlike(_SCALAR))
+    )
+    return staged.withColumn(out, F.when(F.col("_pf_doc").isNotNull() & single, F.col("_pf_doc"))).drop(
+        "_pf_trim", "_pf_plain", "_pf_brackets", "_pf_doc"
     )
-    doc = F.try_parse_json(raw)
-    return F.when(doc.isNotNull() & single, doc)
 
 
 def _field(doc: Column, path: str) -> Column:

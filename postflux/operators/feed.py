@@ -6,7 +6,7 @@ into a VARIANT, and the reason and fields are read from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflux.functions.json import (
@@ -14,7 +14,7 @@ from postflux.functions.json import (
     decode_utf8,
     feed_fields,
     parse_reason,
-    parsed_document,
+    with_document,
     post_text,
 )
 from postflux.functions.text import split_lines
@@ -24,11 +24,23 @@ from postflux.session import configure
 POST_TOPIC = "post-stream"
 
 
+def rows_where(df: DataFrame, condition: Column, columns: dict[str, Column]) -> DataFrame:
+    """Rows meeting ``condition``, projected to ``columns``, with the costly inputs computed once.
+
+    A plain filter on a parsed column is pushed below the parse, which would
+    then run twice per row (once for the test, once for the output).  A
+    generator that emits zero or one row keeps the test and the projection in
+    one pass over the already parsed columns.
+    """
+    packed = F.struct(*[c.alias(name) for name, c in columns.items()])
+    kept = df.select(F.explode(F.when(condition, F.array(packed))).alias("_row"))
+    return kept.select(*[F.col(f"_row.{name}").alias(name) for name in columns])
+
+
 def classify(df: DataFrame, raw_col: str = "raw") -> DataFrame:
     """Add ``doc`` (the parsed message or null) and ``reason`` (null when accepted)."""
     configure(df.sparkSession)
-    with_doc = df.withColumn("doc", parsed_document(raw_col))
-    return with_doc.withColumn("reason", parse_reason("doc"))
+    return with_document(df, raw_col, "doc").withColumn("reason", parse_reason("doc"))
 
 
 def parse_feed_lines(feed: DataFrame) -> DataFrame:
@@ -36,35 +48,46 @@ def parse_feed_lines(feed: DataFrame) -> DataFrame:
 
     ``line_id, post_id, ts, lang, lon, lat, text``; repeated lines keep their own line id.
     """
-    accepted = classify(feed).where(F.col("reason").isNull())
     fields = feed_fields("doc")
-    return accepted.select(
-        "line_id",
-        fields["post_id"].alias("post_id"),
-        fields["ts"].alias("ts"),
-        fields["lang"].alias("lang"),
-        fields["lon"].alias("lon"),
-        fields["lat"].alias("lat"),
-        post_text("doc").alias("text"),
+    return rows_where(
+        classify(feed),
+        F.col("reason").isNull(),
+        {
+            "line_id": F.col("line_id"),
+            "post_id": fields["post_id"],
+            "ts": fields["ts"],
+            "lang": fields["lang"],
+            "lon": fields["lon"],
+            "lat": fields["lat"],
+            "text": post_text("doc"),
+        },
     )
 
 
 def accepted_raw(feed: DataFrame) -> DataFrame:
     """Feed lines that are accepted, with ``text`` and the ``raw`` message unchanged."""
-    return classify(feed).where(F.col("reason").isNull()).select(
-        *[c for c in feed.columns], post_text("doc").alias("text")
-    )
+    columns = {c: F.col(c) for c in feed.columns}
+    columns["text"] = post_text("doc")
+    return rows_where(classify(feed), F.col("reason").isNull(), columns)
 
 
 def quarantine_lines(feed: DataFrame) -> DataFrame:
     """Rejected feed lines: ``line_id, raw, reason``."""
-    return classify(feed).where(F.col("reason").isNotNull()).select("line_id", "raw", "reason")
+    return rows_where(
+        classify(feed),
+        F.col("reason").isNotNull(),
+        {"line_id": F.col("line_id"), "raw": F.col("raw"), "reason": F.col("reason")},
+    )
 
 
 def reject_counts_per_minute(feed: DataFrame, time_col: str = "arrived_at") -> DataFrame:
     """Rejected lines per minute of arrival and reason: ``minute, reason, lines``."""
-    rejected = classify(feed).where(F.col("reason").isNotNull())
-    return rejected.groupBy(floor_time(time_col, 60).alias("minute"), "reason").agg(
+    rejected = rows_where(
+        classify(feed),
+        F.col("reason").isNotNull(),
+        {"minute": floor_time(time_col, 60), "reason": F.col("reason")},
+    )
+    return rejected.groupBy("minute", "reason").agg(
         F.count(F.lit(1)).alias("lines")
     )
 
@@ -96,14 +119,25 @@ def classify_records(records: DataFrame, topic: str = POST_TOPIC) -> DataFrame:
 
 def topic_posts(records: DataFrame, topic: str = POST_TOPIC) -> DataFrame:
     """Accepted posts of ``topic``: ``partition, offset, timestamp, text``."""
-    accepted = classify_records(records, topic).where(F.col("reason").isNull())
-    return accepted.select("partition", "offset", "timestamp", post_text("doc").alias("text"))
+    return rows_where(
+        classify_records(records, topic),
+        F.col("reason").isNull(),
+        {
+            "partition": F.col("partition"),
+            "offset": F.col("offset"),
+            "timestamp": F.col("timestamp"),
+            "text": post_text("doc"),
+        },
+    )
 
 
 def quarantine_records(records: DataFrame, topic: str = POST_TOPIC) -> DataFrame:
     """Rejected records of ``topic``: ``partition, offset, reason``."""
-    rejected = classify_records(records, topic).where(F.col("reason").isNotNull())
-    return rejected.select("partition", "offset", "reason")
+    return rows_where(
+        classify_records(records, topic),
+        F.col("reason").isNotNull(),
+        {"partition": F.col("partition"), "offset": F.col("offset"), "reason": F.col("reason")},
+    )
 
 
 def raw_payloads(records: DataFrame, topic: str = POST_TOPIC) -> DataFrame:

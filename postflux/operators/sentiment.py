@@ -77,11 +77,12 @@ def hashtag_sentiment(df: DataFrame, lookup: WordLookup, text_col: str = "text")
 
     A post counts once per tag even if the tag repeats in it.
     """
-    with_id = df.where(F.col(text_col).isNotNull()).select(
+    # A text holds a hashtag exactly when it contains '#': the piece around it is one.
+    with_id = df.where(F.col(text_col).contains("#")).select(
         F.monotonically_increasing_id().alias("row_id"),
         F.array_distinct(hashtags(text_col)).alias("tags"),
         text_col,
-    ).where(F.size("tags") > 0)
+    )
     scored = hits_by(with_id, lookup, by=["row_id", "tags"], text_col=text_col)
     return (
         scored.select(F.explode("tags").alias("tag"), "positive", "negative")

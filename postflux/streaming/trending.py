@@ -143,14 +143,17 @@ def approximate_top(summary: DataFrame, k: int = TOP_K) -> DataFrame:
 
 def relay_writer(feed: DataFrame, checkpoint: str, out: str, filtered: bool = True):
     """Writer of the relay: accepted (and, by default, subscribed) posts' text as LF-terminated lines."""
-    parsed = FD.classify(feed).where(F.col("reason").isNull())
     fields = feed_fields("doc")
-    posts = parsed.select(
-        "line_id",
-        fields["lang"].alias("lang"),
-        fields["lon"].alias("lon"),
-        fields["lat"].alias("lat"),
-        post_text("doc").alias("text"),
+    posts = FD.rows_where(
+        FD.classify(feed),
+        F.col("reason").isNull(),
+        {
+            "line_id": F.col("line_id"),
+            "lang": fields["lang"],
+            "lon": fields["lon"],
+            "lat": fields["lat"],
+            "text": post_text("doc"),
+        },
     )
     if filtered:
         posts = posts.where(subscription_test())

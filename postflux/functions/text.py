@@ -57,7 +57,7 @@ def contains_any(text: Column | str, terms: list[str]) -> Column:
     """True when ``text`` contains one of ``terms``, ignoring case.
 
     Terms without upper/lower case forms (such as ``#``) are matched directly,
-    which avoids lower-casing every post.  Null text never matches.
+    which avoids lower-casing every post.  Null text gives null (no match in a filter).
     """
     text = _col(text)
     if not terms:
@@ -74,4 +74,4 @@ def contains_any(text: Column | str, terms: list[str]) -> Column:
     out = tests[0]
     for t in tests[1:]:
         out = out | t
-    return F.coalesce(out, F.lit(False))
+    return out

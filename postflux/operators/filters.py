@@ -1,6 +1,9 @@
 """The feed subscription filter: language, bounding box and tracked terms.
 
-A null field makes its own test false.  The box is ``(west, south, east,
+A null field makes its own test unknown (null), which a filter treats as
+false; the tests contain no negation, so unknown never turns into a pass.
+Keeping them free of null-to-false wrappers lets Spark push the language and
+box tests into the Parquet scan.  The box is ``(west, south, east,
 north)`` with edges included.  Terms match as substrings without regard to
 case.  The subscription keeps ``language AND (box OR term)``; ``combine="all"``
 requires all three.  Every filter keeps matching rows whole and unchanged, so
@@ -25,7 +28,7 @@ DEFAULT_TERMS = ("#",)
 
 def language_test(lang: Column | str = "lang", languages: Sequence[str] = DEFAULT_LANGUAGES) -> Column:
     c = F.col(lang) if isinstance(lang, str) else lang
-    return F.coalesce(c.isin(list(languages)), F.lit(False))
+    return c.isin(list(languages))
 
 
 def bbox_test(
@@ -36,7 +39,7 @@ def bbox_test(
     west, south, east, north = box
     x = F.col(lon) if isinstance(lon, str) else lon
     y = F.col(lat) if isinstance(lat, str) else lat
-    return F.coalesce(x.between(west, east) & y.between(south, north), F.lit(False))
+    return x.between(west, east) & y.between(south, north)
 
 
 def track_test(text: Column | str = "text", terms: Sequence[str] = DEFAULT_TERMS) -> Column:

@@ -69,7 +69,7 @@ def test_contains_any_ignores_case(spark):
         return contains_any(c, ["Match", "#"])
 
     got = _apply(spark, mentions, ["#x", "a MATCH b", "nothing", None, ""])
-    assert got == [True, True, False, False, False]
+    assert got == [True, True, False, None, False]
 
 
 _text = st.text(alphabet=st.sampled_from(list("ab#C, \t\r\néサ") + ["\U0001F600"]), max_size=40)

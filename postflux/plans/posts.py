@@ -200,3 +200,30 @@ FROM (SELECT post_id,
              string_split_regex(regexp_replace(text, '\\r$', ''), '\\r\\n|\\r|\\n') AS ls
       FROM post_log WHERE text IS NOT NULL)
 """
+
+
+# A delivery stored more than this many seconds after the post was created counts as late.
+LATE_AFTER_SECONDS = 60
+
+
+def arrival_delay_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute of creation time: deliveries, late deliveries and the longest delay in seconds.
+
+    Shows how far behind creation time posts arrive, which bounds how long an
+    event-time bucket keeps changing.
+    """
+    posts = _posts(spark, folder)
+    delay = F.unix_micros("received_at") - F.unix_micros("ts")
+    return posts.groupBy(floor_time("ts", 60).alias("minute")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count(F.when(delay > LATE_AFTER_SECONDS * 1_000_000, 1)).alias("late_posts"),
+        (F.max(delay) / 1_000_000).cast("double").alias("max_delay_seconds"),
+    )
+
+
+ARRIVAL_DELAY_PER_MINUTE_SQL = f"""
+SELECT {_MINUTE} AS minute, count(*)::BIGINT AS posts,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(ts) > 60000000)::BIGINT AS late_posts,
+       (max(epoch_us(received_at) - epoch_us(ts)) / 1000000.0)::DOUBLE AS max_delay_seconds
+FROM post_log GROUP BY 1
+"""

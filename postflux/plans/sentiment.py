@@ -169,3 +169,22 @@ row_tags AS (
 SELECT tag, count(*)::BIGINT AS posts, sum(positive)::BIGINT AS positive, sum(negative)::BIGINT AS negative
 FROM row_tags JOIN per_row USING (rid) GROUP BY tag
 """
+
+
+def sentiment_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts and positive/negative hits per post language (null language is its own group)."""
+    hits = S.hits_by(_posts(spark, folder).where(F.col("text").isNotNull()), _lookup(spark, folder), by=["lang"])
+    return hits.select("lang", "posts", "positive", "negative")
+
+
+SENTIMENT_BY_LANGUAGE_SQL = """
+WITH lex AS (
+  SELECT word, max(CASE WHEN label = 'pfeelings' THEN 1 ELSE 0 END) AS p,
+               max(CASE WHEN label = 'nfeelings' THEN 1 ELSE 0 END) AS n
+  FROM lexicon_words WHERE word <> '' GROUP BY word),
+src AS (SELECT row_number() OVER () AS rid, lang, text FROM post_log WHERE text IS NOT NULL),
+toks AS (SELECT rid, lang, unnest(string_split(regexp_replace(text, '[^\\x00-\\x7F]', '', 'g'), ' ')) AS token FROM src)
+SELECT lang, count(DISTINCT rid)::BIGINT AS posts,
+       sum(coalesce(lex.p, 0))::BIGINT AS positive, sum(coalesce(lex.n, 0))::BIGINT AS negative
+FROM toks LEFT JOIN lex ON toks.token = lex.word GROUP BY lang
+"""

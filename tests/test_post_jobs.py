@@ -28,6 +28,7 @@ POST_JOBS = [
     "top_hashtags_per_language",
     "filtered_top_hashtags",
     "bucket_post_counts",
+    "arrival_delay_per_minute",
 ]
 SENTIMENT_JOBS = [
     "load_lexicon",
@@ -39,6 +40,7 @@ SENTIMENT_JOBS = [
     "post_sentiment_scores",
     "sentiment_per_minute",
     "sentiment_by_hashtag",
+    "sentiment_by_language",
 ]
 
 

@@ -7,16 +7,17 @@ the top-k of the per-block top-k lists.  The job therefore:
 
 1. turns increments into running totals per key (a window per key, at most one
    row per second the key occurs in);
-2. keeps the top-k entries of every second, then of every minute, hour and day
-   (each a ``row_number`` filter, which Spark limits before the shuffle);
+2. keeps the top-k entries of every second, then of every coarser block
+   (minute, hour, day, 30 days, as far as the time span needs);
 3. builds, from the coarsest level down, the top-k of everything strictly
    before each block: a block's prefix is its parent's prefix plus its earlier
    siblings' lists, spread to each block by ``sequence`` (at most k rows per
    block and sibling);
 4. ranks each second's prefix together with its own list.
 
-Every group is bounded by k times the number of sibling blocks (60, 24 or the
-number of days), never by the number of keys or rows.
+Every group is bounded by k times the number of sibling blocks, never by the
+number of keys or rows.  Each level is checkpointed to the shared checkpoint
+folder, which cuts the lineage so no level is recomputed for the next one.
 """
 
 from __future__ import annotations
@@ -24,8 +25,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Block sizes in seconds: second, minute, hour, day.
-LEVELS = (1, 60, 3600, 86400)
+from postflux.session import shared_dir
+
+# Block sizes in seconds: second, minute, hour, day, 30 days.
+LEVELS = (1, 60, 3600, 86400, 30 * 86400)
+# The coarsest level used is the first one with at most this many blocks in the span.
+MAX_TOP_BLOCKS = 64
+
+
+def _materialize(df: DataFrame) -> DataFrame:
+    return df.checkpoint(eager=True)
 
 
 def _rank(df: DataFrame, block: str, k: int) -> DataFrame:
@@ -34,19 +43,29 @@ def _rank(df: DataFrame, block: str, k: int) -> DataFrame:
     return best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).drop("rank")
 
 
-def _spread(df: DataFrame, src: str, first: Column, last: Column, step: int, bound: Column) -> DataFrame:
+def _spread(df: DataFrame, first: Column, last: Column, step: int, bound: int) -> DataFrame:
     """Copy each row to every block ``first, first+step, ..., min(last, bound)``."""
-    stop = F.least(last, bound)
+    stop = F.least(last, F.lit(bound).cast("bigint"))
     targets = F.when(first <= stop, F.sequence(first, stop, F.lit(step).cast("bigint"))).otherwise(
         F.array().cast("array<bigint>")
     )
     return df.select(F.explode(targets).alias("block"), "key", "total")
 
 
+def levels_for(span_seconds: int) -> tuple[int, ...]:
+    """Block sizes needed for a span: up to the first level with few enough blocks."""
+    used = []
+    for size in LEVELS:
+        used.append(size)
+        if span_seconds // size + 1 <= MAX_TOP_BLOCKS:
+            break
+    return tuple(used)
+
+
 def running_top_k(
     increments: DataFrame,
     k: int,
-    until: Column,
+    until: int,
     time_col: str = "second",
     key_col: str = "tag",
     count_col: str = "counts",
@@ -54,49 +73,62 @@ def running_top_k(
     """``second, rank, key, counts``: the top-k running totals at every second.
 
     ``increments`` holds one row per (second, key) with a positive count;
-    ``until`` is a scalar column with the last second to report.  Seconds start
-    at the first second with an increment.
+    ``until`` is the last second to report, in epoch seconds.  Seconds start at
+    the first second with an increment.
     """
+    shared_dir(increments.sparkSession)
     events = increments.select(
         F.unix_seconds(F.col(time_col)).alias("t"),
         F.col(key_col).alias("key"),
         F.col(count_col).alias("n"),
     )
-    totals = events.select(
-        "t",
-        "key",
-        F.sum("n").over(Window.partitionBy("key").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)).alias("total"),
+    totals = _materialize(
+        events.select(
+            "t",
+            "key",
+            F.sum("n")
+            .over(Window.partitionBy("key").orderBy("t").rowsBetween(Window.unboundedPreceding, 0))
+            .alias("total"),
+        )
+    )
+    start = totals.agg(F.min("t")).first()[0]
+    empty = increments.sparkSession.createDataFrame(
+        [], f"{time_col} timestamp, rank int, {key_col} string, {count_col} bigint"
     )
-    bound = F.unix_seconds(until)
+    if start is None:
+        return empty
+    bound = int(until)
+    if bound < start:
+        return empty
+    levels = levels_for(bound - start)
 
     # Top-k lists per block, finest first: lists[i] has columns (b, key, total).
-    lists = [_rank(totals.withColumnRenamed("t", "b"), "b", k)]
-    for size in LEVELS[1:]:
+    lists = [_materialize(_rank(totals.withColumnRenamed("t", "b"), "b", k))]
+    for size in levels[1:]:
         finer = lists[-1]
-        lists.append(_rank(finer.withColumn("b", F.col("b") - F.pmod(F.col("b"), F.lit(size))), "b", k))
+        coarse = finer.withColumn("b", F.col("b") - F.pmod(F.col("b"), F.lit(size)))
+        lists.append(_materialize(_rank(coarse, "b", k)))
 
     # Prefix (everything strictly before the block) at the coarsest level.
-    top = len(LEVELS) - 1
-    day = LEVELS[top]
-    last_day = bound - F.pmod(bound, F.lit(day))
-    prefix = _rank(
-        _spread(lists[top], "b", F.col("b") + day, last_day, day, bound),
-        "block",
-        k,
-    ).withColumnRenamed("block", "b")
+    top = len(levels) - 1
+    size = levels[top]
+    last_block = bound - bound % size
+    prefix = _rank(_spread(lists[top], F.col("b") + size, F.lit(last_block), size, bound), "block", k)
+    prefix = _materialize(prefix.withColumnRenamed("block", "b"))
 
     for level in range(top, 0, -1):
-        size, child = LEVELS[level], LEVELS[level - 1]
-        inherited = _spread(prefix, "b", F.col("b"), F.col("b") + size - child, child, bound)
+        size, child = levels[level], levels[level - 1]
+        inherited = _spread(prefix, F.col("b"), F.col("b") + size - child, child, bound)
         siblings = _spread(
             lists[level - 1],
-            "b",
             F.col("b") + child,
             F.col("b") - F.pmod(F.col("b"), F.lit(size)) + size - child,
             child,
             bound,
         )
         prefix = _rank(inherited.unionByName(siblings), "block", k).withColumnRenamed("block", "b")
+        if level > 1:
+            prefix = _materialize(prefix)
 
     final = prefix.unionByName(lists[0].where(F.col("b") <= bound))
     best = final.groupBy("b", "key").agg(F.max("total").alias("total"))

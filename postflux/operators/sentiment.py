@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from postflux.functions.text import hashtags, sentiment_tokens
 from postflux.functions.time import floor_time
+from postflux.session import shared_dir
 from postflux.sources.lexicon import NEGATIVE, POSITIVE, WordLookup, flag_tokens
 
 # Head-room the series chart adds above its highest count.
@@ -129,8 +130,12 @@ def number_by_time(series: DataFrame, time_col: str = "bucket", tick_col: str =
 
     The ordinal is built in two levels so no task holds the whole series: rows
     are ranked within their hour, and each hour adds the number of rows of all
-    earlier hours (a running sum over one small row per hour).
+    earlier hours (a running sum over one small row per hour).  The series (at
+    most one row per time bucket) is checkpointed first, so both levels read it
+    instead of recomputing it from the raw posts.
     """
+    shared_dir(series.sparkSession)
+    series = series.checkpoint(eager=True)
     hour = floor_time(time_col, 3600)
     local = series.withColumn("_hour", hour).withColumn(
         "_local", F.row_number().over(Window.partitionBy("_hour").orderBy(time_col))

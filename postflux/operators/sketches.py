@@ -16,9 +16,8 @@ Distinct counts use Spark's HyperLogLog++ aggregate with a chosen relative error
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 import sys
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -26,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postflux.session import shared_dir
+
 # The per-task summary runs in executor Python workers; ship this module's code
 # with the task so workers need only pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -93,8 +94,14 @@ def merge_summaries(summaries: DataFrame, capacity: int = DEFAULT_CAPACITY) -> D
 
 
 def frequent_items(items: DataFrame, column: str, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
-    """Misra-Gries summary of ``column``: ``item, counts`` (lower bounds) and ``n``."""
-    return merge_summaries(task_summaries(items, column, capacity), capacity)
+    """Misra-Gries summary of ``column``: ``item, counts`` (lower bounds) and ``n``.
+
+    The task summaries (at most ``capacity`` rows per task) are checkpointed, so
+    the merge reads them instead of folding the input again for each use.
+    """
+    shared_dir(items.sparkSession)
+    summaries = task_summaries(items, column, capacity).checkpoint(eager=True)
+    return merge_summaries(summaries, capacity)
 
 
 def heavy_hitters(

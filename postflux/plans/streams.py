@@ -142,7 +142,9 @@ def trending_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = read_table(spark, folder, "relay_lines").select(floor_time("arrived_at", 1).alias("second"), "value")
     increments = hashtag_counts(lines, text_col="value", by=["second"])
-    until = lines.agg(F.max("second")).scalar()
+    until = lines.agg(F.max(F.unix_seconds("second"))).first()[0]
+    if until is None:
+        return _empty_ranking(spark).select(F.lit(None).cast("timestamp").alias("second"), "*")
     return running_top_k(increments, TOP_K, until)
 
 

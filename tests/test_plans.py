@@ -45,7 +45,7 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf001):
 
 
 def test_lexicon_is_broadcast(spark, sf001):
-    for df in (S.sentiment_series(spark, sf001), S.lexicon_flags(spark, sf001), S.post_sentiment_scores(spark, sf001)):
+    for df in (S.sentiment_counts(spark, sf001), S.lexicon_flags(spark, sf001), S.post_sentiment_scores(spark, sf001)):
         plan = _plan(df)
         assert "BroadcastHashJoin" in plan
         assert "SortMergeJoin" not in plan

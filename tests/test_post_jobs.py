@@ -148,7 +148,8 @@ def test_sentiment_hand_cases(spark, scratch):
         ],
         "post_id long, ts string, text string",
     ).withColumn("ts", F.to_timestamp("ts"))
-    series = [tuple(r)[0:1] + tuple(r)[2:] for r in SO.sentiment_series(SO.bucket_hits(posts, lookup, "ts")).collect()]
+    rows = SO.sentiment_series(SO.bucket_hits(posts, lookup, "ts")).orderBy("tick").collect()
+    series = [(r.tick, r.positive, r.negative) for r in rows]
     assert series == [(0, 3, 2), (1, 1, 0), (2, 0, 0)]
     extent = SO.series_extent(SO.bucket_hits(posts, lookup, "ts")).first()
     assert (extent.x_max, extent.y_max) == (2, 43)

@@ -173,3 +173,20 @@ def test_approximate_trending_stream_bounds(spark, sf001, scratch):
         assert exact[r.tag] >= c8 - 0.002 * n
     listed = {r.tag for r in got}
     assert all(tag in listed for tag, c in exact.items() if c > c8 + 0.002 * n)
+
+
+STREAM_JOBS_WITH_SQL = [
+    "read_relay_lines",
+    "running_hashtag_totals",
+    "trending_hashtags",
+    "publish_latest_snapshot",
+    "hashtag_counts_per_second",
+    "trending_snapshots",
+]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+@pytest.mark.parametrize("name", STREAM_JOBS_WITH_SQL)
+def test_stream_job_matches_sql(spark, request, which, name):
+    folder = request.getfixturevalue(which)
+    assert_matches_sql(getattr(ST, name)(spark, folder), folder, getattr(ST, name.upper() + "_SQL"))

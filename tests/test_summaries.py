@@ -108,6 +108,6 @@ def test_running_top_k_matches_brute_force(spark):
     rows = [(s, t, n) for (s, t), n in increments.items()]
     until = max(s for s, _, _ in rows) + datetime.timedelta(seconds=3)
     df = spark.createDataFrame(rows, "second timestamp, tag string, counts bigint")
-    got = running_top_k(df, 3, F.lit(until).cast("timestamp")).collect()
+    got = running_top_k(df, 3, int(until.timestamp())).collect()
     want = _brute_snapshots(rows, until, 3)
     assert sorted(tuple(r) for r in got) == sorted(want)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from postflux.functions.time import floor_time
 from postflux.operators import feed as FD
@@ -27,7 +28,7 @@ from postflux.streaming import sentiment as SJ
 from postflux.streaming import trending as TR
 from postflux.streaming.per_batch import batch_sql
 from postflux.streaming.runner import run_available, run_until_batches
-from postflux.streaming.sinks import HistoryTable, SnapshotStore
+from postflux.streaming.sinks import HistoryTable, SnapshotStore, read_sink
 
 # Arrival files a replayed table is split into when a job is stopped part-way.
 REPLAY_FILES = 8
@@ -57,7 +58,7 @@ def read_relay_lines(spark: SparkSession, folder: str, run_dir: str | None = Non
         "checkpointLocation", f"{base}/checkpoint"
     )
     run_available(writer)
-    return spark.read.schema("arrived_at timestamp, value string").parquet(f"{base}/lines")
+    return read_sink(spark, f"{base}/lines", "arrived_at timestamp, value string")
 
 
 def running_hashtag_totals(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -176,7 +177,10 @@ def per_batch_sql(spark: SparkSession, folder: str, sql: str = BATCH_TAG_COUNTS_
     handle = batch_sql(sql, results.append, view="batch", on_error="report",
                        error_sink=lambda report, b: report.write.mode("overwrite").parquet(f"{base}/errors/batch_id={b}"))
     run_available(lines.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/results")
+    # The result columns come from analysing the query against the batch schema.
+    spark.createDataFrame([], lines.schema).createOrReplaceTempView("batch")
+    columns = spark.sql(sql).schema.add("batch_id", LongType())
+    return read_sink(spark, f"{base}/results", columns)
 
 
 # ---------------------------------------------------------------- ingest
@@ -190,7 +194,7 @@ def ingest_forward(spark: SparkSession, folder: str, run_dir: str | None = None)
     base = _dir(spark, "ingest_forward", run_dir)
     feed = read_feed_stream(spark, table_path(folder, "feed_lines"))
     run_available(IG.ingest_writer(feed, FD.POST_TOPIC, "parquet", f"{base}/topic", f"{base}/checkpoint"))
-    return spark.read.schema(_RECORDS).parquet(f"{base}/topic")
+    return read_sink(spark, f"{base}/topic", _RECORDS)
 
 
 def ingest_resume_after_stop(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -205,7 +209,7 @@ def ingest_resume_after_stop(spark: SparkSession, folder: str, run_dir: str | No
 
     run_until_batches(writer(), REPLAY_FILES // 2)
     run_available(writer())
-    return spark.read.schema(_RECORDS).parquet(f"{base}/topic")
+    return read_sink(spark, f"{base}/topic", _RECORDS)
 
 
 def filtered_post_feed(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -214,9 +218,9 @@ def filtered_post_feed(spark: SparkSession, folder: str, run_dir: str | None = N
     base = _dir(spark, "filtered_post_feed", run_dir)
     feed = read_feed_stream(spark, table_path(folder, "feed_lines"))
     run_available(IG.filtered_feed_writer(feed, f"{base}/posts", f"{base}/checkpoint"))
-    return spark.read.schema(
-        "line_id bigint, post_id bigint, ts timestamp, lang string, lon double, lat double, text string"
-    ).parquet(f"{base}/posts")
+    return read_sink(
+        spark, f"{base}/posts", "line_id bigint, post_id bigint, ts timestamp, lang string, lon double, lat double, text string"
+    )
 
 
 # ---------------------------------------------------------------- sentiment

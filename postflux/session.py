@@ -21,6 +21,23 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# State store for keyed streaming state that never expires (per-tag totals):
+# RocksDB keeps it off the JVM heap and checkpoints only changed files.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already names a provider.
+
+    The provider is recorded in a query's checkpoint on its first run, so a
+    restarted query keeps the provider it started with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_STATE_STORE)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

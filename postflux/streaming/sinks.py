@@ -163,12 +163,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def read_sink(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Rows a file sink committed under ``path``; empty (with ``schema``) if nothing was written yet.
+
+    ``schema`` is a DDL string or a ``StructType``.
+    """
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(fmt).load(path)
+
+
 __all__ = [
     "HistoryTable",
     "SnapshotStore",
     "TotalsTable",
     "committed_batches",
     "exists",
+    "read_sink",
     "publish_records",
     "write_text_lines",
 ]

@@ -22,6 +22,7 @@ from postflux.operators import feed as FD
 from postflux.operators import sketches
 from postflux.operators.filters import subscription_test
 from postflux.operators.hashtags import TOP_K, snapshot_payload, unpack_snapshot
+from postflux.session import use_rocksdb_state
 from postflux.streaming.per_batch import batch_sql
 from postflux.streaming.sinks import SnapshotStore, TotalsTable
 
@@ -38,7 +39,8 @@ def line_tags(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...]
 
 
 def running_totals(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Streaming aggregate ``tag, counts`` kept in checkpointed state."""
+    """Streaming aggregate ``tag, counts`` kept in checkpointed (RocksDB) state."""
+    use_rocksdb_state(lines.sparkSession)
     return line_tags(lines, value_col).groupBy("tag").agg(F.count(F.lit(1)).alias("counts"))
 
 

@@ -5,8 +5,8 @@ ranks every key by its total over all seconds up to S.  Totals only grow, so a
 key's best entry is its latest one, and the top-k of a union of blocks equals
 the top-k of the per-block top-k lists.  The job therefore:
 
-1. turns increments into running totals per key (a window per key, at most one
-   row per second the key occurs in);
+1. turns increments into running totals per key (a window per key and day,
+   plus the key's totals of earlier days);
 2. keeps the top-k entries of every second, then of every coarser block
    (minute, hour, day, 30 days, as far as the time span needs);
 3. builds, from the coarsest level down, the top-k of everything strictly
@@ -52,6 +52,31 @@ def _spread(df: DataFrame, first: Column, last: Column, step: int, bound: int) -
     return df.select(F.explode(targets).alias("block"), "key", "total")
 
 
+def _running_totals(events: DataFrame) -> DataFrame:
+    """``t, key, total``: each key's running total at every second it occurs.
+
+    Built in two levels so no window holds more than one day of one key: a
+    running sum within each (key, day), plus the key's total over earlier
+    days (a running sum over one row per key and day).
+    """
+    day = F.col("t") - F.pmod(F.col("t"), F.lit(86400))
+    with_day = events.withColumn("day", day)
+    within = with_day.withColumn(
+        "in_day",
+        F.sum("n").over(Window.partitionBy("key", "day").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)),
+    )
+    daily = with_day.groupBy("key", "day").agg(F.sum("n").alias("day_total"))
+    offsets = daily.select(
+        "key",
+        "day",
+        F.coalesce(
+            F.sum("day_total").over(Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("before"),
+    )
+    return within.join(offsets, ["key", "day"]).select("t", "key", (F.col("before") + F.col("in_day")).alias("total"))
+
+
 def levels_for(span_seconds: int) -> tuple[int, ...]:
     """Block sizes needed for a span: up to the first level with few enough blocks."""
     used = []
@@ -77,20 +102,14 @@ def running_top_k(
     the first second with an increment.
     """
     shared_dir(increments.sparkSession)
-    events = increments.select(
-        F.unix_seconds(F.col(time_col)).alias("t"),
-        F.col(key_col).alias("key"),
-        F.col(count_col).alias("n"),
-    )
-    totals = _materialize(
-        events.select(
-            "t",
-            "key",
-            F.sum("n")
-            .over(Window.partitionBy("key").orderBy("t").rowsBetween(Window.unboundedPreceding, 0))
-            .alias("total"),
+    events = _materialize(
+        increments.select(
+            F.unix_seconds(F.col(time_col)).alias("t"),
+            F.col(key_col).alias("key"),
+            F.col(count_col).alias("n"),
         )
     )
+    totals = _materialize(_running_totals(events))
     start = totals.agg(F.min("t")).first()[0]
     empty = increments.sparkSession.createDataFrame(
         [], f"{time_col} timestamp, rank int, {key_col} string, {count_col} bigint"

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from postflux.operators import feed as FD
 from postflux.session import new_run_dir
 from postflux.sources.schemas import TOPIC_RECORD_SCHEMA
-from postflux.sources.tables import read_table
-from postflux.streaming.sinks import write_text_lines
+from postflux.sources.streams import read_topic_stream
+from postflux.sources.tables import read_table, table_path
+from postflux.streaming.runner import run_available
+from postflux.streaming.sinks import read_sink, write_text_lines
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,10 +49,28 @@ def relay_text_lines(spark: SparkSession, folder: str, out: str | None = None) -
     return frames
 
 
-def read_topic(spark: SparkSession, folder: str, topic: str = FD.POST_TOPIC) -> DataFrame:
-    """Every stored record of ``topic`` with the standard record schema."""
-    records = _records(spark, folder)
-    return records.where(F.col("topic") == topic).select(*TOPIC_RECORD_SCHEMA.fieldNames())
+def read_topic(
+    spark: SparkSession,
+    folder: str,
+    topic: str = FD.POST_TOPIC,
+    starting_offsets: str = "earliest",
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Every record of ``topic`` with the standard record schema, read as a subscription.
+
+    The stored records stand in for the topic (same record schema); with a
+    broker, ``read_topic_stream(..., fmt="kafka", starting_offsets=...)`` reads
+    the live topic, ``earliest`` for replays and ``latest`` for live runs.
+    """
+    base = run_dir or new_run_dir(spark, "read_topic")
+    records = read_topic_stream(
+        spark, topic, table_path(folder, "topic_records"), fmt="parquet", starting_offsets=starting_offsets
+    )
+    writer = records.writeStream.format("parquet").option("path", f"{base}/records").option(
+        "checkpointLocation", f"{base}/checkpoint"
+    )
+    run_available(writer)
+    return read_sink(spark, f"{base}/records", TOPIC_RECORD_SCHEMA)
 
 
 def decode_record_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -190,3 +190,12 @@ STREAM_JOBS_WITH_SQL = [
 def test_stream_job_matches_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     assert_matches_sql(getattr(ST, name)(spark, folder), folder, getattr(ST, name.upper() + "_SQL"))
+
+
+def test_arrival_batches_add_up_to_the_whole_stream(spark, sf001, scratch):
+    batches = ST.sentiment_by_arrival_batch(spark, sf001, run_dir=f"{scratch}/a")
+    whole = ST.sentiment_monitor(spark, sf001, run_dir=f"{scratch}/b")
+    per_label = dict(batches.groupBy("label").agg(F.sum("counts")).collect())
+    totals = whole.agg(F.sum("positive"), F.sum("negative")).first()
+    assert per_label == {"pfeelings": totals[0], "nfeelings": totals[1]}
+    assert batches.groupBy("batch_id").count().where("count != 2").count() == 0

@@ -33,7 +33,8 @@ LEVELS = (1, 60, 3600, 86400, 30 * 86400)
 MAX_TOP_BLOCKS = 64
 
 
-def _materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back (cuts the lineage)."""
     return df.checkpoint(eager=True)
 
 
@@ -52,8 +53,8 @@ def _spread(df: DataFrame, first: Column, last: Column, step: int, bound: int) -
     return df.select(F.explode(targets).alias("block"), "key", "total")
 
 
-def _running_totals(events: DataFrame) -> DataFrame:
-    """``t, key, total``: each key's running total at every second it occurs.
+def running_totals(events: DataFrame) -> DataFrame:
+    """``t, key, total`` from increments ``t, key, n``: each key's running total at every second it occurs.
 
     Built in two levels so no window holds more than one day of one key: a
     running sum within each (key, day), plus the key's total over earlier
@@ -87,53 +88,36 @@ def levels_for(span_seconds: int) -> tuple[int, ...]:
     return tuple(used)
 
 
-def running_top_k(
-    increments: DataFrame,
-    k: int,
-    until: int,
-    time_col: str = "second",
-    key_col: str = "tag",
-    count_col: str = "counts",
-) -> DataFrame:
-    """``second, rank, key, counts``: the top-k running totals at every second.
+def snapshot_candidates(totals: DataFrame, k: int, bound: int, cut=None) -> DataFrame:
+    """``b, key, total``: for every second ``b`` up to ``bound``, the candidates of its top-k.
 
-    ``increments`` holds one row per (second, key) with a positive count;
-    ``until`` is the last second to report, in epoch seconds.  Seconds start at
-    the first second with an increment.
+    ``totals`` holds ``t, key, total`` running totals (a key's total at a
+    second it changed).  The result holds, for each second from the first
+    entry through ``bound``, every key that can rank in that second's top-k,
+    with its total at that second; ranking it by ``total`` descending and
+    ``key`` ascending and keeping k rows gives the snapshot.  ``cut`` stores
+    each level before the next one reads it (a reliable checkpoint by default;
+    a streaming batch may pass a cache it releases itself).
     """
-    shared_dir(increments.sparkSession)
-    events = _materialize(
-        increments.select(
-            F.unix_seconds(F.col(time_col)).alias("t"),
-            F.col(key_col).alias("key"),
-            F.col(count_col).alias("n"),
-        )
-    )
-    totals = _materialize(_running_totals(events))
+    cut = cut or materialize
     start = totals.agg(F.min("t")).first()[0]
-    empty = increments.sparkSession.createDataFrame(
-        [], f"{time_col} timestamp, rank int, {key_col} string, {count_col} bigint"
-    )
-    if start is None:
-        return empty
-    bound = int(until)
-    if bound < start:
-        return empty
+    if start is None or bound < start:
+        return totals.sparkSession.createDataFrame([], "b bigint, key string, total bigint")
     levels = levels_for(bound - start)
 
     # Top-k lists per block, finest first: lists[i] has columns (b, key, total).
-    lists = [_materialize(_rank(totals.withColumnRenamed("t", "b"), "b", k))]
+    lists = [cut(_rank(totals.withColumnRenamed("t", "b"), "b", k))]
     for size in levels[1:]:
         finer = lists[-1]
         coarse = finer.withColumn("b", F.col("b") - F.pmod(F.col("b"), F.lit(size)))
-        lists.append(_materialize(_rank(coarse, "b", k)))
+        lists.append(cut(_rank(coarse, "b", k)))
 
     # Prefix (everything strictly before the block) at the coarsest level.
     top = len(levels) - 1
     size = levels[top]
     last_block = bound - bound % size
     prefix = _rank(_spread(lists[top], F.col("b") + size, F.lit(last_block), size, bound), "block", k)
-    prefix = _materialize(prefix.withColumnRenamed("block", "b"))
+    prefix = cut(prefix.withColumnRenamed("block", "b"))
 
     for level in range(top, 0, -1):
         size, child = levels[level], levels[level - 1]
@@ -147,15 +131,46 @@ def running_top_k(
         )
         prefix = _rank(inherited.unionByName(siblings), "block", k).withColumnRenamed("block", "b")
         if level > 1:
-            prefix = _materialize(prefix)
+            prefix = cut(prefix)
 
     final = prefix.unionByName(lists[0].where(F.col("b") <= bound))
-    best = final.groupBy("b", "key").agg(F.max("total").alias("total"))
+    return final.groupBy("b", "key").agg(F.max("total").alias("total"))
+
+
+def rank_candidates(candidates: DataFrame, k: int) -> DataFrame:
+    """``b, rank, key, total``: the top-k of every second's candidates."""
     w = Window.partitionBy("b").orderBy(F.col("total").desc(), F.col("key").asc())
-    ranked = best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("b", F.col("rank").cast("int").alias("rank"), "key", "total")
+
+
+def running_top_k(
+    increments: DataFrame,
+    k: int,
+    until: int,
+    time_col: str = "second",
+    key_col: str = "tag",
+    count_col: str = "counts",
+) -> DataFrame:
+    """``second, rank, key, counts``: the top-k running totals at every second.
+
+    ``increments`` holds one row per (second, key) with a positive count;
+    ``until`` is the last second to report, in epoch seconds.  Seconds start at
+    the first second with an increment.
+    """
+    shared_dir(increments.sparkSession)
+    events = materialize(
+        increments.select(
+            F.unix_seconds(F.col(time_col)).alias("t"),
+            F.col(key_col).alias("key"),
+            F.col(count_col).alias("n"),
+        )
+    )
+    totals = materialize(running_totals(events))
+    ranked = rank_candidates(snapshot_candidates(totals, k, int(until)), k)
     return ranked.select(
         F.timestamp_seconds(F.col("b")).alias(time_col),
-        F.col("rank").cast("int").alias("rank"),
+        "rank",
         F.col("key").alias(key_col),
         F.col("total").cast("bigint").alias(count_col),
     )

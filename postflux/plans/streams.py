@@ -20,7 +20,7 @@ from postflux.operators.hashtags import TOP_K, hashtag_counts, unpack_snapshot
 from postflux.operators.running_topk import running_top_k
 from postflux.session import configure, new_run_dir
 from postflux.sources import lexicon as L
-from postflux.sources.replay import stage_arrivals
+from postflux.sources.replay import stage_arrivals, stage_ordered_arrivals
 from postflux.sources.streams import read_feed_stream, read_line_stream, read_topic_stream
 from postflux.sources.tables import read_table, table_path
 from postflux.streaming import ingest as IG
@@ -32,6 +32,8 @@ from postflux.streaming.sinks import HistoryTable, SnapshotStore, read_sink
 
 # Arrival files a replayed table is split into when a job is stopped part-way.
 REPLAY_FILES = 8
+# Arrival stretches the per-second snapshot replay is cut into.
+SNAPSHOT_REPLAY_FILES = 2
 # Length of the bounded sentiment run, in seconds of stream time and of wall time.
 BOUNDED_RUN_SECONDS = 10
 
@@ -135,12 +137,25 @@ def approximate_trending_stream(spark: SparkSession, folder: str, run_dir: str |
     return _empty_ranking(spark) if latest is None else TR.approximate_top(latest)
 
 
-def trending_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+def trending_snapshots(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """The top-8 snapshot of cumulative totals at every second of the line stream.
 
     Seconds run from the first second holding a hashtag through the last second
-    of any line, including seconds without lines.
+    of any line, including seconds without lines.  The stored lines are replayed
+    in arrival order, a stretch per micro-batch; every batch ranks its seconds
+    with a SQL query and publishes them keyed by second.
     """
+    base = _dir(spark, "trending_snapshots", run_dir)
+    landing = stage_ordered_arrivals(
+        read_table(spark, folder, "relay_lines"), f"{base}/landing", SNAPSHOT_REPLAY_FILES, "arrived_at"
+    )
+    lines = read_line_stream(spark, landing, max_files_per_trigger=1)
+    run_available(TR.snapshots_writer(lines, f"{base}/checkpoint", base))
+    return TR.read_snapshots(spark, base)
+
+
+def trending_snapshots_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The same per-second snapshots computed in one batch pass over the stored lines."""
     lines = read_table(spark, folder, "relay_lines").select(floor_time("arrived_at", 1).alias("second"), "value")
     increments = hashtag_counts(lines, text_col="value", by=["second"])
     until = lines.agg(F.max(F.unix_seconds("second"))).first()[0]
@@ -358,3 +373,4 @@ latest AS (SELECT s, tag, max(total) AS total FROM secs JOIN cum ON cum.second <
 r AS (SELECT s AS second, row_number() OVER (PARTITION BY s ORDER BY total DESC, tag) AS rank, tag, total FROM latest)
 SELECT second, CAST(rank AS INTEGER) AS rank, tag, total::BIGINT AS counts FROM r WHERE rank <= 8
 """
+TRENDING_SNAPSHOTS_BACKFILL_SQL = TRENDING_SNAPSHOTS_SQL

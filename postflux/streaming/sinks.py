@@ -86,7 +86,7 @@ class HistoryTable:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         fs, jroot, _ = _hadoop_fs(spark, self.root)
         if not fs.exists(jroot):
-            return spark.createDataFrame([], schema)
+            return spark.createDataFrame([], f"{schema}, batch_id bigint")
         return spark.read.schema(f"{schema}, batch_id bigint").parquet(self.root)
 
 

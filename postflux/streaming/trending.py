@@ -12,7 +12,7 @@ atomically.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflux.functions.json import feed_fields, post_text
@@ -22,9 +22,10 @@ from postflux.operators import feed as FD
 from postflux.operators import sketches
 from postflux.operators.filters import subscription_test
 from postflux.operators.hashtags import TOP_K, snapshot_payload, unpack_snapshot
+from postflux.operators.running_topk import snapshot_candidates
 from postflux.session import use_rocksdb_state
 from postflux.streaming.per_batch import batch_sql
-from postflux.streaming.sinks import SnapshotStore, TotalsTable
+from postflux.streaming.sinks import HistoryTable, SnapshotStore, TotalsTable
 
 # Ranking run on each batch of changed totals (plus the previous top-k).
 RANK_TOTALS_SQL = """
@@ -138,6 +139,118 @@ def approximate_trending_writer(
     return lines.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
 
 
+# Ranking run on each batch's per-second candidates (view ``second_totals``).
+RANK_SECONDS_SQL = """
+SELECT timestamp_seconds(b) AS second, CAST(rank AS INT) AS rank, key AS tag, CAST(total AS BIGINT) AS counts
+FROM (SELECT b, key, total, row_number() OVER (PARTITION BY b ORDER BY total DESC, key) AS rank
+      FROM second_totals)
+WHERE rank <= {k}
+"""
+SNAPSHOT_ROWS_SCHEMA = "second timestamp, rank int, tag string, counts bigint"
+
+
+def snapshots_writer(
+    lines: DataFrame,
+    checkpoint: str,
+    root: str,
+    k: int = TOP_K,
+    time_col: str = "arrived_at",
+    on_error: str = "report",
+):
+    """Writer that publishes the top-k of cumulative totals for every second, batch by batch.
+
+    Each line belongs to the second ``floor(time_col)``.  A batch adds its
+    per-second tag counts to each tag's total before the batch (a versioned
+    totals table), seeds the ranking with the last published snapshot, ranks
+    every second from that snapshot's second through the batch's last second
+    with a SQL query over the view ``second_totals``, and publishes the rows
+    keyed by second.  A second published again by a later batch (lines that
+    arrived late for it) is superseded by the later rows.  A failing batch is
+    reported under ``<root>/_errors`` and the stream continues.
+    """
+    published = HistoryTable(f"{root}/snapshots")
+    latest = SnapshotStore(f"{root}/latest")
+    totals = TotalsTable(f"{root}/totals")
+    totals_schema = "tag string, counts bigint, updated_at timestamp"
+
+    def publish(ranked: DataFrame, batch_id: int) -> None:
+        ranked = ranked.persist()
+        try:
+            published.append(ranked, batch_id)
+            last = ranked.agg(F.max("second")).first()[0]
+            if last is not None:
+                latest.publish(ranked.where(F.col("second") == F.lit(last)), batch_id)
+        finally:
+            ranked.unpersist()
+
+    rank = batch_sql(
+        RANK_SECONDS_SQL.format(k=int(k)),
+        publish,
+        view="second_totals",
+        on_error=on_error,
+        error_sink=lambda report, b: report.write.mode("overwrite").parquet(f"{root}/_errors/batch_id={b}"),
+    )
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        cached: list[DataFrame] = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            # Cache and fill now: each level is read by the next one and by the final ranking.
+            df = df.persist()
+            cached.append(df)
+            df.count()
+            return df
+
+        try:
+            seconds = keep(batch.select(F.unix_seconds(floor_time(time_col, 1)).alias("t"), "value"))
+            bound = seconds.agg(F.max("t")).first()[0]
+            if bound is None:
+                return
+            increments = keep(line_tags(seconds, keep=("t",)).groupBy("t", "tag").agg(F.count(F.lit(1)).alias("n")))
+            before = totals.read_latest(spark, totals_schema, before=batch_id).select(
+                "tag", F.col("counts").alias("before")
+            )
+            running = F.sum("n").over(
+                Window.partitionBy("tag").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+            )
+            entries = increments.join(before, "tag", "left").select(
+                "t", F.col("tag").alias("key"), (F.coalesce(F.col("before"), F.lit(0)) + running).alias("total")
+            )
+            seed = latest.read_latest(spark, before=batch_id)
+            first = None
+            if seed is not None:
+                seed_rows = seed.select(
+                    F.unix_seconds("second").alias("t"), F.col("tag").alias("key"), F.col("counts").alias("total")
+                )
+                first = seed_rows.agg(F.min("t")).first()[0]
+                if first is not None:
+                    entries = entries.unionByName(seed_rows)
+                    bound = max(bound, first)
+            candidates = snapshot_candidates(keep(entries), k, bound, cut=keep)
+            if first is not None:
+                candidates = candidates.where(F.col("b") >= first)
+            rank(candidates, batch_id)
+            merged = increments.groupBy("tag").agg(
+                F.sum("n").cast("bigint").alias("counts"), F.timestamp_seconds(F.max("t")).alias("updated_at")
+            )
+            totals.merge(merged, batch_id, totals_schema)
+        finally:
+            for df in cached:
+                df.unpersist()
+
+    return lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+
+
+def read_snapshots(spark, root: str) -> DataFrame:
+    """Published per-second snapshots; a second published again keeps only its latest rows."""
+    rows = HistoryTable(f"{root}/snapshots").read(spark, SNAPSHOT_ROWS_SCHEMA)
+    newest = F.max("batch_id").over(Window.partitionBy("second"))
+    return rows.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).select(
+        "second", "rank", "tag", "counts"
+    )
+
+
 def approximate_top(summary: DataFrame, k: int = TOP_K) -> DataFrame:
     """``rank, tag, counts`` from a stored frequent-items summary."""
     return sketches.top_by_estimate(summary.where(F.col("item").isNotNull()), k)
@@ -174,6 +287,8 @@ __all__ = [
     "approximate_trending_writer",
     "line_tags",
     "merge_totals_writer",
+    "read_snapshots",
+    "snapshots_writer",
     "relay_writer",
     "running_totals",
     "totals_writer",

@@ -182,6 +182,7 @@ STREAM_JOBS_WITH_SQL = [
     "publish_latest_snapshot",
     "hashtag_counts_per_second",
     "trending_snapshots",
+    "trending_snapshots_backfill",
 ]
 
 

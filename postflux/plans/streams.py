@@ -24,6 +24,7 @@ from postflux.sources.replay import stage_arrivals, stage_ordered_arrivals
 from postflux.sources.streams import read_feed_stream, read_line_stream, read_topic_stream
 from postflux.sources.tables import read_table, table_path
 from postflux.streaming import ingest as IG
+from postflux.streaming import jobs as JB
 from postflux.streaming import sentiment as SJ
 from postflux.streaming import trending as TR
 from postflux.streaming.per_batch import batch_sql
@@ -82,9 +83,9 @@ def _trending(spark: SparkSession, lines: DataFrame, base: str, k: int = TOP_K)
 def trending_hashtags(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Final top 8 of the running hashtag totals over the line stream."""
     base = _dir(spark, "trending_hashtags", run_dir)
-    store = _trending(spark, read_line_stream(spark, table_path(folder, "relay_lines")), base)
-    latest = store.read_latest(spark)
-    return _empty_ranking(spark) if latest is None else unpack_snapshot(latest)
+    return JB.run_trending(
+        spark, table_path(folder, "relay_lines"), f"{base}/checkpoint", f"{base}/snapshots", lines_format="parquet"
+    )
 
 
 def publish_latest_snapshot(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -166,14 +167,10 @@ def trending_snapshots_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def trending_from_feed(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Whole hashtag job from the raw feed: parse, filter, relay as lines, count, publish the top 8."""
-    configure(spark)
     base = _dir(spark, "trending_from_feed", run_dir)
-    feed = read_feed_stream(spark, table_path(folder, "feed_lines"))
-    run_available(TR.relay_writer(feed, f"{base}/relay_checkpoint", f"{base}/relay"))
-    lines = read_line_stream(spark, f"{base}/relay", fmt="text")
-    store = _trending(spark, lines, f"{base}/trending")
-    latest = store.read_latest(spark)
-    return _empty_ranking(spark) if latest is None else unpack_snapshot(latest)
+    return JB.run_trending_from_feed(
+        spark, table_path(folder, "feed_lines"), f"{base}/checkpoint", f"{base}/snapshots", f"{base}/relay"
+    )
 
 
 # Hashtag occurrences per micro-batch, as a user would write it against the batch view.
@@ -205,11 +202,10 @@ _RECORDS = "key binary, value binary, topic string"
 
 def ingest_forward(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Records the ingest job writes to the post topic: matching feed messages, unchanged."""
-    configure(spark)
     base = _dir(spark, "ingest_forward", run_dir)
-    feed = read_feed_stream(spark, table_path(folder, "feed_lines"))
-    run_available(IG.ingest_writer(feed, FD.POST_TOPIC, "parquet", f"{base}/topic", f"{base}/checkpoint"))
-    return read_sink(spark, f"{base}/topic", _RECORDS)
+    return JB.run_ingest(
+        spark, table_path(folder, "feed_lines"), FD.POST_TOPIC, f"{base}/checkpoint", f"{base}/topic", fmt="parquet"
+    )
 
 
 def ingest_resume_after_stop(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
@@ -256,7 +252,16 @@ def _run_sentiment(spark, folder, base, scope="text", keep_empty=False, bucket="
 def sentiment_monitor(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Whole sentiment job: topic records to a numbered per-second positive/negative series."""
     base = _dir(spark, "sentiment_monitor", run_dir)
-    return SJ.series_from_history(spark, _run_sentiment(spark, folder, base))
+    return JB.run_sentiment_monitor(
+        spark,
+        FD.POST_TOPIC,
+        table_path(folder, "lexicon_words"),
+        f"{base}/checkpoint",
+        f"{base}/history",
+        table_path(folder, "topic_records"),
+        fmt="parquet",
+        starting_offsets="earliest",
+    )
 
 
 def sentiment_history(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

@@ -88,7 +88,7 @@ def levels_for(span_seconds: int) -> tuple[int, ...]:
     return tuple(used)
 
 
-def snapshot_candidates(totals: DataFrame, k: int, bound: int, cut=None) -> DataFrame:
+def snapshot_candidates(totals: DataFrame, k: int, bound: int, cut=None, start: int | None = None) -> DataFrame:
     """``b, key, total``: for every second ``b`` up to ``bound``, the candidates of its top-k.
 
     ``totals`` holds ``t, key, total`` running totals (a key's total at a
@@ -97,10 +97,12 @@ def snapshot_candidates(totals: DataFrame, k: int, bound: int, cut=None) -> Data
     with its total at that second; ranking it by ``total`` descending and
     ``key`` ascending and keeping k rows gives the snapshot.  ``cut`` stores
     each level before the next one reads it (a reliable checkpoint by default;
-    a streaming batch may pass a cache it releases itself).
+    a streaming batch may pass a cache it releases itself).  ``start``, the
+    first second of ``totals``, is looked up when not given.
     """
     cut = cut or materialize
-    start = totals.agg(F.min("t")).first()[0]
+    if start is None:
+        start = totals.agg(F.min("t")).first()[0]
     if start is None or bound < start:
         return totals.sparkSession.createDataFrame([], "b bigint, key string, total bigint")
     levels = levels_for(bound - start)

@@ -173,15 +173,17 @@ def snapshots_writer(
     totals = TotalsTable(f"{root}/totals")
     totals_schema = "tag string, counts bigint, updated_at timestamp"
 
+    last_second: dict[int, int] = {}
+
     def publish(ranked: DataFrame, batch_id: int) -> None:
         ranked = ranked.persist()
         try:
             published.append(ranked, batch_id)
-            last = ranked.agg(F.max("second")).first()[0]
-            if last is not None:
-                latest.publish(ranked.where(F.col("second") == F.lit(last)), batch_id)
+            last = F.timestamp_seconds(F.lit(last_second[batch_id]))
+            latest.publish(ranked.where(F.col("second") == last), batch_id)
         finally:
             ranked.unpersist()
+            last_second.pop(batch_id, None)
 
     rank = batch_sql(
         RANK_SECONDS_SQL.format(k=int(k)),
@@ -208,6 +210,7 @@ def snapshots_writer(
             if bound is None:
                 return
             increments = keep(line_tags(seconds, keep=("t",)).groupBy("t", "tag").agg(F.count(F.lit(1)).alias("n")))
+            start = increments.agg(F.min("t")).first()[0]
             before = totals.read_latest(spark, totals_schema, before=batch_id).select(
                 "tag", F.col("counts").alias("before")
             )
@@ -227,7 +230,11 @@ def snapshots_writer(
                 if first is not None:
                     entries = entries.unionByName(seed_rows)
                     bound = max(bound, first)
-            candidates = snapshot_candidates(keep(entries), k, bound, cut=keep)
+                    start = first if start is None else min(start, first)
+            if start is None:
+                return
+            last_second[batch_id] = bound
+            candidates = snapshot_candidates(keep(entries), k, bound, cut=keep, start=start)
             if first is not None:
                 candidates = candidates.where(F.col("b") >= first)
             rank(candidates, batch_id)

@@ -27,15 +27,20 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Use the RocksDB state store unless the session already names a provider.
+    """Use the RocksDB state store unless the application chose a provider at launch.
 
     The provider is recorded in a query's checkpoint on its first run, so a
     restarted query keeps the provider it started with.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_STATE_STORE)
+    if spark.sparkContext.getConf().get(key, None):
+        return
+    spark.conf.set(key, ROCKSDB_STATE_STORE)
+    # Commit a change log per batch and upload full snapshots in the background,
+    # instead of uploading a snapshot of every state partition on every batch.
+    changelog = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+    if spark.conf.get(changelog, "false") == "false":
+        spark.conf.set(changelog, "true")
 
 
 def _is_local(spark: SparkSession) -> bool:

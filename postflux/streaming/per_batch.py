@@ -27,15 +27,21 @@ def batch_sql(
     view: str = "batch",
     on_error: str = "raise",
     error_sink: Sink | None = None,
+    consume: bool = True,
 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that runs ``sql`` over each batch (as ``view``)."""
+    """A ``foreachBatch`` function that runs ``sql`` over each batch (as ``view``).
+
+    ``consume=False`` skips caching and counting the batch first, for callers
+    whose query reads every row anyway (an aggregate over the whole batch).
+    """
     if on_error not in ("raise", "report"):
         raise ValueError("on_error must be 'raise' or 'report'")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cached = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = batch.persist(StorageLevel.MEMORY_AND_DISK) if consume else batch
         try:
-            cached.count()
+            if consume:
+                cached.count()
             cached.createOrReplaceTempView(view)
             sink(cached.sparkSession.sql(sql), batch_id)
         except Exception as error:
@@ -47,6 +53,7 @@ def batch_sql(
                 report = spark.createDataFrame([(batch_id, str(error)[:4000])], "batch_id bigint, error string")
                 error_sink(report, batch_id)
         finally:
-            cached.unpersist()
+            if consume:
+                cached.unpersist()
 
     return handle

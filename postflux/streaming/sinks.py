@@ -47,10 +47,14 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
 
 
 class SnapshotStore:
-    """Published snapshots, one folder per batch id; the highest committed one is current."""
+    """Published snapshots, one folder per batch id; the highest committed one is current.
 
-    def __init__(self, root: str):
+    ``schema`` (DDL) avoids reading file footers to learn the columns on every read.
+    """
+
+    def __init__(self, root: str, schema: str | None = None):
         self.root = root.rstrip("/")
+        self.schema = schema
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}"
@@ -65,7 +69,10 @@ class SnapshotStore:
     def read_latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The current snapshot (or the last one published before batch ``before``)."""
         batch = self.latest_id(spark, before)
-        return None if batch is None else spark.read.parquet(self.path(batch))
+        if batch is None:
+            return None
+        reader = spark.read.schema(self.schema) if self.schema else spark.read
+        return reader.parquet(self.path(batch))
 
 
 class HistoryTable:

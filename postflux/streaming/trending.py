@@ -27,6 +27,8 @@ from postflux.session import use_rocksdb_state
 from postflux.streaming.per_batch import batch_sql
 from postflux.streaming.sinks import HistoryTable, SnapshotStore, TotalsTable
 
+SNAPSHOT_SCHEMA = "words array<string>, counts array<bigint>, payload string"
+
 # Ranking run on each batch of changed totals (plus the previous top-k).
 RANK_TOTALS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY counts DESC, tag) AS INT) AS rank, tag, counts
@@ -53,20 +55,40 @@ def trending_writer(
     on_error: str = "raise",
 ):
     """Writer of the live top-k job; start it with a trigger from ``postflux.streaming.runner``."""
-    store = SnapshotStore(snapshots)
+    store = SnapshotStore(snapshots, SNAPSHOT_SCHEMA)
+    # The last published top-k, kept on the driver so the next batch need not
+    # read it back; after a restart it is read from the store.
+    last: dict[str, object] = {}
 
     def publish(ranked: DataFrame, batch_id: int) -> None:
-        store.publish(snapshot_payload(ranked), batch_id)
+        snapshot = snapshot_payload(ranked).first()
+        spark = ranked.sparkSession
+        rows = [(list(snapshot.words), list(snapshot.counts), snapshot.payload)]
+        store.publish(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), batch_id)
+        last.update(batch_id=batch_id, words=rows[0][0], counts=rows[0][1])
+
+    rank = batch_sql(
+        RANK_TOTALS_SQL.format(k=int(k)),
+        publish,
+        view="tag_with_counts",
+        on_error=on_error,
+        error_sink=lambda report, b: report.write.mode("overwrite").parquet(f"{snapshots}/_errors/batch_id={b}"),
+        consume=False,
+    )
 
-    rank = batch_sql(RANK_TOTALS_SQL.format(k=int(k)), publish, view="tag_with_counts", on_error=on_error,
-                     error_sink=lambda report, b: report.write.mode("overwrite").parquet(f"{snapshots}/_errors/batch_id={b}"))
+    def previous(spark, batch_id: int) -> DataFrame | None:
+        if last.get("batch_id") == batch_id - 1:
+            pairs = list(zip(last["words"], last["counts"]))
+            return spark.createDataFrame(pairs, "tag string, counts bigint")
+        stored = store.read_latest(spark, before=batch_id)
+        return None if stored is None else unpack_snapshot(stored).select("tag", "counts")
 
     def with_previous(changed: DataFrame, batch_id: int) -> None:
         spark = changed.sparkSession
         candidates = changed.select("tag", F.col("counts").cast("bigint"))
-        previous = store.read_latest(spark, before=batch_id)
-        if previous is not None:
-            candidates = candidates.unionByName(unpack_snapshot(previous).select("tag", "counts"))
+        prior = previous(spark, batch_id)
+        if prior is not None:
+            candidates = candidates.unionByName(prior)
         best = candidates.groupBy("tag").agg(F.max("counts").alias("counts"))
         rank(best, batch_id)
 

@@ -183,3 +183,17 @@ def test_reject_counts_add_up(spark, sf001):
     total = counts.agg(F.sum("lines")).first()[0]
     assert total == PF.quarantine_malformed_lines(spark, sf001).count()
     assert counts.where(F.second("minute") != 0).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd_dir"])
+def test_reject_counts_match_python_json(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows = duckdb.connect().execute(f"SELECT arrived_at, raw FROM '{folder}/feed_lines.parquet'").fetchall()
+    want = collections.Counter()
+    for arrived_at, raw in rows:
+        reason, _ = py_classify(raw)
+        if reason:
+            minute = arrived_at.astimezone(datetime.timezone.utc).replace(tzinfo=None, second=0, microsecond=0)
+            want[(minute, reason)] += 1
+    got = {(r.minute, r.reason): r.lines for r in PF.reject_counts_per_minute(spark, folder).collect()}
+    assert got == dict(want)

@@ -213,6 +213,7 @@ def snapshots_writer(
         view="second_totals",
         on_error=on_error,
         error_sink=lambda report, b: report.write.mode("overwrite").parquet(f"{root}/_errors/batch_id={b}"),
+        consume=False,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:

@@ -12,6 +12,8 @@ atomically.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from postflux.session import use_rocksdb_state
 from postflux.streaming.per_batch import batch_sql
 from postflux.streaming.sinks import HistoryTable, SnapshotStore, TotalsTable
 
+log = logging.getLogger(__name__)
+
 SNAPSHOT_SCHEMA = "words array<string>, counts array<bigint>, payload string"
 
 # Ranking run on each batch of changed totals (plus the previous top-k).
@@ -66,6 +70,7 @@ def trending_writer(
         rows = [(list(snapshot.words), list(snapshot.counts), snapshot.payload)]
         store.publish(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), batch_id)
         last.update(batch_id=batch_id, words=rows[0][0], counts=rows[0][1])
+        log.info("batch %s published %s", batch_id, snapshot.payload)
 
     rank = batch_sql(
         RANK_TOTALS_SQL.format(k=int(k)),

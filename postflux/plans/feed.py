@@ -10,6 +10,7 @@ from postflux.session import new_run_dir
 from postflux.sources.schemas import TOPIC_RECORD_SCHEMA
 from postflux.sources.streams import read_topic_stream
 from postflux.sources.tables import read_table, table_path
+from postflux.streaming.jobs import run_quarantine
 from postflux.streaming.runner import run_available
 from postflux.streaming.sinks import read_sink, write_text_lines
 
@@ -27,9 +28,10 @@ def parse_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return FD.parse_feed_lines(_feed(spark, folder))
 
 
-def quarantine_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed lines that cannot be used, each with the kind of error."""
-    return FD.quarantine_lines(_feed(spark, folder))
+def quarantine_malformed_lines(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Feed lines that cannot be used, each with the kind of error, written to a quarantine table by a stream."""
+    base = run_dir or new_run_dir(spark, "quarantine_malformed_lines")
+    return run_quarantine(spark, table_path(folder, "feed_lines"), f"{base}/checkpoint", f"{base}/quarantine", kind="feed")
 
 
 def reject_counts_per_minute(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +85,12 @@ def parse_topic_posts(spark: SparkSession, folder: str) -> DataFrame:
     return FD.topic_posts(_records(spark, folder))
 
 
-def quarantine_topic_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Records of the post topic the sentiment job cannot use, with the reason."""
-    return FD.quarantine_records(_records(spark, folder))
+def quarantine_topic_records(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Records of the post topic the sentiment job cannot use, with the reason, written to a quarantine table."""
+    base = run_dir or new_run_dir(spark, "quarantine_topic_records")
+    return run_quarantine(
+        spark, table_path(folder, "topic_records"), f"{base}/checkpoint", f"{base}/quarantine", kind="topic"
+    )
 
 
 READ_TOPIC_SQL = (

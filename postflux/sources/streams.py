@@ -34,21 +34,27 @@ def _file_stream(
     return reader.load(path)
 
 
+VALUE_SCHEMA = StructType().add("value", "string")
+
+
 def read_line_stream(
     spark: SparkSession,
     path: str,
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
+    value_only: bool = False,
 ) -> DataFrame:
     """The text-line stream: ``arrived_at TIMESTAMP, value STRING``.
 
     ``fmt="text"`` reads newline-framed UTF-8 text files (as the relay writes
     them); each line becomes ``value`` and ``arrived_at`` is the processing time.
+    ``value_only=True`` reads the one-column schema ``value STRING``.
     """
     if fmt == "text":
-        lines = _file_stream(spark, path, StructType().add("value", "string"), "text", max_files_per_trigger)
-        return lines.select(F.current_timestamp().alias("arrived_at"), "value")
-    return _file_stream(spark, path, RELAY_LINE_SCHEMA, fmt, max_files_per_trigger)
+        lines = _file_stream(spark, path, VALUE_SCHEMA, "text", max_files_per_trigger)
+        return lines if value_only else lines.select(F.current_timestamp().alias("arrived_at"), "value")
+    schema = VALUE_SCHEMA if value_only else RELAY_LINE_SCHEMA
+    return _file_stream(spark, path, schema, fmt, max_files_per_trigger)
 
 
 def read_feed_stream(

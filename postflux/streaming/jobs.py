@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postflux.operators import feed as FD
 from postflux.operators.filters import DEFAULT_TERMS
 from postflux.operators.hashtags import TOP_K, unpack_snapshot
 from postflux.session import configure
@@ -90,8 +91,11 @@ def run_trending(
     lines_format: str = "parquet",
     seconds: float | None = None,
 ) -> DataFrame:
-    """Keep running hashtag totals over the line stream at ``lines``; return the last published top-k."""
-    stream = read_line_stream(spark, lines, fmt=lines_format)
+    """Keep running hashtag totals over the line stream at ``lines``; return the last published top-k.
+
+    The stream is read with the one-column schema ``value STRING``.
+    """
+    stream = read_line_stream(spark, lines, fmt=lines_format, value_only=True)
     _run(TR.trending_writer(stream, checkpoint, snapshots, k), seconds)
     latest = SnapshotStore(snapshots).read_latest(spark)
     if latest is None:
@@ -99,6 +103,35 @@ def run_trending(
     return unpack_snapshot(latest)
 
 
+def run_quarantine(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    table: str,
+    kind: str = "feed",
+    topic: str = "post-stream",
+    fmt: str = "parquet",
+    seconds: float | None = None,
+) -> DataFrame:
+    """Write the messages that cannot be used, with their reason, to the quarantine ``table``.
+
+    ``kind="feed"`` reads feed lines (``line_id, raw, reason``); ``kind="topic"``
+    reads topic records of ``topic`` (``partition, offset, reason``).  Bad
+    messages are rows, not failures, so the stream carries on past them.
+    """
+    configure(spark)
+    if kind == "feed":
+        rejected = FD.quarantine_lines(read_feed_stream(spark, source, fmt=fmt))
+        schema = "line_id bigint, raw string, reason string"
+    else:
+        records = read_topic_stream(spark, topic, source, fmt=fmt, starting_offsets="earliest")
+        rejected = FD.quarantine_records(records, topic)
+        schema = "partition int, offset bigint, reason string"
+    writer = rejected.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+    _run(writer, seconds)
+    return read_sink(spark, table, schema)
+
+
 def run_trending_from_feed(
     spark: SparkSession,
     feed: str,
@@ -122,6 +155,7 @@ def run_trending_from_feed(
 
 __all__ = [
     "run_ingest",
+    "run_quarantine",
     "run_sentiment_monitor",
     "run_trending",
     "run_trending_from_feed",

@@ -1,8 +1,10 @@
 """Physical plan checks: pushed filters, pruned scans, partial aggregation, broadcast, group limits."""
 
+from postflux.operators import feed as FD
 from postflux.plans import feed as PF
 from postflux.plans import posts as P
 from postflux.plans import sentiment as S
+from postflux.sources.tables import read_table
 
 
 def _plan(df):
@@ -53,5 +55,13 @@ def test_lexicon_is_broadcast(spark, sf001):
 
 
 def test_messages_are_parsed_once(spark, sf001):
-    for df in (PF.parse_feed_lines(spark, sf001), PF.parse_topic_posts(spark, sf001), PF.quarantine_malformed_lines(spark, sf001)):
+    feed = read_table(spark, sf001, "feed_lines")
+    records = read_table(spark, sf001, "topic_records")
+    for df in (
+        PF.parse_feed_lines(spark, sf001),
+        PF.parse_topic_posts(spark, sf001),
+        FD.quarantine_lines(feed),
+        FD.quarantine_records(records),
+        FD.reject_counts_per_minute(feed),
+    ):
         assert _plan(df).count("parseJson") == 1

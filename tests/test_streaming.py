@@ -200,3 +200,17 @@ def test_arrival_batches_add_up_to_the_whole_stream(spark, sf001, scratch):
     totals = whole.agg(F.sum("positive"), F.sum("negative")).first()
     assert per_label == {"pfeelings": totals[0], "nfeelings": totals[1]}
     assert batches.groupBy("batch_id").count().where("count != 2").count() == 0
+
+
+def test_restart_does_not_reread_finished_files(spark, sf001, scratch):
+    first = ST.read_relay_lines(spark, sf001, run_dir=scratch).count()
+    again = ST.read_relay_lines(spark, sf001, run_dir=scratch).count()
+    assert first == again == read_table(spark, sf001, "relay_lines").count()
+
+
+def test_quarantine_tables_hold_every_rejected_message(spark, sf001, scratch):
+    lines = PF.quarantine_malformed_lines(spark, sf001, run_dir=f"{scratch}/feed")
+    assert bag(lines.collect()) == bag(FD.quarantine_lines(read_table(spark, sf001, "feed_lines")).collect())
+    records = PF.quarantine_topic_records(spark, sf001, run_dir=f"{scratch}/topic")
+    want = FD.quarantine_records(read_table(spark, sf001, "topic_records"))
+    assert bag(records.collect()) == bag(want.collect())

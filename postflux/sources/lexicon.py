@@ -3,8 +3,8 @@
 The lists are read once per job.  The lookup has one row per distinct word
 with a 0/1 flag per list, so a word in both lists flags both and a repeated
 line never multiplies a token.  It is broadcast to the token side only after
-its row count has been checked against a limit; a larger lookup falls back to
-a shuffled join, where adaptive execution splits hot tokens.
+its rows and bytes have been measured against limits; a larger lookup falls
+back to a shuffled join, where adaptive execution splits hot tokens.
 """
 
 from __future__ import annotations
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 POSITIVE = "pfeelings"
 NEGATIVE = "nfeelings"
 
-# Broadcast the lookup only up to this many words (about 60 MB of rows).
+# Broadcast the lookup only up to this many words and this many bytes of words.
 MAX_BROADCAST_WORDS = 1_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def load_lexicon(words: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -44,10 +45,11 @@ class WordLookup:
 
     table: DataFrame
     words: int
+    size_bytes: int = 0
 
     @property
     def broadcastable(self) -> bool:
-        return self.words <= MAX_BROADCAST_WORDS
+        return self.words <= MAX_BROADCAST_WORDS and self.size_bytes <= MAX_BROADCAST_BYTES
 
     def for_join(self) -> DataFrame:
         return F.broadcast(self.table) if self.broadcastable else self.table
@@ -66,7 +68,12 @@ def word_lookup(lexicon: DataFrame) -> WordLookup:
         )
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return WordLookup(table=table, words=table.count())
+    # Rows and UTF-8 bytes of the words plus a per-row overhead, measured in one pass.
+    size = table.agg(
+        F.count(F.lit(1)).alias("words"),
+        F.coalesce(F.sum(F.octet_length("lex_word") + 24), F.lit(0)).alias("size_bytes"),
+    ).first()
+    return WordLookup(table=table, words=int(size.words), size_bytes=int(size.size_bytes))
 
 
 def flag_tokens(tokens: DataFrame, lookup: WordLookup, token_col: str = "token") -> DataFrame:

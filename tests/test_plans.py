@@ -65,3 +65,19 @@ def test_messages_are_parsed_once(spark, sf001):
         FD.reject_counts_per_minute(feed),
     ):
         assert _plan(df).count("parseJson") == 1
+
+
+def test_large_lexicon_falls_back_to_a_shuffled_join(spark, sf001, monkeypatch):
+    from postflux.sources import lexicon as L
+
+    broadcast_rows = S.sentiment_counts(spark, sf001).collect()
+    monkeypatch.setattr(L, "MAX_BROADCAST_WORDS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = S.sentiment_counts(spark, sf001)
+        plan = _formatted(spark, df)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert sorted(df.collect()) == sorted(broadcast_rows)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

@@ -26,10 +26,10 @@ MISSING_TEXT = "missing_text"
 NON_STRING_TEXT = "non_string_text"
 NULL_VALUE = "null_value"
 
-_EDGE_WS = r"\A[ \t\r\n]+|[ \t\r\n]+\z"
+_JSON_WS = " \t\r\n"
 _ESCAPE = r"(?s)\\."
-_STRING = r'"[^"]*"'
-_NOT_BRACKET = r"[^\[\]{}]"
+# String literals (escapes already removed) and runs of anything but brackets and quotes.
+_NOT_STRUCTURE = r'"[^"]*"|[^\[\]{}"]+'
 _SCALAR = r'^(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|"[^"]*")$'
 _NUMERIC_TYPES = r"^(?:BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
@@ -77,12 +77,11 @@ def with_document(df: DataFrame, raw_col: str, out: str = "doc") -> DataFrame:
     be a single group: one anchored regex decides this for documents nested up
     to eight deep, and an exact scan decides the rest.
     """
-    trimmed = F.regexp_replace(F.col(raw_col), _EDGE_WS, "")
+    trimmed = F.btrim(F.col(raw_col), F.lit(_JSON_WS))
     staged = df.withColumn("_pf_trim", trimmed).withColumn(
         "_pf_plain", F.regexp_replace(F.col("_pf_trim"), _ESCAPE, "")
     ).withColumn(
-        "_pf_brackets",
-        F.regexp_replace(F.regexp_replace(F.col("_pf_plain"), _STRING, ""), _NOT_BRACKET, ""),
+        "_pf_brackets", F.regexp_replace(F.col("_pf_plain"), _NOT_STRUCTURE, "")
     ).withColumn("_pf_doc", F.try_parse_json(F.col(raw_col)))
     first = F.substring("_pf_trim", 1, 1)
     last = F.substring("_pf_trim", -1, 1)

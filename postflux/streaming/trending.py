@@ -233,7 +233,7 @@ def snapshots_writer(
             return df
 
         try:
-            seconds = keep(batch.select(F.unix_seconds(floor_time(time_col, 1)).alias("t"), "value"))
+            seconds = batch.select(F.unix_seconds(floor_time(time_col, 1)).alias("t"), "value")
             bound = seconds.agg(F.max("t")).first()[0]
             if bound is None:
                 return
@@ -262,7 +262,7 @@ def snapshots_writer(
             if start is None:
                 return
             last_second[batch_id] = bound
-            candidates = snapshot_candidates(keep(entries), k, bound, cut=keep, start=start)
+            candidates = snapshot_candidates(entries, k, bound, cut=keep, start=start)
             if first is not None:
                 candidates = candidates.where(F.col("b") >= first)
             rank(candidates, batch_id)

@@ -38,7 +38,7 @@ def validate_lexicon(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(non_empty, 1)).alias("distinct_words"),
         F.coalesce(F.sum(F.when(~non_empty, F.col("n"))), F.lit(0)).alias("empty_lines"),
         F.count(F.when(non_empty & (F.col("lists") > 1), 1)).alias("shared_words"),
-        F.count(F.when(F.col("word").rlike(r"^[ \t\r\n]|[ \t\r\n]$"), 1)).alias("untrimmed_words"),
+        F.count(F.when(F.col("word").rlike(r"\A[ \t\r\n]|[ \t\r\n]\z"), 1)).alias("untrimmed_words"),
         F.count(F.when(F.col("word").rlike(NON_ASCII_PATTERN), 1)).alias("non_ascii_words"),
     )
     return profile.select(

@@ -30,7 +30,7 @@ _JSON_WS = " \t\r\n"
 _ESCAPE = r"(?s)\\."
 # String literals (escapes already removed) and runs of anything but brackets and quotes.
 _NOT_STRUCTURE = r'"[^"]*"|[^\[\]{}"]+'
-_SCALAR = r'^(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|"[^"]*")$'
+_SCALAR = r'\A(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|"[^"]*")\z'
 _NUMERIC_TYPES = r"^(?:BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
@@ -48,7 +48,7 @@ def _balanced_group_pattern(depth: int) -> str:
     for _ in range(depth):
         inner = f"(?:{group})*" if group else ""
         group = r"[\[{]" + inner + r"[\]}]"
-    return f"^{group}$"
+    return f"\\A{group}\\z"
 
 
 # Brackets of a document nested at most this deep are checked with one regex.
@@ -138,7 +138,7 @@ def feed_fields(doc: Column | str) -> dict[str, Column]:
         & _field(doc, "$.coordinates.coordinates[2]").isNull()
     )
     stamp = F.try_variant_get(doc, "$.timestamp_ms", "string")
-    stamp_ok = (_type_of(doc, "$.timestamp_ms") == "STRING") & stamp.rlike(r"^[0-9]{1,15}$")
+    stamp_ok = (_type_of(doc, "$.timestamp_ms") == "STRING") & stamp.rlike(r"\A[0-9]{1,15}\z")
     return {
         "post_id": F.when(_type_of(doc, "$.id") == "BIGINT", F.try_variant_get(doc, "$.id", "bigint")),
         "ts": F.when(stamp_ok, F.timestamp_millis(stamp.cast("bigint"))),

@@ -79,6 +79,8 @@ CASES = [
     ("5 6", "invalid_json"),
     ('"text"', "missing_text"),
     ("null", "missing_text"),
+    ("5\u0085", "invalid_json"),
+    ('{"text":"a"}\u2028', "invalid_json"),
 ]
 
 
@@ -97,6 +99,7 @@ def test_fields_of_wrong_type_are_null(spark):
         '{"text":"a","id":"5","lang":7,"coordinates":{"coordinates":[true,"x"]},"timestamp_ms":1792339209378}',
         '{"text":"a","id":1.0,"coordinates":null,"timestamp_ms":"12a"}',
         '{"text":"a","id":123456789012345678901234,"coordinates":{"coordinates":[1,2,3]}}',
+        '{"text":"a","timestamp_ms":"123\\n"}',
     ]
     feed = spark.createDataFrame([(i, None, r) for i, r in enumerate(raws)], "line_id long, arrived_at timestamp, raw string")
     rows = {r.line_id: r for r in FD.parse_feed_lines(feed).collect()}
@@ -104,6 +107,7 @@ def test_fields_of_wrong_type_are_null(spark):
     assert rows[0].ts == datetime.datetime(2026, 10, 18, 16, 0, 9, 378000)
     for i in (1, 2, 3):
         assert rows[i].post_id is None and rows[i].lon is None and rows[i].lat is None and rows[i].ts is None
+    assert rows[4].ts is None
     assert rows[1].lang is None
 
 

@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
+_BATCH_DIR = re.compile(r"batch_id=(\d+)")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -40,7 +40,7 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     out = []
     for status in fs.listStatus(jroot):
         name = status.getPath().getName()
-        m = _BATCH_DIR.match(name)
+        m = _BATCH_DIR.fullmatch(name)
         if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             out.append(int(m.group(1)))
     return sorted(out)

@@ -214,3 +214,42 @@ def test_quarantine_tables_hold_every_rejected_message(spark, sf001, scratch):
     records = PF.quarantine_topic_records(spark, sf001, run_dir=f"{scratch}/topic")
     want = FD.quarantine_records(read_table(spark, sf001, "topic_records"))
     assert bag(records.collect()) == bag(want.collect())
+
+
+def test_running_top8_across_batches_and_a_restart(spark, scratch):
+    # Made-up lines for the test, one text file per arriving batch.
+    batches = [
+        ["no tags here"],
+        ["#a #a #b", "C# #A #a, #"],
+        [],
+        ["#b #b #c #d #e"],
+        ["C# C# C#"],
+    ]
+    landing = f"{scratch}/landing"
+
+    def arrive(i):
+        rows = spark.createDataFrame([(v,) for v in batches[i]], "value string")
+        rows.coalesce(1).write.mode("append").text(landing)
+
+    def run():
+        lines = read_line_stream(spark, landing, fmt="text", max_files_per_trigger=1, value_only=True)
+        run_available(TR.trending_writer(lines, f"{scratch}/ck", f"{scratch}/snap", k=8))
+
+    for i in range(3):
+        arrive(i)
+    run()
+    for i in (3, 4):
+        arrive(i)
+    run()
+    store = SnapshotStore(f"{scratch}/snap")
+    seen = {}
+    for b in committed_batches(spark, f"{scratch}/snap"):
+        row = spark.read.parquet(store.path(b)).first()
+        seen[b] = " ".join(f"{w}={c}" for w, c in zip(row.words, row.counts))
+    assert list(seen.values()) == [
+        "",
+        "#a=2 #=1 #A=1 #a,=1 #b=1 C#=1",
+        "#a=2 #=1 #A=1 #a,=1 #b=1 C#=1",
+        "#b=3 #a=2 #=1 #A=1 #a,=1 #c=1 #d=1 #e=1",
+        "C#=4 #b=3 #a=2 #=1 #A=1 #a,=1 #c=1 #d=1",
+    ]

@@ -160,3 +160,23 @@ def test_sentiment_hand_cases(spark, scratch):
     assert hits[2] == (2, 1)
     scores = {r.post_id: (r.positive, r.negative) for r in SO.post_scores(posts, lookup).collect()}
     assert scores == {1: (2, 1), 2: (1, 1), 3: (1, 0), 4: (0, 0)}
+
+
+def test_scoring_the_raw_payload_keeps_json_punctuation(spark):
+    from postflux.operators import feed as FD
+    from postflux.operators import sentiment as SO
+    from postflux.sources import lexicon as L
+
+    # Made-up word list and topic record for the test.
+    words = spark.createDataFrame(
+        [("pfeelings", 1, "good"), ("pfeelings", 2, "great"), ("pfeelings", 3, "love")],
+        "label string, line_no int, word string",
+    )
+    lookup = L.word_lookup(L.load_lexicon(words))
+    records = spark.createDataFrame(
+        [(None, b'{"text":"good love great"}', "post-stream", 0, 0)],
+        "key binary, value binary, topic string, partition int, offset long",
+    ).withColumn("timestamp", F.to_timestamp(F.lit("2026-10-18 16:00:00")))
+    text_hits = SO.bucket_hits(FD.topic_posts(records), lookup, "timestamp").first()
+    raw_hits = SO.bucket_hits(FD.raw_payloads(records), lookup, "timestamp").first()
+    assert (text_hits.positive, raw_hits.positive) == (3, 1)

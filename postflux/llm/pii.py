@@ -38,7 +38,7 @@ ALPHABETS = (
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
     "АЕИОУЭЮЯ", "БВГДЖЗКЛМНПРСТФХЦЧШЩ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
-)
+)
 _ALPHABET = {letter: alphabet for alphabet in ALPHABETS for letter in alphabet}
 HEX = "0123456789abcdef"
 CODE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
@@ -156,7 +156,7 @@ def _name(value: str, key: bytes) -> str:
 MAKERS: dict[str, Callable[[str, bytes], str]] = {
     "email": _email, "secret": _secret, "ip": _ip, "iban": _iban,
     "card": _card, "phone": _digits, "number": _digits, "name": _name,
-}
+}
 
 
 @lru_cache(100_000)

@@ -34,7 +34,7 @@ COMMON_WORDS = (
     "de", "la", "le", "les", "et", "des", "que", "en",
     "der", "die", "und", "den", "das", "von",
     "el", "los", "y", "un",
-)
+)
 
 
 def words_of(text: Column) -> Column:

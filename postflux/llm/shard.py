@@ -39,7 +39,7 @@ def _offsets(placed: DataFrame, *groups: str) -> DataFrame:
         "part", *groups, "first",
         F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
         F.sum("n").over(whole).alias("total"),
-    )
+    )
 
 
 def interleave(rows: DataFrame, stratum: Column, shuffle_key: Column, shards: int = SHARDS) -> DataFrame:
@@ -80,4 +80,4 @@ def mixed_shards(spark: SparkSession, folder: str) -> DataFrame:
     return interleave(rows, F.col("source"), mix).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "source",
-    )
+    )

@@ -92,8 +92,10 @@ def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES
     wanted = templates.select("license", "wanted", "width", F.explode(_bands(F.col("wanted"))).alias("band"))
     met = banded.join(wanted, ["width", "band"])
     share = F.size(F.array_intersect("wanted", "grams")) / F.col("width")
-    first = F.array_min(F.transform(F.array_intersect("wanted", "grams"), lambda g: F.array_position("grams", g)))
-    exact = met.select("doc_id", "license", (F.col("start") + first - 1).alias("word"), share.alias("containment"))
+    # Where the notice starts, also when the window has only its later part.
+    lead = F.get(F.array_intersect("wanted", "grams"), F.lit(0))
+    word = F.col("start") + F.array_position("grams", lead) - F.array_position("wanted", lead)
+    exact = met.select("doc_id", "license", word.alias("word"), share.alias("containment"))
     # Notices that differ in a word, like two versions of a license, meet at one place: the best match has it.
     best = F.max(F.struct("containment", "license"))
     return (

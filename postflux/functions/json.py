@@ -10,10 +10,9 @@ rejected message gets the first failing reason:
 * ``missing_text``    - a document that is not an object or has no ``text`` key;
 * ``non_string_text`` - ``text`` is null, a number, an object, ...
 
-``try_parse_json`` stops after the first complete value, so a document followed
-by more text is caught separately: a container document must end at the
-trimmed message's last character and the bracket structure inside it (string
-literals removed) must never close the outer bracket early.
+``try_parse_json`` stops after the first complete value, so a message is parsed
+twice, once as the only element of an array and once as the only value of an
+object.  Text after the first document can complete one of the two, never both.
 """
 
 from __future__ import annotations
@@ -26,11 +25,8 @@ MISSING_TEXT = "missing_text"
 NON_STRING_TEXT = "non_string_text"
 NULL_VALUE = "null_value"
 
-_JSON_WS = " \t\r\n"
-_ESCAPE = r"(?s)\\."
-# String literals (escapes already removed) and runs of anything but brackets and quotes.
-_NOT_STRUCTURE = r'"[^"]*"|[^\[\]{}"]+'
-_SCALAR = r'\A(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null|"[^"]*")\z'
+# The last millisecond a TIMESTAMP can hold; later ones give null.
+_LAST_MILLIS = 9_223_372_036_854_775
 _NUMERIC_TYPES = r"^(?:BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
@@ -38,63 +34,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _balanced_group_pattern(depth: int) -> str:
-    """Regex for exactly one bracket group nested at most ``depth`` deep.
-
-    Opening and closing kinds are not paired: the parser has already checked
-    the document itself, and any bracket after it breaks the single group.
-    """
-    group = ""
-    for _ in range(depth):
-        inner = f"(?:{group})*" if group else ""
-        group = r"[\[{]" + inner + r"[\]}]"
-    return f"\\A{group}\\z"
-
-
-# Brackets of a document nested at most this deep are checked with one regex.
-_REGEX_DEPTH = 8
-_ONE_GROUP = _balanced_group_pattern(_REGEX_DEPTH)
-
-
-def _closes_early(brackets: Column) -> Column:
-    """True when a bracket string returns to depth zero before its last character."""
-    inner = F.regexp_extract_all(F.substring(brackets, 2, 1 << 30), F.lit(r"[\[\]{}]"), 0)
-    depth = F.aggregate(
-        F.slice(inner, 1, F.greatest(F.size(inner) - 1, F.lit(0))),
-        F.lit(0),
-        lambda acc, c: F.when(acc < 0, acc).otherwise(
-            acc + F.when((c == "{") | (c == "["), F.lit(1)).otherwise(F.lit(-1))
-        ),
-    )
-    return depth < 0
-
-
 def with_document(df: DataFrame, raw_col: str, out: str = "doc") -> DataFrame:
     """Add ``out``: the message as a VARIANT, or null when it is not exactly one JSON document.
 
-    Each step is its own column so Spark evaluates it once per row.  The
-    bracket structure (string literals removed) of a container document must
-    be a single group: one anchored regex decides this for documents nested up
-    to eight deep, and an exact scan decides the rest.
+    Each step is its own column so Spark evaluates it once per row.
     """
-    trimmed = F.btrim(F.col(raw_col), F.lit(_JSON_WS))
-    staged = df.withColumn("_pf_trim", trimmed).withColumn(
-        "_pf_plain", F.regexp_replace(F.col("_pf_trim"), _ESCAPE, "")
-    ).withColumn(
-        "_pf_brackets", F.regexp_replace(F.col("_pf_plain"), _NOT_STRUCTURE, "")
-    ).withColumn("_pf_doc", F.try_parse_json(F.col(raw_col)))
-    first = F.substring("_pf_trim", 1, 1)
-    last = F.substring("_pf_trim", -1, 1)
-    brackets = F.col("_pf_brackets")
-    one_group = F.when(brackets.rlike(_ONE_GROUP), F.lit(True)).otherwise(~_closes_early(brackets))
-    single = (
-        F.when(first == "{", (last == "}") & one_group)
-        .when(first == "[", (last == "]") & one_group)
-        .otherwise(F.col("_pf_plain").rlike(_SCALAR))
-    )
-    return staged.withColumn(out, F.when(F.col("_pf_doc").isNotNull() & single, F.col("_pf_doc"))).drop(
-        "_pf_trim", "_pf_plain", "_pf_brackets", "_pf_doc"
+    raw = F.col(raw_col)
+    staged = df.withColumn("_pf_list", F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))).withColumn(
+        "_pf_entry", F.try_parse_json(F.concat(F.lit('{"d":'), raw, F.lit("}")))
     )
+    first = F.try_variant_get("_pf_list", "$[0]", "variant")
+    return staged.withColumn(out, F.when(F.col("_pf_entry").isNotNull(), first)).drop("_pf_list", "_pf_entry")
 
 
 def _field(doc: Column, path: str) -> Column:
@@ -138,10 +88,11 @@ def feed_fields(doc: Column | str) -> dict[str, Column]:
         & _field(doc, "$.coordinates.coordinates[2]").isNull()
     )
     stamp = F.try_variant_get(doc, "$.timestamp_ms", "string")
-    stamp_ok = (_type_of(doc, "$.timestamp_ms") == "STRING") & stamp.rlike(r"\A[0-9]{1,15}\z")
+    digits = (_type_of(doc, "$.timestamp_ms") == "STRING") & stamp.rlike(r"\A[0-9]+\z")
+    millis = F.when(digits, stamp.try_cast("bigint"))
     return {
         "post_id": F.when(_type_of(doc, "$.id") == "BIGINT", F.try_variant_get(doc, "$.id", "bigint")),
-        "ts": F.when(stamp_ok, F.timestamp_millis(stamp.cast("bigint"))),
+        "ts": F.when(millis <= _LAST_MILLIS, F.timestamp_millis(millis)),
         "lang": F.when(_type_of(doc, "$.lang") == "STRING", F.try_variant_get(doc, "$.lang", "string")),
         "lon": F.when(point_ok, F.try_variant_get(doc, lon_path, "double")),
         "lat": F.when(point_ok, F.try_variant_get(doc, lat_path, "double")),

@@ -7,12 +7,12 @@ checkpoint, so a restart never re-reads finished files.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from postflux.session import hadoop_path
 from postflux.sources.schemas import FEED_LINE_SCHEMA, RELAY_LINE_SCHEMA, TOPIC_RECORD_SCHEMA
 
 
@@ -26,11 +26,10 @@ def _file_stream(
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
+    fs, stored, _ = hadoop_path(spark, path)
+    if fs.exists(stored) and fs.getFileStatus(stored).isFile():
         # A single stored file: watch its folder for files of that name.
-        folder, name = os.path.split(local.rstrip("/"))
-        return reader.option("pathGlobFilter", name).load(folder)
+        return reader.option("pathGlobFilter", stored.getName()).load(stored.getParent().toString())
     return reader.load(path)
 
 

@@ -50,7 +50,7 @@ def batch_sql(
             log.error("batch %s failed: %s", batch_id, error)
             if error_sink is not None:
                 spark = cached.sparkSession
-                report = spark.createDataFrame([(batch_id, str(error)[:4000])], "batch_id bigint, error string")
+                report = spark.createDataFrame([(batch_id, str(error))], "batch_id bigint, error string")
                 error_sink(report, batch_id)
         finally:
             if consume:

@@ -46,18 +46,22 @@ def run_for(writer: DataStreamWriter, seconds: float, trigger: str = "1 second")
     return _raise_if_failed(query)
 
 
-def run_until_batches(writer: DataStreamWriter, batches: int, timeout: float = 600.0, poll: float = 0.05) -> StreamingQuery:
+def run_until_batches(writer: DataStreamWriter, batches: int, timeout: float | None = None, poll: float = 0.05) -> StreamingQuery:
     """Run until ``batches`` micro-batches have completed (or the input is drained), then stop.
 
     Used to interrupt a job part-way; the stop may land in the middle of the
-    next batch, which the checkpoint replays on restart.
+    next batch, which the checkpoint replays on restart.  With ``timeout``
+    (seconds), a job that has not come that far by then is stopped with an error.
     """
     query = writer.trigger(availableNow=True).start()
-    deadline = time.monotonic() + timeout
-    while query.isActive and time.monotonic() < deadline:
+    deadline = time.monotonic() + timeout if timeout is not None else float("inf")
+    while query.isActive:
         progress = query.lastProgress
         if progress is not None and progress.get("batchId", -1) + 1 >= batches:
             break
+        if time.monotonic() > deadline:
+            query.stop()
+            raise TimeoutError(f"fewer than {batches} batches within {timeout} seconds")
         time.sleep(poll)
     if query.isActive:
         query.stop()

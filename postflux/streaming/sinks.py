@@ -23,18 +23,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BATCH_DIR = re.compile(r"batch_id=(\d+)")
-
+from postflux.session import hadoop_path
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
+_BATCH_DIR = re.compile(r"batch_id=(\d+)")
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     """Batch ids under ``root`` whose write finished (``_SUCCESS`` present), ascending."""
-    fs, jroot, jvm = _hadoop_fs(spark, root)
+    fs, jroot, jvm = hadoop_path(spark, root)
     if not fs.exists(jroot):
         return []
     out = []
@@ -91,7 +87,7 @@ class HistoryTable:
         )
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        fs, jroot, _ = _hadoop_fs(spark, self.root)
+        fs, jroot, _ = hadoop_path(spark, self.root)
         if not fs.exists(jroot):
             return spark.createDataFrame([], f"{schema}, batch_id bigint")
         return spark.read.schema(f"{schema}, batch_id bigint").parquet(self.root)
@@ -116,11 +112,15 @@ class TotalsTable:
     def path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}"
 
-    def read_latest(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
+    def latest_id(self, spark: SparkSession, before: int | None = None) -> int | None:
         ids = [b for b in committed_batches(spark, self.root) if before is None or b < before]
-        if not ids:
+        return ids[-1] if ids else None
+
+    def read_latest(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
+        batch = self.latest_id(spark, before)
+        if batch is None:
             return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path(ids[-1]))
+        return spark.read.schema(schema).parquet(self.path(batch))
 
     def merge(self, batch_counts: DataFrame, batch_id: int, schema: str) -> bool:
         """Merge ``(key, counts, updated_at)`` rows of one batch; False if already merged."""
@@ -166,7 +166,7 @@ def write_text_lines(lines: DataFrame, out: str, order: Sequence[str] = (), valu
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath, _ = _hadoop_fs(spark, path)
+    fs, jpath, _ = hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 
 

@@ -248,7 +248,14 @@ def snapshots_writer(
             entries = increments.join(before, "tag", "left").select(
                 "t", F.col("tag").alias("key"), (F.coalesce(F.col("before"), F.lit(0)) + running).alias("total")
             )
-            seed = latest.read_latest(spark, before=batch_id)
+            counted = totals.latest_id(spark, before=batch_id)
+            if counted == latest.latest_id(spark, before=batch_id):
+                seed = latest.read_latest(spark, before=batch_id)
+            else:
+                # The last batch was counted but not published: rank its totals anew.
+                stored = totals.read_latest(spark, totals_schema, before=batch_id)
+                second = stored.agg(F.max("updated_at")).first()[0]
+                seed = top_totals(stored, k).select(F.lit(second).alias("second"), "tag", "counts")
             first = None
             if seed is not None:
                 seed_rows = seed.select(
@@ -277,6 +284,11 @@ def snapshots_writer(
     return lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
+def top_totals(totals: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows with the highest counts, ties in the order of their tags."""
+    return totals.orderBy(F.desc("counts"), "tag").limit(k)
+
+
 def read_snapshots(spark, root: str) -> DataFrame:
     """Published per-second snapshots; a second published again keeps only its latest rows."""
     rows = HistoryTable(f"{root}/snapshots").read(spark, SNAPSHOT_ROWS_SCHEMA)

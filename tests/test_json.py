@@ -8,6 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from postflux.functions.json import feed_fields, parse_reason, with_document
 from postflux.operators import feed as FD
 from postflux.plans import feed as PF
 
@@ -33,6 +34,10 @@ def py_classify(raw):
     return None, obj
 
 
+# The last millisecond that a Python datetime holds.
+LAST_DATETIME_MS = 253_402_300_799_999
+
+
 def py_fields(obj):
     pid = obj.get("id")
     pid = pid if type(pid) is int and -(2**63) <= pid < 2**63 else None
@@ -45,7 +50,7 @@ def py_fields(obj):
             lon, lat = float(pair[0]), float(pair[1])
     stamp = obj.get("timestamp_ms")
     ts = None
-    if isinstance(stamp, str) and stamp.isascii() and stamp.isdigit() and len(stamp) <= 15:
+    if isinstance(stamp, str) and stamp.isascii() and stamp.isdigit() and int(stamp) <= LAST_DATETIME_MS:
         ts = datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=int(stamp))
     return pid, ts, lang, lon, lat
 
@@ -201,3 +206,15 @@ def test_reject_counts_match_python_json(spark, request, which):
             want[(minute, reason)] += 1
     got = {(r.minute, r.reason): r.lines for r in PF.reject_counts_per_minute(spark, folder).collect()}
     assert got == dict(want)
+
+
+def test_long_array_and_long_digit_string(spark):
+    # Made-up messages: 100,000 nested objects, and a time with leading zeros.
+    many = '{"text":"a #b","items":[' + ",".join('{"i":[1]}' for _ in range(100_000)) + "]}"
+    late = '{"text":"x","timestamp_ms":"' + "0" * 30 + '1500"}'
+    beyond = '{"text":"x","timestamp_ms":"99999999999999999999"}'
+    df = with_document(spark.createDataFrame([(1, many), (2, many + "]"), (3, late), (4, beyond)], "id int, raw string"), "raw")
+    rows = df.select("id", parse_reason("doc").alias("reason"), feed_fields("doc")["ts"].alias("ts")).orderBy("id").collect()
+    assert [r.reason for r in rows] == [None, "invalid_json", None, None]
+    assert rows[2].ts == datetime.datetime(1970, 1, 1, 0, 0, 1, 500000)
+    assert rows[3].ts is None

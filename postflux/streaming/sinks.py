@@ -1,8 +1,10 @@
 """Sinks of the streaming jobs.
 
 ``foreachBatch`` delivers a micro-batch at least once, so every sink here is
-idempotent per batch id: a replayed batch overwrites what the same batch wrote
-before and nothing else.
+idempotent per batch id: a replayed batch never counts twice and changes no
+other batch's rows.  Batch ids start at 0 again under a new checkpoint, so a
+sink folder belongs to the query that first wrote to it, and another query's
+batches are refused (``claim``) instead of being mistaken for replays.
 
 * ``SnapshotStore`` - one small published object per batch; readers take the
   latest committed one, so publishing a new snapshot replaces the old one
@@ -42,6 +44,30 @@ def committed_batches(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def claim(batch: DataFrame, root: str) -> None:
+    """Tie the sink folder ``root`` to the streaming query that ``batch`` comes from.
+
+    A query keeps its id as long as it keeps its checkpoint.  Raises ``ValueError``
+    if the folder belongs to a query with another one.  Outside a stream there is
+    no query, and nothing happens.
+    """
+    spark = batch.sparkSession
+    query = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if query is None:
+        return
+    fs, jroot, jvm = hadoop_path(spark, root)
+    mark = jvm.org.apache.hadoop.fs.Path(jroot, f"_query-{query}")
+    if fs.exists(mark):
+        return
+    if fs.globStatus(jvm.org.apache.hadoop.fs.Path(jroot, "_query-*")):
+        raise ValueError(f"{root} holds the results of another checkpoint; start the new one with a new folder")
+    fs.createNewFile(mark)
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/_SUCCESS")
+
+
 class SnapshotStore:
     """Published snapshots, one folder per batch id; the highest committed one is current.
 
@@ -56,7 +82,10 @@ class SnapshotStore:
         return f"{self.root}/batch_id={batch_id}"
 
     def publish(self, snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.coalesce(1).write.mode("overwrite").parquet(self.path(batch_id))
+        """Publish the snapshot of one batch; one that readers can see already stays as it is."""
+        claim(snapshot, self.root)
+        if not _committed(snapshot.sparkSession, self.path(batch_id)):
+            snapshot.write.mode("overwrite").parquet(self.path(batch_id))
 
     def latest_id(self, spark: SparkSession, before: int | None = None) -> int | None:
         ids = [b for b in committed_batches(spark, self.root) if before is None or b < before]
@@ -78,6 +107,7 @@ class HistoryTable:
         self.root = root.rstrip("/")
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        claim(rows, self.root)
         (
             rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite")
@@ -101,13 +131,12 @@ class TotalsTable:
     (inserted if new) and their ``updated_at`` moves to the batch's latest time;
     other keys are copied unchanged.  A batch whose version already exists is
     left alone, so replays are idempotent.  Versions are written hash-partitioned
-    by key, so the merge is a co-partitioned full outer join.
+    by key, in as many parts as the session's shuffles have.
     """
 
-    def __init__(self, root: str, key: str = "tag", partitions: int = 8):
+    def __init__(self, root: str, key: str = "tag"):
         self.root = root.rstrip("/")
         self.key = key
-        self.partitions = partitions
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}"
@@ -125,7 +154,8 @@ class TotalsTable:
     def merge(self, batch_counts: DataFrame, batch_id: int, schema: str) -> bool:
         """Merge ``(key, counts, updated_at)`` rows of one batch; False if already merged."""
         spark = batch_counts.sparkSession
-        if batch_id in committed_batches(spark, self.root):
+        claim(batch_counts, self.root)
+        if _committed(spark, self.path(batch_id)):
             return False
         key = self.key
         prev = self.read_latest(spark, schema, before=batch_id).alias("p")
@@ -137,7 +167,7 @@ class TotalsTable:
             .alias("counts"),
             F.greatest(F.col("p.updated_at"), F.col("n.updated_at")).alias("updated_at"),
         )
-        merged.repartition(self.partitions, key).write.mode("overwrite").parquet(self.path(batch_id))
+        merged.repartition(key).write.mode("overwrite").parquet(self.path(batch_id))
         return True
 
 
@@ -184,6 +214,7 @@ __all__ = [
     "HistoryTable",
     "SnapshotStore",
     "TotalsTable",
+    "claim",
     "committed_batches",
     "exists",
     "read_sink",

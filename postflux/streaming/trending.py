@@ -68,7 +68,7 @@ def trending_writer(
         snapshot = snapshot_payload(ranked).first()
         spark = ranked.sparkSession
         rows = [(list(snapshot.words), list(snapshot.counts), snapshot.payload)]
-        store.publish(spark.createDataFrame(rows, SNAPSHOT_SCHEMA), batch_id)
+        store.publish(spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1), batch_id)
         last.update(batch_id=batch_id, words=rows[0][0], counts=rows[0][1])
         log.info("batch %s published %s", batch_id, snapshot.payload)
 
@@ -207,7 +207,7 @@ def snapshots_writer(
         try:
             published.append(ranked, batch_id)
             last = F.timestamp_seconds(F.lit(last_second[batch_id]))
-            latest.publish(ranked.where(F.col("second") == last), batch_id)
+            latest.publish(ranked.where(F.col("second") == last).coalesce(1), batch_id)
         finally:
             ranked.unpersist()
             last_second.pop(batch_id, None)

@@ -3,9 +3,11 @@
 import datetime
 import pathlib
 
+import pytest
+
 from postflux.sources.streams import read_line_stream
 from postflux.streaming import runner, trending
-from postflux.streaming.sinks import HistoryTable
+from postflux.streaming.sinks import HistoryTable, SnapshotStore, TotalsTable
 
 
 def _second(n):
@@ -42,3 +44,42 @@ def test_stream_over_one_file_given_as_uri(spark, data_root, scratch):
     query = lines.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ck").option("path", f"{scratch}/out")
     runner.run_available(query)
     assert spark.read.parquet(f"{scratch}/out").count() == spark.read.parquet(path).count()
+
+
+TOTALS = "tag string, counts bigint, updated_at timestamp"
+
+
+def _stores(root):
+    """A batch function for each store, and a reader of what the store holds."""
+    history, snapshots, totals = HistoryTable(f"{root}/h"), SnapshotStore(f"{root}/s"), TotalsTable(f"{root}/t")
+    return {
+        "history": (history.append, lambda spark: history.read(spark, TOTALS).select("tag", "counts")),
+        "snapshots": (snapshots.publish, lambda spark: snapshots.read_latest(spark).select("tag", "counts")),
+        "totals": (lambda rows, b: totals.merge(rows, b, TOTALS), lambda spark: totals.read_latest(spark, TOTALS).select("tag", "counts")),
+    }
+
+
+@pytest.mark.parametrize("store", ["history", "snapshots", "totals"])
+def test_store_refuses_the_batches_of_another_checkpoint(spark, scratch, store):
+    write, read = _stores(scratch)[store]
+
+    def run(checkpoint):
+        lines = read_line_stream(spark, f"{scratch}/in").selectExpr("value AS tag", "1L AS counts", "arrived_at AS updated_at")
+        runner.run_available(lines.writeStream.foreachBatch(write).option("checkpointLocation", f"{scratch}/{checkpoint}"))
+
+    _write(spark, f"{scratch}/in", "part=0", 0, ["#old"])
+    run("first")
+    with pytest.raises(Exception, match="another checkpoint"):
+        run("second")
+    assert [tuple(r) for r in read(spark).collect()] == [("#old", 1)]
+    _write(spark, f"{scratch}/in", "part=1", 1, ["#new"])
+    run("first")
+    assert ("#new", 1) in [tuple(r) for r in read(spark).collect()]
+
+
+def test_replay_leaves_a_published_snapshot_in_place(spark, scratch):
+    store = SnapshotStore(f"{scratch}/s")
+    store.publish(spark.sql("SELECT '#a' AS tag"), 0)
+    reader = store.read_latest(spark)
+    store.publish(spark.sql("SELECT '#a' AS tag"), 0)
+    assert [r.tag for r in reader.collect()] == ["#a"]

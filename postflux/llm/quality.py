@@ -135,7 +135,8 @@ def references(docs: DataFrame) -> DataFrame:
     )
     means = slots.groupBy("ref_lang", "pos").agg(F.avg("col").alias("share"))
     ordered = F.sort_array(F.collect_list(F.struct("pos", "share")))["share"]
-    return means.groupBy("ref_lang").agg(ordered.alias("reference"))
+    # Written down, so that Spark knows how small they are and broadcasts them instead of shuffling documents by language.
+    return stored(means.groupBy("ref_lang").agg(ordered.alias("reference")), "references")
 
 
 def counts(text: Column) -> Column:
@@ -198,10 +199,12 @@ def judge(docs: DataFrame) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the quality rules, with all their columns as they are."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    refs = references(docs.select("lang", F.length(text).alias("n_chars"), histograms(text).alias("shares")))
-    # The texts stay in place: only the few reference rows move.
-    kept = verdict(counts(text), F.length(text), histograms(text), F.col("ref.reference"))
-    rows = docs.alias("doc").join(refs.alias("ref"), F.col("doc.lang").eqNullSafe(F.col("ref.ref_lang")), "left")
+    measures = F.struct(F.length(text).alias("n_chars"), counts(text).alias("c"), histograms(text).alias("shares"))
+    # Each row is stored beside its measures, so texts are measured once and never shuffled.
+    measured = stored(docs.select(F.struct("*").alias("doc"), measures.alias("m")), "quality")
+    refs = references(measured.select("doc.lang", "m.n_chars", "m.shares"))
+    kept = verdict(F.col("m.c"), F.col("m.n_chars"), F.col("m.shares"), F.col("reference"))
+    rows = measured.join(refs, F.col("doc.lang").eqNullSafe(F.col("ref_lang")), "left")
     return rows.where(kept["kept"]).select("doc.*")
 
 

@@ -50,15 +50,71 @@ def top_k(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     )
 
 
-def top_k_per_group(counts: DataFrame, group: Sequence[str], k: int = TOP_K) -> DataFrame:
-    """The ``k`` highest tags within each group, with their ``rank``.
+def top_k_per_group(
+    counts: DataFrame, group: Sequence[str], k: int = TOP_K, score: str = "counts", item: str = "tag"
+) -> DataFrame:
+    """The ``k`` rows of each group with the highest ``score``, ties by ``item``, with their ``rank``.
 
     The rank filter lets Spark insert a group limit before the shuffle, so each
     task sends at most ``k`` rows per group however many tags a group has.
     """
-    w = Window.partitionBy(*group).orderBy(*_rank_order())
+    w = Window.partitionBy(*group).orderBy(F.col(score).desc(), F.col(item).asc())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k).select(*group, "rank", "tag", "counts")
+    return ranked.where(F.col("rank") <= k).select(*group, "rank", *[c for c in counts.columns if c not in group])
+
+
+def related_tags(posts: DataFrame, k: int = TOP_K, text_col: str = "text", id_col: str = "post_id") -> DataFrame:
+    """For each tag the ``k`` others found in most of its posts: ``tag, rank, related, posts``.
+
+    A post counts once for a pair, however many rows hold it.  Copies are folded
+    before tags are paired, and each pair is counted from one side only.
+    """
+    held = posts.where(F.col(text_col).contains("#")).select(
+        F.col(id_col).alias("post"), F.array_sort(F.array_distinct(hashtags(text_col))).alias("tags")
+    )
+    firsts = held.where(F.size("tags") > 1).distinct().select("post", "tags", F.posexplode("tags").alias("at", "a"))
+    pairs = firsts.select("post", "a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("b"))
+    shared = pairs.groupBy("a", "b").agg(F.count_distinct("post").alias("posts"))
+    sides = F.explode(F.array(*[F.struct(F.col(x).alias("tag"), F.col(y).alias("related")) for x, y in ("ab", "ba")]))
+    both = shared.select(sides.alias("side"), "posts").select("side.*", "posts")
+    return top_k_per_group(both, ["tag"], k, score="posts", item="related")
+
+
+def tag_authors(posts: DataFrame, text_col: str = "text") -> DataFrame:
+    """Reach of each tag: ``tag, posts, authors, top_author, top_author_posts``.
+
+    Posts and authors are distinct ids; the top author has the most posts, ties to the smallest id.
+    """
+    held = posts.where(F.col(text_col).contains("#")).select(
+        "post_id", "user_id", F.explode(F.array_distinct(hashtags(text_col))).alias("tag")
+    )
+    per_author = held.groupBy("tag", "user_id").agg(F.count_distinct("post_id").alias("n"))
+    authors = per_author.groupBy("tag").agg(
+        F.count("user_id").alias("authors"), F.min(F.struct((-F.col("n")).alias("n"), "user_id")).alias("top")
+    )
+    # A post id may have been stored under two authors, so posts are not the sum over authors.
+    totals = held.groupBy("tag").agg(F.count_distinct("post_id").alias("posts"))
+    return totals.join(authors, "tag").select(
+        "tag", "posts", "authors", F.col("top.user_id").alias("top_author"), (-F.col("top.n")).alias("top_author_posts")
+    )
+
+
+def rising_tags(counts: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Per minute the ``k`` tags that grew most against the minute before: ``minute, rank, tag, counts, growth``.
+
+    ``counts`` has ``minute, tag, counts``, in any number of rows for a tag and minute.
+    Each row also counts against the next minute, so no tag's history meets in one window.
+    """
+    effects = F.explode(
+        F.array(
+            F.struct("minute", "counts", F.col("counts").alias("growth")),
+            F.struct(F.timestamp_seconds(F.unix_seconds("minute") + 60), F.lit(0).cast("bigint"), -F.col("counts")),
+        )
+    )
+    summed = counts.select("tag", effects.alias("e")).groupBy("e.minute", "tag").agg(
+        F.sum("e.counts").alias("counts"), F.sum("e.growth").alias("growth")
+    )
+    return top_k_per_group(summed.where(F.col("growth") > 0), ["minute"], k, score="growth")
 
 
 def snapshot_payload(ranked: DataFrame) -> DataFrame:

@@ -61,6 +61,19 @@ def hits_by(df: DataFrame, lookup: WordLookup, by: Sequence[str], text_col: str
     )
 
 
+def word_usage(df: DataFrame, lookup: WordLookup, text_col: str = "text") -> DataFrame:
+    """How often each listed word occurs as a token: ``word, positive, negative, occurrences``."""
+    tokens = df.select(F.explode(sentiment_tokens(text_col)).alias("token"))
+    # Only listed words go on to the count, and each task folds them first.
+    used = tokens.join(lookup.for_join(), F.col("token") == F.col("lex_word")).groupBy("token").agg(F.count(F.lit(1)).alias("n"))
+    return lookup.table.join(used, F.col("token") == F.col("lex_word"), "left").select(
+        F.col("lex_word").alias("word"),
+        F.col("lex_positive").alias("positive"),
+        F.col("lex_negative").alias("negative"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("occurrences"),
+    )
+
+
 def post_scores(df: DataFrame, lookup: WordLookup, keep: Sequence[str] = ("post_id",), text_col: str = "text") -> DataFrame:
     """One row per input row (repeats included) with its ``positive`` and ``negative`` hits.
 
@@ -125,8 +138,10 @@ def from_label_rows(rows: DataFrame, bucket_col: str = "bucket") -> DataFrame:
     )
 
 
-def number_by_time(series: DataFrame, time_col: str = "bucket", tick_col: str = "tick") -> DataFrame:
-    """Number the rows 0, 1, 2, ... in ``time_col`` order (an ordinal, not a time).
+def number_by_time(
+    series: DataFrame, time_col: str = "bucket", tick_col: str = "tick", by: Sequence[str] = ()
+) -> DataFrame:
+    """Number the rows 0, 1, 2, ... in ``time_col`` order (an ordinal, not a time), in each group ``by``.
 
     The ordinal is built in two levels so no task holds the whole series: rows
     are ranked within their hour, and each hour adds the number of rows of all
@@ -138,20 +153,23 @@ def number_by_time(series: DataFrame, time_col: str = "bucket", tick_col: str =
     series = series.checkpoint(eager=True)
     hour = floor_time(time_col, 3600)
     local = series.withColumn("_hour", hour).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_hour").orderBy(time_col))
+        "_local", F.row_number().over(Window.partitionBy(*by, "_hour").orderBy(time_col))
     )
-    per_hour = series.groupBy(hour.alias("_hour")).agg(F.count(F.lit(1)).alias("_n"))
+    per_hour = series.groupBy(*by, hour.alias("_hour")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = per_hour.select(
+        *by,
         "_hour",
         F.coalesce(
-            F.sum("_n").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)),
+            F.sum("_n").over(Window.partitionBy(*by).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ).alias("_offset"),
     )
-    numbered = local.join(offsets, "_hour")
-    cols = [c for c in series.columns]
+    same = F.col("l._hour") == F.col("o._hour")
+    for name in by:  # null is a group of its own
+        same = same & F.col(f"l.{name}").eqNullSafe(F.col(f"o.{name}"))
+    numbered = local.alias("l").join(offsets.alias("o"), same)
     return numbered.select(
-        (F.col("_offset") + F.col("_local") - 1).cast("bigint").alias(tick_col), *cols
+        (F.col("_offset") + F.col("_local") - 1).cast("bigint").alias(tick_col), *[F.col(f"l.{c}") for c in series.columns]
     )
 
 

@@ -227,3 +227,38 @@ SELECT {_MINUTE} AS minute, count(*)::BIGINT AS posts,
        (max(epoch_us(received_at) - epoch_us(ts)) / 1000000.0)::DOUBLE AS max_delay_seconds
 FROM post_log GROUP BY 1
 """
+
+
+def related_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    """For each hashtag, the 8 others used most often in the same posts, to see which belong to one event."""
+    return tags.related_tags(_posts(spark, folder))
+
+
+def hashtag_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Posts, authors and busiest author of each hashtag, to tell trends from one account's flood."""
+    return tags.tag_authors(_posts(spark, folder))
+
+
+_POST_TAGS_CTE = """
+held AS (
+  SELECT DISTINCT post_id, user_id, r, tag
+  FROM (SELECT post_id, user_id, r, unnest(string_split_regex(text, '[ \\r\\n]')) AS tag
+        FROM (SELECT *, row_number() OVER () AS r FROM post_log))
+  WHERE contains(tag, '#'))
+"""
+RELATED_HASHTAGS_SQL = f"""
+WITH {_POST_TAGS_CTE},
+pairs AS (SELECT a.tag, b.tag AS related, count(DISTINCT a.post_id)::BIGINT AS posts
+          FROM held a JOIN held b ON a.r = b.r AND a.tag <> b.tag GROUP BY 1, 2),
+ranked AS (SELECT tag, row_number() OVER (PARTITION BY tag ORDER BY posts DESC, related)::INTEGER AS rank, related, posts
+           FROM pairs)
+SELECT * FROM ranked WHERE rank <= 8
+"""
+HASHTAG_AUTHORS_SQL = f"""
+WITH {_POST_TAGS_CTE},
+per_author AS (SELECT tag, user_id, count(DISTINCT post_id) AS n FROM held GROUP BY 1, 2),
+best AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY n DESC, user_id) AS place FROM per_author),
+totals AS (SELECT tag, count(DISTINCT post_id)::BIGINT AS posts, count(DISTINCT user_id)::BIGINT AS authors FROM held GROUP BY 1)
+SELECT tag, posts, authors, user_id AS top_author, n::BIGINT AS top_author_posts
+FROM totals JOIN best USING (tag) WHERE place = 1
+"""

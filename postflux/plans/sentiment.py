@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflux.functions.text import NON_ASCII_PATTERN
+from postflux.functions.time import floor_time
 from postflux.operators import sentiment as S
 from postflux.sources import lexicon as L
 from postflux.sources.tables import read_table
@@ -115,10 +116,10 @@ lex AS (
   SELECT word, max(CASE WHEN label = 'pfeelings' THEN 1 ELSE 0 END) AS p,
                max(CASE WHEN label = 'nfeelings' THEN 1 ELSE 0 END) AS n
   FROM lexicon_words WHERE word <> '' GROUP BY word),
-src AS (SELECT row_number() OVER () AS rid, post_id, ts, text FROM post_log WHERE text IS NOT NULL),
+src AS (SELECT row_number() OVER () AS rid, post_id, ts, lang, text FROM post_log WHERE text IS NOT NULL),
 toks AS (
-  SELECT rid, post_id, ts, text, CAST(generate_subscripts(t, 1) AS INTEGER) AS pos, unnest(t) AS token
-  FROM (SELECT rid, post_id, ts, text,
+  SELECT rid, post_id, ts, lang, text, CAST(generate_subscripts(t, 1) AS INTEGER) AS pos, unnest(t) AS token
+  FROM (SELECT rid, post_id, ts, lang, text,
                string_split(regexp_replace(text, '[^\\x00-\\x7F]', '', 'g'), ' ') AS t FROM src)),
 flags AS (
   SELECT toks.*, CAST(coalesce(lex.p, 0) AS INTEGER) AS positive, CAST(coalesce(lex.n, 0) AS INTEGER) AS negative
@@ -188,3 +189,28 @@ SELECT lang, count(DISTINCT rid)::BIGINT AS posts,
        sum(coalesce(lex.p, 0))::BIGINT AS positive, sum(coalesce(lex.n, 0))::BIGINT AS negative
 FROM toks LEFT JOIN lex ON toks.token = lex.word GROUP BY lang
 """
+
+
+def sentiment_series_per_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-second series of each post language, numbered within the language (null is one too)."""
+    posts = _posts(spark, folder).where(F.col("text").isNotNull()).select("lang", floor_time("ts", 1).alias("bucket"), "text")
+    hits = S.hits_by(posts, _lookup(spark, folder), by=["lang", "bucket"]).drop("posts")
+    return S.number_by_time(hits, by=["lang"]).select("lang", "tick", "bucket", "positive", "negative")
+
+
+def lexicon_word_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each listed word occurs in the posts, to find the words that carry the scores and those never used."""
+    return S.word_usage(_posts(spark, folder), _lookup(spark, folder))
+
+
+SENTIMENT_SERIES_PER_LANGUAGE_SQL = f"""
+WITH {_FLAGS_CTE},
+b AS (SELECT lang, {_SECOND} AS bucket, sum(positive)::BIGINT AS positive, sum(negative)::BIGINT AS negative
+      FROM flags GROUP BY ALL)
+SELECT lang, (row_number() OVER (PARTITION BY lang ORDER BY bucket) - 1)::BIGINT AS tick, bucket, positive, negative FROM b
+"""
+LEXICON_WORD_USAGE_SQL = f"""
+WITH {_FLAGS_CTE}
+SELECT word, p::INTEGER AS positive, n::INTEGER AS negative, coalesce(uses, 0)::BIGINT AS occurrences
+FROM lex LEFT JOIN (SELECT token, count(*) AS uses FROM flags GROUP BY token) ON token = word
+"""

@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from postflux.operators import filters
-from postflux.operators.hashtags import hashtag_counts, snapshot_payload, top_k, top_k_per_group, unpack_snapshot
+from postflux.operators.hashtags import (
+    hashtag_counts, related_tags, rising_tags, snapshot_payload, tag_authors, top_k, top_k_per_group, unpack_snapshot,
+)
 from postflux.plans import posts as P
 from postflux.plans import sentiment as S
 
@@ -29,6 +31,8 @@ POST_JOBS = [
     "filtered_top_hashtags",
     "bucket_post_counts",
     "arrival_delay_per_minute",
+    "related_hashtags",
+    "hashtag_authors",
 ]
 SENTIMENT_JOBS = [
     "load_lexicon",
@@ -41,6 +45,8 @@ SENTIMENT_JOBS = [
     "sentiment_per_minute",
     "sentiment_by_hashtag",
     "sentiment_by_language",
+    "sentiment_series_per_language",
+    "lexicon_word_usage",
 ]
 
 
@@ -180,3 +186,20 @@ def test_scoring_the_raw_payload_keeps_json_punctuation(spark):
     text_hits = SO.bucket_hits(FD.topic_posts(records), lookup, "timestamp").first()
     raw_hits = SO.bucket_hits(FD.raw_payloads(records), lookup, "timestamp").first()
     assert (text_hits.positive, raw_hits.positive) == (3, 1)
+
+
+def test_reach_and_company_of_hashtags(spark):
+    # Made-up posts: post 1 is stored twice, post 2 repeats a tag, post 4 has one tag only.
+    rows = [(1, 7, "#a #b"), (1, 7, "#a #b"), (2, 8, "#a #a #c"), (3, 7, "#b\n#a"), (4, 9, "#a"), (5, 9, None)]
+    posts = spark.createDataFrame(rows, "post_id long, user_id long, text string")
+    assert {tuple(r) for r in related_tags(posts).collect()} == {("#a", 1, "#b", 2), ("#a", 2, "#c", 1), ("#b", 1, "#a", 2), ("#c", 1, "#a", 1)}
+    assert {tuple(r) for r in tag_authors(posts).collect()} == {("#a", 4, 3, 7, 2), ("#b", 2, 1, 7, 2), ("#c", 1, 1, 8, 1)}
+
+
+def test_rising_tags_compare_calendar_minutes(spark):
+    rows = [(0, "#a", 5), (60, "#a", 4), (60, "#a", 3), (60, "#b", 2), (180, "#a", 1), (180, "#b", 1)]
+    counts = spark.createDataFrame(rows, "s long, tag string, counts long").select(F.timestamp_seconds("s").alias("minute"), "tag", "counts")
+    got = rising_tags(counts).select(F.unix_seconds("minute"), "rank", "tag", "counts", "growth").collect()
+    assert {tuple(r) for r in got} == {
+        (0, 1, "#a", 5, 5), (60, 1, "#a", 7, 2), (60, 2, "#b", 2, 2), (180, 1, "#a", 1, 1), (180, 2, "#b", 1, 1)
+    }

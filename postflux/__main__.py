@@ -4,8 +4,11 @@
     python -m postflux sentiment --topic T --source BROKERS|DIR --lexicon FILE --checkpoint DIR --history DIR
     python -m postflux trending  --lines DIR --checkpoint DIR --snapshots DIR
     python -m postflux trending-from-feed --feed DIR --checkpoint DIR --snapshots DIR --relay DIR
+    python -m postflux trending-live --feed DIR --checkpoint DIR --output DIR [--max-files N]
+    python -m postflux sentiment-files --feed DIR --positive FILE --negative FILE --checkpoint DIR --history DIR
 
-Every job drains the input available now unless ``--seconds`` bounds a live run.
+``trending-live`` runs until Ctrl-C and then reads what has arrived.  The other
+jobs drain the input available now unless ``--seconds`` bounds a live run.
 """
 
 from __future__ import annotations
@@ -50,7 +53,18 @@ def _parser() -> argparse.ArgumentParser:
     from_feed.add_argument("--snapshots", required=True)
     from_feed.add_argument("--relay", required=True)
 
-    for p in (ingest, sentiment, trending, from_feed):
+    live = sub.add_parser("trending-live", help="feed to the top 8 of every second, until stopped")
+    live.add_argument("--feed", required=True)
+    live.add_argument("--feed-format", default="text")
+    live.add_argument("--checkpoint", required=True)
+    live.add_argument("--output", required=True)
+    live.add_argument("--max-files", type=int, default=None, help="feed files a batch reads at most")
+
+    files = sub.add_parser("sentiment-files", help="per-second positive/negative word counts of text files")
+    for name in ("feed", "positive", "negative", "checkpoint", "history"):
+        files.add_argument(f"--{name}", required=True)
+
+    for p in (ingest, sentiment, trending, from_feed, files):
         p.add_argument("--seconds", type=float, default=None, help="run live for this long, then stop")
     return parser
 
@@ -72,6 +86,14 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_trending(
             spark, args.lines, args.checkpoint, args.snapshots, lines_format=args.lines_format, seconds=args.seconds
         ).show(truncate=False)
+    elif args.job == "trending-live":
+        jobs.run_trending_live(
+            spark, args.feed, args.checkpoint, args.output, feed_format=args.feed_format, max_files_per_trigger=args.max_files
+        ).show(truncate=False)
+    elif args.job == "sentiment-files":
+        jobs.run_sentiment_files(
+            spark, args.feed, args.positive, args.negative, args.checkpoint, args.history, seconds=args.seconds
+        ).show(truncate=False)
     else:
         jobs.run_trending_from_feed(
             spark, args.feed, args.checkpoint, args.snapshots, args.relay, seconds=args.seconds

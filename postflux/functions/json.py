@@ -76,6 +76,7 @@ def feed_fields(doc: Column | str) -> dict[str, Column]:
     """Optional post fields the filters and buckets need; a wrong type gives null.
 
     * ``post_id`` - top-level ``id`` if it is an integer that fits a BIGINT
+    * ``user_id`` - ``user.id`` if it is an integer that fits a BIGINT
     * ``lang``    - top-level ``lang`` if it is a string
     * ``lon``, ``lat`` - the two numbers of ``coordinates.coordinates``
     * ``ts``      - top-level ``timestamp_ms`` (a string of digits) as epoch milliseconds
@@ -92,6 +93,7 @@ def feed_fields(doc: Column | str) -> dict[str, Column]:
     millis = F.when(digits, stamp.try_cast("bigint"))
     return {
         "post_id": F.when(_type_of(doc, "$.id") == "BIGINT", F.try_variant_get(doc, "$.id", "bigint")),
+        "user_id": F.when(_type_of(doc, "$.user.id") == "BIGINT", F.try_variant_get(doc, "$.user.id", "bigint")),
         "ts": F.when(millis <= _LAST_MILLIS, F.timestamp_millis(millis)),
         "lang": F.when(_type_of(doc, "$.lang") == "STRING", F.try_variant_get(doc, "$.lang", "string")),
         "lon": F.when(point_ok, F.try_variant_get(doc, lon_path, "double")),

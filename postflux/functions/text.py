@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 HASHTAG_PATTERN = r"(?<![^ \r\n])[^ \r\n#]*+#[^ \r\n]*"
 LINE_BREAK_PATTERN = r"\r\n|\r|\n"
 FINAL_CR_PATTERN = r"\r\z"
+_LONE_LETTERS = {0x130: 0xE000, 0x131: 0xE001}
 NON_ASCII_PATTERN = r"[^\x00-\x7F]"
 
 
@@ -54,23 +57,22 @@ def sentiment_tokens(text: Column | str) -> Column:
 
 
 def contains_any(text: Column | str, terms: list[str]) -> Column:
-    """True when ``text`` contains one of ``terms``, ignoring case.
+    """True when ``text`` contains one of ``terms``, ignoring case (Unicode simple case folding).
 
     Terms without upper/lower case forms (such as ``#``) are matched directly,
-    which avoids lower-casing every post.  Null text gives null (no match in a filter).
+    which can be pushed into the scan.  Null text gives null (no match in a filter).
     """
     text = _col(text)
     if not terms:
         return F.lit(False)
     tests = []
-    lowered = None
     for term in terms:
         if term.lower() == term.upper():
             tests.append(text.contains(term))
         else:
-            if lowered is None:
-                lowered = F.lower(text)
-            tests.append(lowered.contains(term.lower()))
+            # The Turkish dotted capital and dotless small i fold to no other letter; the pattern matcher would take them for i.
+            pattern = "(?iu)" + re.escape(term.translate(_LONE_LETTERS))
+            tests.append(F.translate(text, "\u0130\u0131", "\ue000\ue001").rlike(pattern))
     out = tests[0]
     for t in tests[1:]:
         out = out | t

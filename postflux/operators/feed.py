@@ -6,6 +6,8 @@ into a VARIANT, and the reason and fields are read from it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -64,6 +66,14 @@ def parse_feed_lines(feed: DataFrame) -> DataFrame:
     )
 
 
+def deliveries(feed: DataFrame) -> DataFrame:
+    """Accepted feed lines with a post id: ``post_id, line_id, user_id, ts, lang, lon, lat, text``."""
+    fields = feed_fields("doc")
+    columns = {"post_id": fields["post_id"], "line_id": F.col("line_id")}
+    columns |= {name: fields[name] for name in ("user_id", "ts", "lang", "lon", "lat")} | {"text": post_text("doc")}
+    return rows_where(classify(feed), F.col("reason").isNull() & fields["post_id"].isNotNull(), columns)
+
+
 def accepted_raw(feed: DataFrame) -> DataFrame:
     """Feed lines that are accepted, with ``text`` and the ``raw`` message unchanged."""
     columns = {c: F.col(c) for c in feed.columns}
@@ -117,8 +127,8 @@ def classify_records(records: DataFrame, topic: str = POST_TOPIC) -> DataFrame:
     )
 
 
-def topic_posts(records: DataFrame, topic: str = POST_TOPIC) -> DataFrame:
-    """Accepted posts of ``topic``: ``partition, offset, timestamp, text``."""
+def topic_posts(records: DataFrame, topic: str = POST_TOPIC, keep: Sequence[str] = ()) -> DataFrame:
+    """Accepted posts of ``topic``: ``partition, offset, timestamp, text`` and the ``keep`` columns."""
     return rows_where(
         classify_records(records, topic),
         F.col("reason").isNull(),
@@ -127,7 +137,8 @@ def topic_posts(records: DataFrame, topic: str = POST_TOPIC) -> DataFrame:
             "offset": F.col("offset"),
             "timestamp": F.col("timestamp"),
             "text": post_text("doc"),
-        },
+        }
+        | {name: F.col(name) for name in keep},
     )
 
 

@@ -105,13 +105,11 @@ def rising_tags(counts: DataFrame, k: int = TOP_K) -> DataFrame:
     ``counts`` has ``minute, tag, counts``, in any number of rows for a tag and minute.
     Each row also counts against the next minute, so no tag's history meets in one window.
     """
-    effects = F.explode(
-        F.array(
-            F.struct("minute", "counts", F.col("counts").alias("growth")),
-            F.struct(F.timestamp_seconds(F.unix_seconds("minute") + 60), F.lit(0).cast("bigint"), -F.col("counts")),
-        )
-    )
-    summed = counts.select("tag", effects.alias("e")).groupBy("e.minute", "tag").agg(
+    n = F.col("counts").cast("bigint")
+    effect = lambda minute, uses, growth: F.struct(minute.alias("minute"), uses.alias("counts"), growth.alias("growth"))
+    following = F.timestamp_seconds(F.unix_seconds("minute") + 60)
+    effects = F.array(effect(F.col("minute"), n, n), effect(following, F.lit(0).cast("bigint"), -n))
+    summed = counts.select("tag", F.explode(effects).alias("e")).groupBy("e.minute", "tag").agg(
         F.sum("e.counts").alias("counts"), F.sum("e.growth").alias("growth")
     )
     return top_k_per_group(summed.where(F.col("growth") > 0), ["minute"], k, score="growth")

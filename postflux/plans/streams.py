@@ -16,12 +16,12 @@ from pyspark.sql.types import LongType
 from postflux.functions.time import floor_time
 from postflux.operators import feed as FD
 from postflux.operators import sentiment as S
-from postflux.operators.hashtags import TOP_K, hashtag_counts, unpack_snapshot
+from postflux.operators.hashtags import TOP_K, hashtag_counts, rising_tags, unpack_snapshot
 from postflux.operators.running_topk import running_top_k
 from postflux.session import configure, new_run_dir
 from postflux.sources import lexicon as L
 from postflux.sources.replay import stage_arrivals, stage_ordered_arrivals
-from postflux.sources.streams import read_feed_stream, read_line_stream, read_topic_stream
+from postflux.sources.streams import read_feed_stream, read_landed_stream, read_line_stream, read_topic_stream
 from postflux.sources.tables import read_table, table_path
 from postflux.streaming import ingest as IG
 from postflux.streaming import jobs as JB
@@ -35,7 +35,7 @@ from postflux.streaming.sinks import HistoryTable, SnapshotStore, read_sink
 REPLAY_FILES = 8
 # Arrival stretches the per-second snapshot replay is cut into.
 SNAPSHOT_REPLAY_FILES = 2
-# Length of the bounded sentiment run, in seconds of stream time and of wall time.
+# Length of the bounded sentiment run, in seconds of stream time.
 BOUNDED_RUN_SECONDS = 10
 
 
@@ -173,6 +173,21 @@ def trending_from_feed(spark: SparkSession, folder: str, run_dir: str | None = N
     )
 
 
+def trending_live(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Live hashtag job on the raw feed, stopped once relay and counter have both worked: the top 8 of every second."""
+    base = _dir(spark, "trending_live", run_dir)
+    worked = lambda queries: all(q.lastProgress is not None for q in queries)
+    return JB.run_trending_live(spark, table_path(folder, "feed_lines"), f"{base}/checkpoint", base, worked)
+
+
+def rising_hashtags(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Per minute of the line stream, the 8 hashtags whose use grew most against the minute before."""
+    base = _dir(spark, "rising_hashtags", run_dir)
+    lines = read_line_stream(spark, table_path(folder, "relay_lines"))
+    run_available(TR.minute_counts_writer(lines, f"{base}/checkpoint", f"{base}/minutes"))
+    return rising_tags(HistoryTable(f"{base}/minutes").read(spark, TR.MINUTE_COUNTS_SCHEMA))
+
+
 # Hashtag occurrences per micro-batch, as a user would write it against the batch view.
 BATCH_TAG_COUNTS_SQL = """
 SELECT tag, count(*) AS counts
@@ -234,6 +249,15 @@ def filtered_post_feed(spark: SparkSession, folder: str, run_dir: str | None = N
     )
 
 
+def post_store(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """The table of stored posts after the feed has been read: one row per post id, its latest delivery."""
+    configure(spark)
+    base = _dir(spark, "post_store", run_dir)
+    feed = read_feed_stream(spark, table_path(folder, "feed_lines"))
+    run_available(IG.posts_writer(feed, f"{base}/posts", f"{base}/checkpoint"))
+    return IG.read_posts(spark, f"{base}/posts")
+
+
 # ---------------------------------------------------------------- sentiment
 
 def _topic_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
@@ -288,7 +312,7 @@ def sentiment_first_ten_seconds(spark: SparkSession, folder: str, run_dir: str |
     lookup = _lookup(spark, folder)
     records = _topic_stream(spark, table_path(folder, "topic_records"))
     writer = SJ.sentiment_writer(records, lookup, f"{base}/checkpoint", f"{base}/history")
-    run_available(writer, timeout=float(BOUNDED_RUN_SECONDS))
+    run_available(writer)
     series = S.from_label_rows(SJ.read_history(spark, f"{base}/history"))
     start = series.agg(F.min("bucket")).scalar()
     first = series.where(
@@ -314,19 +338,20 @@ def sentiment_resume_after_stop(spark: SparkSession, folder: str, run_dir: str |
 
 
 def sentiment_by_arrival_batch(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Sentiment counts per one-second micro-batch of arrival, as a processing-time job buckets them.
+    """Sentiment counts per second in which records reached the broker, as a job that ignores record times buckets them."""
+    return SJ.arrival_labels(_arrivals(spark, folder, _dir(spark, "sentiment_by_arrival_batch", run_dir)))
 
-    The stored records are replayed as arriving files, one file per trigger.
-    """
+
+def late_sentiment_corrections(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """How much each second's sentiment counts changed after they were first published, through late records."""
+    return SJ.late_corrections(_arrivals(spark, folder, _dir(spark, "late_sentiment_corrections", run_dir)))
+
+
+def _arrivals(spark: SparkSession, folder: str, base: str) -> DataFrame:
     configure(spark)
-    base = _dir(spark, "sentiment_by_arrival_batch", run_dir)
-    lookup = _lookup(spark, folder)
-    landing = stage_arrivals(read_table(spark, folder, "topic_records"), f"{base}/landing", REPLAY_FILES, "timestamp")
-    records = _topic_stream(spark, landing, max_files=1)
-    writer = SJ.sentiment_writer(records, lookup, f"{base}/checkpoint", f"{base}/history", bucket="batch")
-    run_available(writer)
-    rows = SJ.read_history(spark, f"{base}/history", bucket="batch")
-    return rows.select(F.col("bucket").alias("batch_id"), "label", "counts")
+    records = read_landed_stream(spark, table_path(folder, "landed_records"))
+    run_available(SJ.arrivals_writer(records, _lookup(spark, folder), f"{base}/checkpoint", f"{base}/history"))
+    return HistoryTable(f"{base}/history").read(spark, SJ.ARRIVAL_SCHEMA)
 
 
 
@@ -379,3 +404,12 @@ r AS (SELECT s AS second, row_number() OVER (PARTITION BY s ORDER BY total DESC,
 SELECT second, CAST(rank AS INTEGER) AS rank, tag, total::BIGINT AS counts FROM r WHERE rank <= 8
 """
 TRENDING_SNAPSHOTS_BACKFILL_SQL = TRENDING_SNAPSHOTS_SQL
+RISING_HASHTAGS_SQL = f"""
+WITH {_RELAY_TAGS_CTE},
+c AS (SELECT date_trunc('minute', second) AS minute, tag, count(*) AS n FROM tags GROUP BY 1, 2),
+g AS (SELECT c.minute, c.tag, c.n AS counts, c.n - coalesce(b.n, 0) AS growth
+      FROM c LEFT JOIN c b ON b.tag = c.tag AND b.minute = c.minute - INTERVAL 1 MINUTE),
+r AS (SELECT minute, row_number() OVER (PARTITION BY minute ORDER BY growth DESC, tag)::INTEGER AS rank, tag,
+             counts::BIGINT AS counts, growth::BIGINT AS growth FROM g WHERE growth > 0)
+SELECT * FROM r WHERE rank <= 8
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Labels of the two word lists, as their files are named.
@@ -39,6 +39,12 @@ def load_lexicon(words: DataFrame, keep_empty: bool = False) -> DataFrame:
     return lexicon.distinct()
 
 
+def read_word_lists(spark: SparkSession, positive: str, negative: str) -> DataFrame:
+    """``label, word`` from two text files with one word a line; only LF ends a line."""
+    read = lambda path, label: spark.read.text(path, lineSep="\n").select(F.lit(label).alias("label"), F.col("value").alias("word"))
+    return read(positive, POSITIVE).unionByName(read(negative, NEGATIVE))
+
+
 @dataclass(frozen=True)
 class WordLookup:
     """Token lookup table ``(word, positive, negative)`` and its checked size."""

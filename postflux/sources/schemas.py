@@ -38,6 +38,9 @@ TOPIC_RECORD_SCHEMA = T.StructType(
     ]
 )
 
+# Topic records as an archive keeps them, with the time each one reached the broker.
+LANDED_RECORD_SCHEMA = T.StructType([*TOPIC_RECORD_SCHEMA, T.StructField("arrived_at", T.TimestampType())])
+
 # One line of the newline-framed text relay.
 RELAY_LINE_SCHEMA = T.StructType(
     [
@@ -59,6 +62,7 @@ TABLE_SCHEMAS = {
     "post_log": POST_SCHEMA,
     "feed_lines": FEED_LINE_SCHEMA,
     "topic_records": TOPIC_RECORD_SCHEMA,
+    "landed_records": LANDED_RECORD_SCHEMA,
     "relay_lines": RELAY_LINE_SCHEMA,
     "lexicon_words": LEXICON_SCHEMA,
 }

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from postflux.session import hadoop_path
-from postflux.sources.schemas import FEED_LINE_SCHEMA, RELAY_LINE_SCHEMA, TOPIC_RECORD_SCHEMA
+from postflux.sources.schemas import FEED_LINE_SCHEMA, LANDED_RECORD_SCHEMA, RELAY_LINE_SCHEMA, TOPIC_RECORD_SCHEMA
 
 
 def _file_stream(
@@ -26,6 +26,8 @@ def _file_stream(
     reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if fmt == "text":
+        reader = reader.option("lineSep", "\n")  # a CR belongs to its line
     fs, stored, _ = hadoop_path(spark, path)
     if fs.exists(stored) and fs.getFileStatus(stored).isFile():
         # A single stored file: watch its folder for files of that name.
@@ -62,7 +64,16 @@ def read_feed_stream(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The raw post feed: ``line_id BIGINT, arrived_at TIMESTAMP, raw STRING``."""
+    """The raw post feed: ``line_id BIGINT, arrived_at TIMESTAMP, raw STRING``.
+
+    ``fmt="text"`` reads text files with one message a line.  They have no line
+    ids (null), and ``arrived_at`` is the processing time.
+    """
+    if fmt == "text":
+        lines = _file_stream(spark, path, VALUE_SCHEMA, "text", max_files_per_trigger)
+        return lines.select(
+            F.lit(None).cast("bigint").alias("line_id"), F.current_timestamp().alias("arrived_at"), F.col("value").alias("raw")
+        )
     return _file_stream(spark, path, FEED_LINE_SCHEMA, fmt, max_files_per_trigger)
 
 
@@ -96,3 +107,8 @@ def read_topic_stream(
     else:
         records = _file_stream(spark, source, TOPIC_RECORD_SCHEMA, fmt, max_files_per_trigger)
     return records.where(F.col("topic") == topic).select(*TOPIC_RECORD_SCHEMA.fieldNames())
+
+
+def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Archived topic records with the time each one reached the broker (``arrived_at``)."""
+    return _file_stream(spark, path, LANDED_RECORD_SCHEMA, max_files_per_trigger=max_files_per_trigger)

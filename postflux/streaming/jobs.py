@@ -8,21 +8,23 @@ points on the command line.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postflux.operators import feed as FD
 from postflux.operators.filters import DEFAULT_TERMS
 from postflux.operators.hashtags import TOP_K, unpack_snapshot
-from postflux.session import configure
+from postflux.session import configure, hadoop_path
 from postflux.sources import lexicon as L
 from postflux.sources.schemas import LEXICON_SCHEMA
 from postflux.sources.streams import read_feed_stream, read_line_stream, read_topic_stream
 from postflux.streaming import ingest as IG
 from postflux.streaming import sentiment as SJ
 from postflux.streaming import trending as TR
-from postflux.streaming.runner import run_available, run_for
+from postflux.streaming.runner import run_available, run_for, run_live
 from postflux.streaming.sinks import SnapshotStore, read_sink
 
 
@@ -153,10 +155,61 @@ def run_trending_from_feed(
     return run_trending(spark, relay, f"{checkpoint}/counter", snapshots, k, lines_format="text", seconds=seconds)
 
 
+def run_sentiment_files(
+    spark: SparkSession,
+    feed: str,
+    positive: str,
+    negative: str,
+    checkpoint: str,
+    history: str,
+    seconds: float | None = None,
+) -> DataFrame:
+    """Score feed dumps, a folder of text files with one message a line, and return the numbered series.
+
+    ``positive`` and ``negative`` are text files with one word a line.  A post
+    belongs to the second of its ``timestamp_ms``; posts without one are left out.
+    """
+    configure(spark)
+    lookup = L.word_lookup(L.load_lexicon(L.read_word_lists(spark, positive, negative)))
+    posts = FD.parse_feed_lines(read_feed_stream(spark, feed, fmt="text")).where("ts is not null")
+    _run(SJ.scores_writer(posts.select(F.col("ts").alias("timestamp"), "text"), lookup, checkpoint, history), seconds)
+    return SJ.series_from_history(spark, history)
+
+
+def run_trending_live(
+    spark: SparkSession,
+    feed: str,
+    checkpoint: str,
+    output: str,
+    stopped: Callable[[list[StreamingQuery]], bool] = lambda queries: False,
+    k: int = TOP_K,
+    feed_format: str = "parquet",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Live hashtag job: relay and counter run together and publish the top-k of every second.
+
+    Runs until ``stopped`` (asked with both running queries) or Ctrl-C, then reads what has
+    arrived and returns ``second, rank, tag, counts``.  ``max_files_per_trigger`` bounds a batch.
+    ``output`` gets the relayed lines and the snapshots; ``trending.read_snapshots`` reads
+    them at any time, also while the job runs.
+    """
+    configure(spark)
+    relayed = f"{output}/lines"
+    fs, folder, _ = hadoop_path(spark, relayed)
+    fs.mkdirs(folder)  # the counter starts before the relay has written anything
+    lines = read_feed_stream(spark, feed, feed_format, max_files_per_trigger)
+    relay = TR.timed_relay_writer(lines, f"{checkpoint}/relay", relayed)
+    counter = TR.snapshots_writer(read_line_stream(spark, relayed), f"{checkpoint}/counter", output, k)
+    run_live([relay, counter], stopped)
+    return TR.read_snapshots(spark, output)
+
+
 __all__ = [
     "run_ingest",
     "run_quarantine",
+    "run_sentiment_files",
     "run_sentiment_monitor",
     "run_trending",
     "run_trending_from_feed",
+    "run_trending_live",
 ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Callable, Sequence
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -46,6 +47,35 @@ def run_for(writer: DataStreamWriter, seconds: float, trigger: str = "1 second")
     return _raise_if_failed(query)
 
 
+def run_live(
+    writers: Sequence[DataStreamWriter],
+    stopped: Callable[[list[StreamingQuery]], bool] = lambda queries: False,
+    trigger: str = "1 second",
+    poll: float = 0.2,
+) -> None:
+    """Run queries side by side until ``stopped`` says so or the process is interrupted (Ctrl-C), then drain them.
+
+    ``writers`` stand in the order of the data: what one writes, the next may read.
+    After the stop each query reads all input that had arrived by then, the first one first.
+    A query that fails ends the others and raises its error.
+    """
+    queries = []
+    try:
+        for writer in writers:
+            queries.append(writer.trigger(processingTime=trigger).start())
+        while not stopped(queries) and all(q.isActive for q in queries):
+            time.sleep(poll)
+    except KeyboardInterrupt:
+        log.info("interrupted: reading what has arrived, then stopping")
+    finally:
+        for query in queries:
+            stop_gracefully(query)
+    for query in queries:
+        _raise_if_failed(query)
+    for writer in writers:
+        run_available(writer)
+
+
 def run_until_batches(writer: DataStreamWriter, batches: int, timeout: float | None = None, poll: float = 0.05) -> StreamingQuery:
     """Run until ``batches`` micro-batches have completed (or the input is drained), then stop.
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflux.functions.time import floor_time
 from postflux.operators import feed as FD
 from postflux.operators import sentiment as S
 from postflux.sources.lexicon import WordLookup
@@ -48,8 +49,12 @@ def sentiment_writer(
     topic: str = FD.POST_TOPIC,
 ):
     """Writer of the sentiment job; start it with a trigger from ``postflux.streaming.runner``."""
+    return scores_writer(scored_posts(records, scope, topic), lookup, checkpoint, history, bucket)
+
+
+def scores_writer(posts: DataFrame, lookup: WordLookup, checkpoint: str, history: str, bucket: str = "timestamp"):
+    """Writer that scores ``posts`` (``timestamp, text``), from whatever source, into the history table."""
     table = HistoryTable(history)
-    posts = scored_posts(records, scope, topic)
     if bucket not in ("timestamp", "batch"):
         raise ValueError("bucket must be 'timestamp' or 'batch'")
 
@@ -63,6 +68,50 @@ def sentiment_writer(
     return posts.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
 
 
+ARRIVAL_SCHEMA = "published_at timestamp, bucket timestamp, posts bigint, positive bigint, negative bigint"
+
+
+def arrivals_writer(records: DataFrame, lookup: WordLookup, checkpoint: str, history: str, topic: str = FD.POST_TOPIC):
+    """Writer that keeps hits by the second a record reached the broker and the second it belongs to.
+
+    ``records`` also has ``arrived_at``.  Sums of these rows are the same however the
+    stream is cut into micro-batches.
+    """
+    table = HistoryTable(history)
+    posts = FD.topic_posts(records, topic, keep=["arrived_at"]).select(
+        floor_time("arrived_at", 1).alias("published_at"), floor_time("timestamp", 1).alias("bucket"), "text"
+    )
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append(S.hits_by(batch, lookup, by=["published_at", "bucket"]), batch_id)
+
+    return posts.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+
+
+def arrival_labels(arrivals: DataFrame) -> DataFrame:
+    """Two labelled rows for each second of arrival, whatever second the records belong to."""
+    sums = arrivals.groupBy(F.col("published_at").alias("bucket")).agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
+    return S.label_rows(sums)
+
+
+def late_corrections(arrivals: DataFrame) -> DataFrame:
+    """Per bucket: its counts as first published, and what records that arrived later added to them."""
+    counts = ("posts", "positive", "negative")
+    published = arrivals.groupBy("bucket", "published_at").agg(*[F.sum(c).alias(c) for c in counts])
+    both = published.groupBy("bucket").agg(
+        F.min(F.struct("published_at", *counts)).alias("first"), *[F.sum(c).alias(c) for c in counts]
+    )
+    return both.select(
+        "bucket",
+        "first.published_at",
+        "first.positive",
+        "first.negative",
+        (F.col("positive") - F.col("first.positive")).alias("positive_change"),
+        (F.col("negative") - F.col("first.negative")).alias("negative_change"),
+        (F.col("posts") - F.col("first.posts")).alias("late_records"),
+    )
+
+
 def read_history(spark, history: str, bucket: str = "timestamp") -> DataFrame:
     """Stored labelled rows summed per ``(bucket, label)`` across batches."""
     schema = HISTORY_SCHEMA if bucket == "timestamp" else BATCH_HISTORY_SCHEMA

@@ -23,7 +23,7 @@ from postflux.functions.time import floor_time
 from postflux.operators import feed as FD
 from postflux.operators import sketches
 from postflux.operators.filters import subscription_test
-from postflux.operators.hashtags import TOP_K, snapshot_payload, unpack_snapshot
+from postflux.operators.hashtags import TOP_K, hashtag_counts, snapshot_payload, unpack_snapshot
 from postflux.operators.running_topk import snapshot_candidates
 from postflux.session import use_rocksdb_state
 from postflux.streaming.per_batch import batch_sql
@@ -284,6 +284,20 @@ def snapshots_writer(
     return lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
+MINUTE_COUNTS_SCHEMA = "minute timestamp, tag string, counts bigint"
+
+
+def minute_counts_writer(lines: DataFrame, checkpoint: str, history: str, time_col: str = "arrived_at"):
+    """Writer that adds each batch's tag counts per minute to a history table (``rising_tags`` ranks them)."""
+    table = HistoryTable(history)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        minutes = batch.select(floor_time(time_col, 60).alias("minute"), "value")
+        table.append(hashtag_counts(minutes, text_col="value", by=["minute"]), batch_id)
+
+    return lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+
+
 def top_totals(totals: DataFrame, k: int) -> DataFrame:
     """The ``k`` rows with the highest counts, ties in the order of their tags."""
     return totals.orderBy(F.desc("counts"), "tag").limit(k)
@@ -303,6 +317,17 @@ def approximate_top(summary: DataFrame, k: int = TOP_K) -> DataFrame:
     return sketches.top_by_estimate(summary.where(F.col("item").isNotNull()), k)
 
 
+def timed_relay_writer(feed: DataFrame, checkpoint: str, out: str):
+    """Writer of ``arrived_at, value``: the text of subscribed posts, and null for every other line.
+
+    Lines without text still tell the counter how far the feed has come, so quiet seconds get their snapshot.
+    """
+    fields = feed_fields("doc")
+    parsed = FD.classify(feed).select("arrived_at", "reason", fields["lang"].alias("lang"), fields["lon"].alias("lon"), fields["lat"].alias("lat"), post_text("doc").alias("text"))
+    lines = parsed.select("arrived_at", F.when(F.col("reason").isNull() & subscription_test(), F.col("text")).alias("value"))
+    return lines.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+
+
 def relay_writer(feed: DataFrame, checkpoint: str, out: str, filtered: bool = True):
     """Writer of the relay: accepted (and, by default, subscribed) posts' text as LF-terminated lines."""
     fields = feed_fields("doc")

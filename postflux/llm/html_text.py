@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postflux.llm.common import table
+from postflux.llm.common import stored, table
 
 #: Elements without content of their own.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -255,7 +255,9 @@ def extract(pages: DataFrame) -> DataFrame:
     """
     pages = pages.drop("text")
     names = pages.columns
-    templates = induce(pages.select(_host().alias("host"), "html"))
+    # Written down, so that Spark knows their size: small templates are broadcast and pages never move,
+    # larger ones are joined by host, where adaptive execution splits hot hosts.
+    templates = stored(induce(pages.select(_host().alias("host"), "html")), "templates")
     templates = templates.select(F.struct("template", "pages").alias("_site"), F.col("host").alias("_host"))
     joined = pages.join(templates, _host() == F.col("_host")).select(*names, "_site")
 

@@ -20,7 +20,7 @@ from postflux.operators.hashtags import TOP_K, hashtag_counts, rising_tags, unpa
 from postflux.operators.running_topk import running_top_k
 from postflux.session import configure, new_run_dir
 from postflux.sources import lexicon as L
-from postflux.sources.replay import stage_arrivals, stage_ordered_arrivals
+from postflux.sources.replay import stage_arrivals
 from postflux.sources.streams import read_feed_stream, read_landed_stream, read_line_stream, read_topic_stream
 from postflux.sources.tables import read_table, table_path
 from postflux.streaming import ingest as IG
@@ -31,10 +31,8 @@ from postflux.streaming.per_batch import batch_sql
 from postflux.streaming.runner import run_available, run_until_batches
 from postflux.streaming.sinks import HistoryTable, SnapshotStore, read_sink
 
-# Arrival files a replayed table is split into when a job is stopped part-way.
-REPLAY_FILES = 8
-# Arrival stretches the per-second snapshot replay is cut into.
-SNAPSHOT_REPLAY_FILES = 2
+# Micro-batches a replayed table is read in when a job is stopped part-way.
+REPLAY_BATCHES = 8
 # Length of the bounded sentiment run, in seconds of stream time.
 BOUNDED_RUN_SECONDS = 10
 
@@ -43,6 +41,12 @@ def _dir(spark: SparkSession, job: str, run_dir: str | None) -> str:
     return run_dir or new_run_dir(spark, job)
 
 
+def _staged(spark: SparkSession, folder: str, table: str, landing: str, order: str) -> tuple[str, int]:
+    """The table as arriving files, as many as shuffles have partitions, and how many of them a batch reads."""
+    a_batch = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // REPLAY_BATCHES)
+    return stage_arrivals(read_table(spark, folder, table), landing, REPLAY_BATCHES * a_batch, order), a_batch
+
+
 def _empty_ranking(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "rank int, tag string, counts bigint")
 
@@ -103,13 +107,13 @@ def publish_latest_snapshot(spark: SparkSession, folder: str, run_dir: str | Non
 def trending_resume_after_stop(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Hashtag job stopped part-way and restarted from its checkpoint; totals carry over."""
     base = _dir(spark, "trending_resume_after_stop", run_dir)
-    landing = stage_arrivals(read_table(spark, folder, "relay_lines"), f"{base}/landing", REPLAY_FILES, "arrived_at")
+    landing, a_batch = _staged(spark, folder, "relay_lines", f"{base}/landing", "arrived_at")
 
     def writer():
-        lines = read_line_stream(spark, landing, max_files_per_trigger=1)
+        lines = read_line_stream(spark, landing, max_files_per_trigger=a_batch)
         return TR.trending_writer(lines, f"{base}/checkpoint", f"{base}/snapshots")
 
-    run_until_batches(writer(), REPLAY_FILES // 2)
+    run_until_batches(writer(), REPLAY_BATCHES // 2)
     run_available(writer())
     latest = SnapshotStore(f"{base}/snapshots").read_latest(spark)
     return _empty_ranking(spark) if latest is None else unpack_snapshot(latest)
@@ -142,15 +146,11 @@ def trending_snapshots(spark: SparkSession, folder: str, run_dir: str | None = N
     """The top-8 snapshot of cumulative totals at every second of the line stream.
 
     Seconds run from the first second holding a hashtag through the last second
-    of any line, including seconds without lines.  The stored lines are replayed
-    in arrival order, a stretch per micro-batch; every batch ranks its seconds
+    of any line, including seconds without lines.  Every batch ranks its seconds
     with a SQL query and publishes them keyed by second.
     """
     base = _dir(spark, "trending_snapshots", run_dir)
-    landing = stage_ordered_arrivals(
-        read_table(spark, folder, "relay_lines"), f"{base}/landing", SNAPSHOT_REPLAY_FILES, "arrived_at"
-    )
-    lines = read_line_stream(spark, landing, max_files_per_trigger=1)
+    lines = read_line_stream(spark, table_path(folder, "relay_lines"))
     run_available(TR.snapshots_writer(lines, f"{base}/checkpoint", base))
     return TR.read_snapshots(spark, base)
 
@@ -227,13 +227,13 @@ def ingest_resume_after_stop(spark: SparkSession, folder: str, run_dir: str | No
     """Ingest job stopped part-way and restarted from its checkpoint (at-least-once delivery)."""
     configure(spark)
     base = _dir(spark, "ingest_resume_after_stop", run_dir)
-    landing = stage_arrivals(read_table(spark, folder, "feed_lines"), f"{base}/landing", REPLAY_FILES, "line_id")
+    landing, a_batch = _staged(spark, folder, "feed_lines", f"{base}/landing", "line_id")
 
     def writer():
-        feed = read_feed_stream(spark, landing, max_files_per_trigger=1)
+        feed = read_feed_stream(spark, landing, max_files_per_trigger=a_batch)
         return IG.ingest_writer(feed, FD.POST_TOPIC, "parquet", f"{base}/topic", f"{base}/checkpoint")
 
-    run_until_batches(writer(), REPLAY_FILES // 2)
+    run_until_batches(writer(), REPLAY_BATCHES // 2)
     run_available(writer())
     return read_sink(spark, f"{base}/topic", _RECORDS)
 
@@ -326,13 +326,13 @@ def sentiment_resume_after_stop(spark: SparkSession, folder: str, run_dir: str |
     configure(spark)
     base = _dir(spark, "sentiment_resume_after_stop", run_dir)
     lookup = _lookup(spark, folder)
-    landing = stage_arrivals(read_table(spark, folder, "topic_records"), f"{base}/landing", REPLAY_FILES, "offset")
+    landing, a_batch = _staged(spark, folder, "topic_records", f"{base}/landing", "offset")
 
     def writer():
-        records = _topic_stream(spark, landing, max_files=1)
+        records = _topic_stream(spark, landing, max_files=a_batch)
         return SJ.sentiment_writer(records, lookup, f"{base}/checkpoint", f"{base}/history")
 
-    run_until_batches(writer(), REPLAY_FILES // 2)
+    run_until_batches(writer(), REPLAY_BATCHES // 2)
     run_available(writer())
     return SJ.series_from_history(spark, f"{base}/history")
 

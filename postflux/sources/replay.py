@@ -26,25 +26,3 @@ def stage_arrivals(rows: DataFrame, folder: str, files: int, order: str, fmt: st
         .save(folder)
     )
     return folder
-
-
-def stage_ordered_arrivals(rows: DataFrame, folder: str, files: int, order: str, fmt: str = "parquet") -> str:
-    """Like ``stage_arrivals``, but files are written one after another, in ``order``.
-
-    A file stream takes files oldest first, so jobs whose result depends on
-    arrival order (per-second publishing) see the stretches in order.  Each
-    stretch is one file; the stretch boundaries are approximate quantiles of
-    ``order``, computed by Spark.
-    """
-    key = F.unix_micros(F.col(order)) if dict(rows.dtypes)[order].startswith("timestamp") else F.col(order)
-    keyed = rows.withColumn("_arrival", key)
-    cuts = keyed.approxQuantile("_arrival", [i / files for i in range(1, files)], 0.001) if files > 1 else []
-    bounds = [None, *sorted(set(cuts)), None]
-    for low, high in zip(bounds[:-1], bounds[1:]):
-        part = keyed
-        if low is not None:
-            part = part.where(F.col("_arrival") >= low)
-        if high is not None:
-            part = part.where(F.col("_arrival") < high)
-        part.drop("_arrival").coalesce(1).sortWithinPartitions(order).write.mode("append").format(fmt).save(folder)
-    return folder

@@ -30,18 +30,15 @@ from postflux.session import hadoop_path
 _BATCH_DIR = re.compile(r"batch_id=(\d+)")
 
 
-def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    """Batch ids under ``root`` whose write finished (``_SUCCESS`` present), ascending."""
-    fs, jroot, jvm = hadoop_path(spark, root)
+def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The highest batch id under ``root`` (below ``before``) whose write finished (``_SUCCESS`` present)."""
+    fs, jroot, _ = hadoop_path(spark, root)
     if not fs.exists(jroot):
-        return []
-    out = []
-    for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        m = _BATCH_DIR.fullmatch(name)
-        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            out.append(int(m.group(1)))
-    return sorted(out)
+        return None
+    names = [_BATCH_DIR.fullmatch(status.getPath().getName()) for status in fs.listStatus(jroot)]
+    ids = sorted((int(m.group(1)) for m in names if m), reverse=True)
+    # Only the newest batch can be unfinished, so this asks for one or two files, not for all past batches.
+    return next((b for b in ids if (before is None or b < before) and _committed(spark, f"{root}/batch_id={b}")), None)
 
 
 def claim(batch: DataFrame, root: str) -> None:
@@ -88,8 +85,7 @@ class SnapshotStore:
             snapshot.write.mode("overwrite").parquet(self.path(batch_id))
 
     def latest_id(self, spark: SparkSession, before: int | None = None) -> int | None:
-        ids = [b for b in committed_batches(spark, self.root) if before is None or b < before]
-        return ids[-1] if ids else None
+        return latest_batch(spark, self.root, before)
 
     def read_latest(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The current snapshot (or the last one published before batch ``before``)."""
@@ -142,8 +138,7 @@ class TotalsTable:
         return f"{self.root}/batch_id={batch_id}"
 
     def latest_id(self, spark: SparkSession, before: int | None = None) -> int | None:
-        ids = [b for b in committed_batches(spark, self.root) if before is None or b < before]
-        return ids[-1] if ids else None
+        return latest_batch(spark, self.root, before)
 
     def read_latest(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
         batch = self.latest_id(spark, before)
@@ -215,8 +210,8 @@ __all__ = [
     "SnapshotStore",
     "TotalsTable",
     "claim",
-    "committed_batches",
     "exists",
+    "latest_batch",
     "read_sink",
     "publish_records",
     "write_text_lines",

@@ -16,7 +16,7 @@ from postflux.sources.tables import read_table
 from postflux.streaming import trending as TR
 from postflux.streaming.per_batch import batch_sql
 from postflux.streaming.runner import run_available
-from postflux.streaming.sinks import HistoryTable, SnapshotStore, TotalsTable, committed_batches
+from postflux.streaming.sinks import HistoryTable, SnapshotStore, TotalsTable, latest_batch
 
 from helpers import assert_matches_sql, bag
 
@@ -31,7 +31,7 @@ def test_trending_stream_equals_batch_across_files(spark, sf001, scratch):
     lines = read_line_stream(spark, landing, max_files_per_trigger=1)
     run_available(TR.trending_writer(lines, f"{scratch}/ck", f"{scratch}/snap"))
     store = SnapshotStore(f"{scratch}/snap")
-    assert len(committed_batches(spark, f"{scratch}/snap")) == 5
+    assert latest_batch(spark, f"{scratch}/snap") == 4
     final = [tuple(r) for r in unpack_snapshot(store.read_latest(spark)).collect()]
     assert final == _batch_top8(spark, sf001)
     before = store.read_latest(spark).collect()
@@ -44,7 +44,7 @@ def test_running_totals_never_fall_and_end_at_batch_counts(spark, sf001, scratch
     run_available(TR.totals_writer(lines, f"{scratch}/ck", f"{scratch}/totals"))
     store = SnapshotStore(f"{scratch}/totals")
     seen = {}
-    for batch in committed_batches(spark, f"{scratch}/totals"):
+    for batch in range(latest_batch(spark, f"{scratch}/totals") + 1):
         now = dict(spark.read.parquet(store.path(batch)).select("tag", "counts").collect())
         assert all(now[tag] >= c for tag, c in seen.items())
         seen = now
@@ -195,11 +195,11 @@ def test_stream_job_matches_sql(spark, request, which, name):
 
 def test_arrival_batches_add_up_to_the_whole_stream(spark, sf001, scratch):
     batches = ST.sentiment_by_arrival_batch(spark, sf001, run_dir=f"{scratch}/a")
-    whole = ST.sentiment_monitor(spark, sf001, run_dir=f"{scratch}/b")
+    buckets = ST.late_sentiment_corrections(spark, sf001, run_dir=f"{scratch}/b")
     per_label = dict(batches.groupBy("label").agg(F.sum("counts")).collect())
-    totals = whole.agg(F.sum("positive"), F.sum("negative")).first()
+    totals = buckets.agg(F.sum(F.expr("positive + positive_change")), F.sum(F.expr("negative + negative_change"))).first()
     assert per_label == {"pfeelings": totals[0], "nfeelings": totals[1]}
-    assert batches.groupBy("batch_id").count().where("count != 2").count() == 0
+    assert batches.groupBy("bucket").count().where("count != 2").count() == 0
 
 
 def test_restart_does_not_reread_finished_files(spark, sf001, scratch):
@@ -243,7 +243,7 @@ def test_running_top8_across_batches_and_a_restart(spark, scratch):
     run()
     store = SnapshotStore(f"{scratch}/snap")
     seen = {}
-    for b in committed_batches(spark, f"{scratch}/snap"):
+    for b in range(latest_batch(spark, f"{scratch}/snap") + 1):
         row = spark.read.parquet(store.path(b)).first()
         seen[b] = " ".join(f"{w}={c}" for w, c in zip(row.words, row.counts))
     assert list(seen.values()) == [

@@ -54,7 +54,8 @@ def test_lexicon_is_broadcast(spark, sf001):
         assert "EvalPython" not in plan
 
 
-def test_messages_are_parsed_once(spark, sf001):
+def test_messages_are_parsed_once_in_each_wrapping(spark, sf001):
+    # Acceptance needs two parses, as an array's element and as an object's value; a pushed filter would double them.
     feed = read_table(spark, sf001, "feed_lines")
     records = read_table(spark, sf001, "topic_records")
     for df in (
@@ -64,7 +65,7 @@ def test_messages_are_parsed_once(spark, sf001):
         FD.quarantine_records(records),
         FD.reject_counts_per_minute(feed),
     ):
-        assert _plan(df).count("parseJson") == 1
+        assert _plan(df).count("parseJson") == 2
 
 
 def test_large_lexicon_falls_back_to_a_shuffled_join(spark, sf001, monkeypatch):

@@ -3,7 +3,8 @@
 A document is compared with its language's reference, the mean histograms of all
 documents of that language, by Jensen-Shannon distance: once over character
 classes and once over common words.  Text of another make-up (symbol noise, all
-capitals, tables of codes, word lists without function words) lies far off.
+capitals, tables of words or codes, word lists without function words) lies far off.
+How far is too far follows for each language from how its documents' distances are spread.
 Everything runs as Spark SQL expressions over whole texts.
 """
 
@@ -22,9 +23,12 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Shorter documents are not judged by their histograms: too few characters or words to compare.
 MIN_CHARS_COMPARED = 200
 MIN_WORDS_COMPARED = 50
-#: Largest Jensen-Shannon distance (0 to 1) from the language's reference that is still usual text.
-MAX_CHAR_DISTANCE = 0.35
-MAX_WORD_DISTANCE = 0.75
+#: A distance is far out when it lies so many interquartile ranges above the upper quartile of its language.
+FAR_OUT = 3
+#: With fewer different distances than this a language shows no spread, and the widest limits hold.
+MIN_SPREAD = 20
+WIDEST_CHAR_DISTANCE = 0.35
+WIDEST_WORD_DISTANCE = 0.75
 
 #: Character classes of the first histogram, counted in this order; the last slot has what is in none of them.
 CLASSES = (r"\p{Ll}", SPACE, r"\p{Lu}", r"[.,;:!?'\"()\-]", r"[0-9]")
@@ -123,11 +127,27 @@ def histograms(text: Column) -> Column:
     return F.concat(_shares(char_histogram(text)), _shares(word_histogram(text)))
 
 
+def distances(shares: Column, reference: Column) -> Column:
+    """A struct of the distances over character classes and over common words."""
+    n = len(CLASSES) + 1
+    between = lambda x, start, length: js_distance(F.slice(x, start, length), F.slice(reference, start, length))
+    return let(
+        shares, lambda x: F.struct(between(x, 1, n).alias("char_distance"), between(x, n + 1, 99).alias("word_distance"))
+    )
+
+
+def _limit(distance: str, widest: float) -> Column:
+    """The largest distance that is still usual in a group."""
+    quartiles = F.percentile_approx(distance, [0.25, 0.75])
+    far = quartiles[1] + FAR_OUT * (quartiles[1] - quartiles[0])
+    return F.when(F.count(distance) >= MIN_SPREAD, far).otherwise(widest)
+
+
 def references(docs: DataFrame) -> DataFrame:
-    """One row for each language (null is one too): the mean ``shares`` of its documents.
+    """One row for each language (null is one too): the mean ``shares`` of its documents, and its limits.
 
-    ``docs`` has ``lang``, ``n_chars`` and ``shares``.  Every document with enough
-    characters to compare counts once, whatever its length.
+    ``docs`` has ``lang``, ``n_chars``, ``n_words`` and ``shares``.  Every document with
+    enough characters to compare counts once in the mean, whatever its length.
     """
     # One row a slot, so that the means are partial sums and each histogram is computed once.
     slots = docs.where(F.col("n_chars") >= MIN_CHARS_COMPARED).select(
@@ -136,7 +156,20 @@ def references(docs: DataFrame) -> DataFrame:
     means = slots.groupBy("ref_lang", "pos").agg(F.avg("col").alias("share"))
     ordered = F.sort_array(F.collect_list(F.struct("pos", "share")))["share"]
     # Written down, so that Spark knows how small they are and broadcasts them instead of shuffling documents by language.
-    return stored(means.groupBy("ref_lang").agg(ordered.alias("reference")), "references")
+    refs = stored(means.groupBy("ref_lang").agg(ordered.alias("reference")), "references")
+    d = distances(F.col("shares"), F.col("reference"))
+    spread = with_reference(docs, refs).select("lang", "n_chars", "n_words", d.alias("d")).select(
+        "lang",
+        F.when(F.col("n_chars") >= MIN_CHARS_COMPARED, F.col("d.char_distance")).alias("char_distance"),
+        F.when(F.col("n_words") >= MIN_WORDS_COMPARED, F.col("d.word_distance")).alias("word_distance"),
+    )
+    # Copies of one text count once, so that they don't make every other text unusual.
+    limits = spread.distinct().groupBy(F.col("lang").alias("limit_lang")).agg(
+        _limit("char_distance", WIDEST_CHAR_DISTANCE).alias("max_char"),
+        _limit("word_distance", WIDEST_WORD_DISTANCE).alias("max_word"),
+    )
+    known = refs.join(limits, F.col("ref_lang").eqNullSafe(F.col("limit_lang"))).drop("limit_lang")
+    return stored(known, "references")
 
 
 def counts(text: Column) -> Column:
@@ -154,29 +187,24 @@ def counts(text: Column) -> Column:
     return let(words_of(text), of)
 
 
-def verdict(c: Column, n_chars: Column, shares: Column, reference: Column) -> Column:
-    """A struct of ``base_failed``, ``kept`` and the two distances.
+def verdict(c: Column, n_chars: Column, shares: Column) -> Column:
+    """A struct of ``base_failed``, ``kept`` and the two distances, for rows that ``with_reference`` returns.
 
     Where there is no reference (all texts of the language are short), the counts alone decide.
     """
-    n = len(CLASSES) + 1
-    distances = lambda x: F.struct(
-        js_distance(F.slice(x, 1, n), F.slice(reference, 1, n)).alias("char_distance"),
-        js_distance(F.slice(x, n + 1, 99), F.slice(reference, n + 1, 99)).alias("word_distance"),
-    )
 
     def decide(c: Column, d: Column) -> Column:
         failed = (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > MAX_REPEAT_PERCENT * c["n_words"])
-        odd_chars = (n_chars >= MIN_CHARS_COMPARED) & (d["char_distance"] > MAX_CHAR_DISTANCE)
-        odd_words = (c["n_words"] >= MIN_WORDS_COMPARED) & (d["word_distance"] > MAX_WORD_DISTANCE)
+        odd_chars = (n_chars >= MIN_CHARS_COMPARED) & (d["char_distance"] > F.col("max_char"))
+        odd_words = (c["n_words"] >= MIN_WORDS_COMPARED) & (d["word_distance"] > F.col("max_word"))
         usual = ~F.coalesce(odd_chars, F.lit(False)) & ~F.coalesce(odd_words, F.lit(False))
         return F.struct(failed.alias("base_failed"), (~failed & usual).alias("kept"), d["char_distance"], d["word_distance"])
 
-    return let(c, lambda x: let(let(shares, distances), lambda d: decide(x, d)))
+    return let(c, lambda x: let(distances(shares, F.col("reference")), lambda d: decide(x, d)))
 
 
 def with_reference(docs: DataFrame, refs: DataFrame) -> DataFrame:
-    """``docs`` with the ``reference`` of each row's language."""
+    """``docs`` with the ``reference`` of each row's language, and its limits if ``refs`` has them."""
     # One small row a language: Spark broadcasts them when their measured size allows it.
     return docs.join(refs, F.col("lang").eqNullSafe(F.col("ref_lang")), "left").drop("ref_lang")
 
@@ -191,8 +219,9 @@ def judge(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", "lang", F.length(text).alias("n_chars"), counts(text).alias("c"), histograms(text).alias("shares")),
         "quality",
     )
-    result = verdict(F.col("c"), F.col("n_chars"), F.col("shares"), F.col("reference"))
-    judged = with_reference(measured, references(measured)).select("doc_id", "c", result.alias("v"))
+    refs = references(measured.select("lang", "n_chars", "c.n_words", "shares"))
+    result = verdict(F.col("c"), F.col("n_chars"), F.col("shares"))
+    judged = with_reference(measured, refs).select("doc_id", "c", result.alias("v"))
     return judged.select("doc_id", "c.*", "v.*")
 
 
@@ -202,8 +231,8 @@ def keep_good(docs: DataFrame) -> DataFrame:
     measures = F.struct(F.length(text).alias("n_chars"), counts(text).alias("c"), histograms(text).alias("shares"))
     # Each row is stored beside its measures, so texts are measured once and never shuffled.
     measured = stored(docs.select(F.struct("*").alias("doc"), measures.alias("m")), "quality")
-    refs = references(measured.select("doc.lang", "m.n_chars", "m.shares"))
-    kept = verdict(F.col("m.c"), F.col("m.n_chars"), F.col("m.shares"), F.col("reference"))
+    refs = references(measured.select("doc.lang", "m.n_chars", "m.c.n_words", "m.shares"))
+    kept = verdict(F.col("m.c"), F.col("m.n_chars"), F.col("m.shares"))
     rows = measured.join(refs, F.col("doc.lang").eqNullSafe(F.col("ref_lang")), "left")
     return rows.where(kept["kept"]).select("doc.*")
 

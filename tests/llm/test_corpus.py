@@ -167,6 +167,18 @@ def test_quality_counts_match_brute_force(docs, empty):
     assert kept.count() == quality.judge(docs).where("kept").count()
 
 
+def test_tables_and_word_lists_are_far_from_usual_text(spark):
+    rng = random.Random(3)
+    rare = ["".join(rng.choices("abcdefghilmnorstu", k=rng.randint(3, 9))) for _ in range(3000)]
+    prose = lambda: " ".join(rng.choice(rare if rng.random() < 0.6 else ["the", "of", "and", "to", "in", "is"]) for _ in range(200)).capitalize() + "."
+    rows = [(i, prose(), "en", "s") for i in range(200)]
+    rows += [(1000, " | ".join(rng.sample(rare, 200)), "en", "s"), (1001, " ".join(rng.sample(rare, 200)), "en", "s")]
+    rows += [(2000 + i, rows[0][1], "en", "s") for i in range(600)]  # copies don't narrow what is usual
+    kept = {r.doc_id for r in quality.judge(spark.createDataFrame(rows, DOCS)).where("kept").collect()}
+    assert not kept & {1000, 1001}
+    assert len([i for i in kept if i < 1000]) >= 198
+
+
 def test_surrogates_keep_kind_and_distinctness(spark, docs):
     assert sorted(pii.permuted(i, 1000, b"k") for i in range(1000)) == list(range(1000))
     text = "Mrs. Anna Smith, a.b@mail.example.com, A.B@mail.example.com, +1 (988) 555-0185, 10.2.33.254, 4111 1111 1111 1111"

@@ -14,7 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflux.llm.common import let, table
+from postflux.llm.common import let, row_key, table
+from postflux.llm.notices import NOTICES
 
 SHINGLE = 5
 CONTAINMENT = 0.8
@@ -23,31 +24,18 @@ RECALL = 0.999
 #: Templates, at most: their shingles are part of the query's plan.
 MAX_TEMPLATES = 1_000
 
-#: Usual notices by SPDX identifier.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-)
-
-
-def shingles(text: Column) -> Column:
-    """Hashes of all runs of five lower-cased words, in text order; a shorter text has none."""
-
-    def hashed(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(words) - SHINGLE + 1)
-        return F.when(F.size(words) < SHINGLE, F.array().cast("array<bigint>")).otherwise(
-            F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, SHINGLE)))
-        )
 
-    return let(F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), ""), hashed)
+def words_of(text: Column) -> Column:
+    """The lower-cased words of a text."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+
+
+def shingles(words: Column, length: Column) -> Column:
+    """Hashes of all runs of ``length`` words, in text order; a shorter text has none."""
+    starts = F.sequence(F.lit(1), F.size(words) - length + 1)
+    return F.when(F.size(words) < length, F.array().cast("array<bigint>")).otherwise(
+        F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, length)))
+    )
 
 
 def bands_for(recall: float = RECALL) -> int:
@@ -61,49 +49,77 @@ def _bands(grams: Column) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(bands_for())), lambda k: F.xxhash64(low(k), k))
 
 
+def _windows(words: Column, length: int, templates: dict[int, set[int]]) -> Column:
+    """The windows of a text around shingles of templates, whose shingles are given by their number (the width)."""
+
+    def around(grams: Column, places: Column, width: int, known: set[int]) -> Column:
+        # Windows start at every multiple of a width and are two widths long.
+        start = lambda at, k: F.greatest((F.floor(at / width) - k) * width, F.lit(0)).cast("int")
+        own = F.filter(places, lambda p: p["gram"].isin(*known))
+        starts = F.array_distinct(F.flatten(F.transform(own, lambda p: F.array(start(p["at"], 0), start(p["at"], 1)))))
+        return F.transform(
+            starts,
+            lambda s: F.struct(s.alias("start"), F.lit(width).alias("width"), F.slice(grams, s + 1, 2 * width).alias("grams")),
+        )
+
+    def of(grams: Column) -> Column:
+        known = set().union(*templates.values())
+        places = F.array_compact(
+            F.transform(grams, lambda g, i: F.when(g.isin(*known), F.struct(g.alias("gram"), i.alias("at"))))
+        )
+        return let(places, lambda p: F.flatten(F.array(*[around(grams, p, w, own) for w, own in sorted(templates.items())])))
+
+    return let(shingles(words, F.lit(length)), of)
+
+
+def _without_overlaps(found: Column) -> Column:
+    """Of notices that overlap, like versions of a license or a line within a longer notice, the one with most words there."""
+
+    def add(kept: Column, n: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        apart = F.coalesce(n["word"] >= last["end"], F.lit(True))
+        better = F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(n))
+        return F.when(apart, F.concat(kept, F.array(n))).when(n["agreed"] > last["agreed"], better).otherwise(kept)
+
+    return F.aggregate(found, F.slice(found, 1, 0), add)
+
+
 def find_notices(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """One row for each notice found: ``doc_id``, ``license``, ``word`` (where it starts) and ``containment``.
 
     ``docs`` has ``doc_id`` and ``text``; null and empty texts have no notices, and
-    rows equal in both are one document.  Notices need five words or more.
+    rows equal in both are one document.  A notice of fewer than five words is one
+    shingle of its own length.
     """
     if len(notices) > MAX_TEMPLATES:
         raise ValueError(f"more than {MAX_TEMPLATES} notices: scan for them in several runs")
     spark = docs.sparkSession
-    templates = spark.createDataFrame(list(notices), "license string, notice string").select(
-        "license", shingles(F.col("notice")).alias("wanted")
-    )
-    templates = templates.where(F.size("wanted") > 0).withColumn("width", F.size("wanted"))
-    rows = templates.select("wanted", "width").collect()
-    known = sorted({g for r in rows for g in r["wanted"]})
-    widths = sorted({r["width"] for r in rows})
-
-    found = docs.select("doc_id", shingles(F.col("text")).alias("grams"))
-    places = F.filter(F.transform(F.col("grams"), lambda g, i: F.when(g.isin(known), i)), lambda i: i.isNotNull())
-    # Windows start at every multiple of a width and are two widths long.
-    start = lambda at, w, k: F.greatest((F.floor(at / w) - k) * w, F.lit(0)).alias("start")
-    each = lambda at: F.array(*[F.struct(start(at, w, k), F.lit(w).alias("width")) for w in widths for k in (0, 1)])
-    near = found.select("doc_id", "grams", places.alias("places")).where(F.size("places") > 0)
-    windows = near.select("doc_id", "grams", F.explode(F.array_distinct(F.flatten(F.transform("places", each)))).alias("w"))
-    windows = windows.select(
-        "doc_id", "w.start", "w.width", F.slice("grams", F.col("w.start").cast("int") + 1, 2 * F.col("w.width")).alias("grams")
-    )
+    templates = spark.createDataFrame(list(notices), "license string, notice string").select("license", words_of(F.col("notice")).alias("words"))
+    templates = templates.where(F.size("words") > 0).withColumn("length", F.least(F.size("words"), F.lit(SHINGLE)))
+    templates = templates.select("license", "length", shingles(F.col("words"), F.col("length")).alias("wanted"))
+    templates = templates.withColumn("width", F.size("wanted"))
+    known: dict[int, dict[int, set[int]]] = {}
+    for r in templates.collect():
+        known.setdefault(r["length"], {}).setdefault(r["width"], set()).update(r["wanted"])
+
+    near = let(words_of(F.col("text")), lambda w: F.flatten(F.array(*[_windows(w, n, own) for n, own in sorted(known.items())])))
+    windows = docs.select("doc_id", row_key().alias("row"), F.explode(near).alias("w")).select("doc_id", "row", "w.*")
     banded = windows.select("*", F.explode(_bands(F.col("grams"))).alias("band"))
-    wanted = templates.select("license", "wanted", "width", F.explode(_bands(F.col("wanted"))).alias("band"))
-    met = banded.join(wanted, ["width", "band"])
-    share = F.size(F.array_intersect("wanted", "grams")) / F.col("width")
+    wanted = templates.select("license", "length", "wanted", "width", F.explode(_bands(F.col("wanted"))).alias("band"))
+    met = banded.join(F.broadcast(wanted), ["width", "band"])
+    shared = F.array_intersect("wanted", "grams")
     # Where the notice starts, also when the window has only its later part.
-    lead = F.get(F.array_intersect("wanted", "grams"), F.lit(0))
+    lead = F.get(shared, F.lit(0))
     word = F.col("start") + F.array_position("grams", lead) - F.array_position("wanted", lead)
-    exact = met.select("doc_id", "license", word.alias("word"), share.alias("containment"))
-    # Notices that differ in a word, like two versions of a license, meet at one place: the best match has it.
-    best = F.max(F.struct("containment", "license"))
-    return (
-        exact.where(F.col("containment") >= CONTAINMENT)
-        .groupBy("doc_id", "word")
-        .agg(best.alias("best"))
-        .select("doc_id", "best.license", "word", "best.containment")
+    exact = met.select(
+        "doc_id", "row", word.alias("word"), (word + F.col("width") + F.col("length") - 1).alias("end"),
+        (F.size(shared) + F.col("length")).alias("agreed"), (F.size(shared) / F.size("wanted")).alias("containment"), "license",
     )
+    exact = exact.where(F.col("containment") >= CONTAINMENT)
+    best = F.max(F.struct("agreed", "containment", "license", "end")).alias("b")
+    places = exact.groupBy("doc_id", "row", "word").agg(best).select("doc_id", "row", F.struct("word", "b.*").alias("n"))
+    notices_of = places.groupBy("doc_id", "row").agg(_without_overlaps(F.sort_array(F.collect_list("n"))).alias("n"))
+    return notices_of.select("doc_id", F.explode("n").alias("n")).select("doc_id", "n.license", "n.word", "n.containment")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

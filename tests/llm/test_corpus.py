@@ -204,6 +204,23 @@ def test_notices_are_found_whole(spark, empty):
     assert licenses.find_notices(empty).count() == 0
 
 
+def test_short_notices_headers_and_changed_license_texts_are_found(spark):
+    header = "is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    bsd = dict(licenses.NOTICES)["BSD-3-Clause"].replace("the copyright holder nor", "Example Corp. nor")
+    rows = [
+        ("All-rights-reserved", "(c) Example Corp. All rights reserved."),
+        ("MIT", "# SPDX-License-Identifier: MIT"),
+        ("GPL-3.0-or-later", "// SPDX-License-Identifier: GPL-3.0-or-later"),
+        ("SPDX-other", "SPDX-License-Identifier: Example-1.0"),
+        ("GPL-2.0", "Example " + header.format("General Public License", 2)),
+        ("LGPL-2.1", "This library " + header.format("Lesser General Public License", "2.1")),
+        ("AGPL-3.0", "This program " + header.format("Affero General Public License", 3)),
+        ("BSD-3-Clause", bsd),
+    ]
+    docs = spark.createDataFrame([(name, f"some words before {text} and after") for name, text in rows], "doc_id string, text string")
+    assert sorted((r.doc_id, r.license) for r in licenses.find_notices(docs).collect()) == sorted((n, n) for n, _ in rows)
+
+
 def test_toxicity_on_held_out_rows(spark, data_root, empty):
     folder = f"{data_root}/sf0.1"
     scored = toxicity.toxicity_scores(spark, folder).where("held_out")

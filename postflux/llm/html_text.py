@@ -10,10 +10,12 @@ of any size costs each task one small tree.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -37,9 +39,10 @@ ROLES = re.compile(
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
-#: Elements that mark a page's article, the surer one first.
+#: Elements that often mark a page's article.
 ARTICLE = ("article", "main")
-VARIES = "\0"
+#: The share of a node's varying text that its largest child needs to be the region instead, and that a marked one needs.
+MOST, MOST_MARKED = 0.7, 0.5
 
 _TOKENS = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.DOTALL)
 _MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -109,13 +112,17 @@ def _is_around(sign: str) -> bool:
     return tag in AROUND or bool(names and ROLES.search(names))
 
 
-# A template node is [signature, text (VARIES if pages differ), mean length of its text, children].
+# A template node is [signature, blocks that all its pages share (length by digest), length of all its text, children, pages].
 Template = list
 
 
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
 def template_of(node: Node) -> Template:
     """A page's own template: neighbours of one signature are one repeated node."""
-    text = "\n".join(c for c in node.content if isinstance(c, str))
+    texts = [c for c in node.content if isinstance(c, str)]
     children: list[Template] = []
     for child in node.children():
         new = template_of(child)
@@ -123,7 +130,7 @@ def template_of(node: Node) -> Template:
             children[-1] = merged(children[-1], new, repeated=True)
         else:
             children.append(new)
-    return [node.sign, text if len(text) < 200 else VARIES, len(text), children]
+    return [node.sign, {_digest(t): len(t) for t in texts}, sum(map(len, texts)), children, 1]
 
 
 def aligned(a: list[Template], b: list[Template]) -> list[tuple[Template | None, Template | None]]:
@@ -156,63 +163,89 @@ def matches(a: Template, b: Template) -> int:
 
 
 def merged(a: Template, b: Template, repeated: bool = False) -> Template:
-    """One template for both: unmatched nodes are kept, texts that differ become slots."""
+    """One template for both: unmatched nodes are kept, and of two pages' texts the blocks that both have.
+
+    ``repeated`` nodes are of one page, so their blocks are taken together.
+    """
     children = [merged(x, y, repeated) if x and y else x or y for x, y in aligned(a[3], b[3])]
-    length = a[2] + b[2]
-    return [a[0], a[1] if a[1] == b[1] else VARIES, length, children]
+    if repeated:
+        return [a[0], a[1] | b[1], a[2] + b[2], children, max(a[4], b[4])]
+    return [a[0], {k: n for k, n in a[1].items() if k in b[1]}, a[2] + b[2], children, a[4] + b[4]]
 
 
-def content_region(template: Template) -> list[str]:
-    """Signatures from the root to the region with the host's articles.
+def content_region(template: Template) -> tuple[list[str], set[str]]:
+    """Signatures from the root to the region with the host's articles, and digests of the constant blocks in it.
 
-    Marked articles are taken at their word.  Else it is the deepest node that holds
-    most of the varying text outside menus, forms and other surroundings.
+    The region is the deepest node that holds most of the varying text outside menus,
+    forms and other surroundings; a node marked as article needs less of it.
     """
 
-    def varying(node: Template) -> int:
-        own = node[2] if node[1] == VARIES else 0
-        return 0 if _is_around(node[0]) else own + sum(map(varying, node[3]))
-
-    path, node = [], template
-    while True:
-        inner = max(node[3], key=varying, default=None)
-        if inner is None or varying(inner) < 0.7 * varying(node) or not inner[3] and inner[0].partition(" ")[0] not in ARTICLE:
-            return path
+    def varying(node: Template, least: float) -> float:
+        own = node[2] - (node[4] * sum(node[1].values()) if node[4] >= least else 0)
+        return max(0, own) + sum(varying(c, least) for c in node[3])
+
+    def marked(node: Template) -> bool:
+        return node[0].partition(" ")[0] in ARTICLE or any(map(marked, node[3]))
+
+    # A block is constant when at least three pages and half of the host's have its node, always with this block.
+    least = max(3, template[4] / 2)
+    whole = varying(template, least)
+    if not whole:  # copies of one page don't tell what varies
+        least = float("inf")
+        whole = varying(template, least)
+    any_marked = marked(template)
+
+    def weight(node: Template) -> float:
+        # What holds most of the text is no surroundings, whatever its name, unless the article is marked elsewhere.
+        if _is_around(node[0]) and (varying(node, least) <= whole / 2 or any_marked and not marked(node)):
+            return 0
+        return varying([*node[:3], [], node[4]], least) + sum(map(weight, node[3]))
+
+    def constant(node: Template) -> set[str]:
+        return (set(node[1]) if node[4] >= least else set()).union(*map(constant, node[3]))
+
+    path, node, size = [], template, weight(template)
+    while node[3] and size:
+        inner = max(node[3], key=weight)
+        tag, inner_size = inner[0].partition(" ")[0], weight(inner)
+        if inner_size < (MOST_MARKED if tag in ARTICLE else MOST) * size or not inner[3] and tag not in ARTICLE:
+            break
         path.append(inner[0])
-        if inner[0].partition(" ")[0] in ARTICLE or varying(inner) == 0:
-            return path
-        node = inner
-
+        node, size = inner, inner_size
+        if tag == "article":
+            break
+    return path, constant(node)
 
-def fixed_texts(template: Template) -> set[str]:
-    """Texts that are the same on every page of the host."""
-    own = {template[1]} - {"", VARIES}
-    return own.union(*map(fixed_texts, template[3]))
 
+def _length(node: Node) -> int:
+    return sum(len(c) if isinstance(c, str) else _length(c) for c in node.content)
 
-def main_text(page: Node, template: Template | None, pages: int) -> str:
-    """A page's blocks within its content region, without surroundings."""
 
-    def find(node: Node, tags: tuple[str, ...]) -> list[Node]:
-        if node.tag in tags:
-            return [node]
-        return [x for c in node.children() if not _is_around(c.sign) for x in find(c, tags)]
+def main_text(page: Node, region: tuple[list[str], set[str]]) -> str:
+    """A page's blocks within its host's content region, without surroundings and constant blocks."""
 
-    roots, fixed = find(page, ARTICLE[:1]) or find(page, ARTICLE[1:]), set()
-    if not roots:
-        template = template or template_of(page)
+    def find(path: list[str]) -> list[Node]:
         roots = [page]
-        for sign in content_region(template):
-            roots = [c for r in roots for c in r.children() if c.sign == sign] or roots
-        fixed = fixed_texts(template) if pages > 2 else fixed
+        for sign in path:
+            roots = [c for r in roots for c in r.children() if c.sign == sign]
+        return roots
+
+    path, fixed = region
+    # A page of another shape than its host's others is judged by itself.
+    roots = find(path) or find(content_region(template_of(page))[0])
+    whole = sum(map(_length, roots))
+    if len(roots) > 1 and roots[0].tag == "article":
+        # Other stories may be marked like the page's own.
+        longest = max(roots, key=_length)
+        roots = [longest] if _length(longest) > whole / 2 else roots
     blocks: list[str] = []
 
     def read(node: Node) -> None:
         for part in node.content:
             if isinstance(part, str):
-                if part not in fixed:
+                if not fixed or _digest(part) not in fixed:
                     blocks.append(part)
-            elif not _is_around(part.sign) or part.tag == "header" and node.tag == "article":
+            elif not _is_around(part.sign) or part.tag == "header" and node.tag == "article" or _length(part) > whole / 2:
                 read(part)
 
     for root in roots:
@@ -225,25 +258,24 @@ def _host() -> Column:
 
 
 def induce(pages: DataFrame) -> DataFrame:
-    """``host``, ``template`` (JSON) and ``pages`` (their number) for the hosts of ``pages`` (``host``, ``html``)."""
+    """``host`` and ``template`` (JSON) for the hosts of ``pages`` (``host``, ``html``)."""
 
     def partial(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found: dict[str, tuple[Template, int]] = {}
+            found: dict[str, Template] = {}
             for host, page in zip(part["host"], part["html"], strict=True):
                 new = template_of(parse(page))
-                old, n = found.get(host, (None, 0))
-                found[host] = (merged(old, new) if old else new, n + 1)
-            yield pd.DataFrame([(h, json.dumps(t), n) for h, (t, n) in found.items()], columns=["host", "template", "pages"])
+                found[host] = merged(found[host], new) if host in found else new
+            yield pd.DataFrame([(h, json.dumps(t)) for h, t in found.items()], columns=["host", "template"])
 
     def combine(group: pd.DataFrame) -> pd.DataFrame:
         trees = [json.loads(t) for t in group["template"]]
         whole = trees[0]
         for tree in trees[1:]:
             whole = merged(whole, tree)
-        return pd.DataFrame({"host": group["host"].iloc[:1], "template": [json.dumps(whole)], "pages": [group["pages"].sum()]})
+        return pd.DataFrame({"host": group["host"].iloc[:1], "template": [json.dumps(whole)]})
 
-    kind = "host string, template string, pages long"
+    kind = "host string, template string"
     return pages.select("host", "html").mapInPandas(partial, kind).groupBy("host").applyInPandas(combine, kind)
 
 
@@ -258,14 +290,15 @@ def extract(pages: DataFrame) -> DataFrame:
     # Written down, so that Spark knows their size: small templates are broadcast and pages never move,
     # larger ones are joined by host, where adaptive execution splits hot hosts.
     templates = stored(induce(pages.select(_host().alias("host"), "html")), "templates")
-    templates = templates.select(F.struct("template", "pages").alias("_site"), F.col("host").alias("_host"))
+    templates = templates.select(F.struct("template").alias("_site"), F.col("host").alias("_host"))
     joined = pages.join(templates, _host() == F.col("_host")).select(*names, "_site")
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        region = lru_cache(1_000)(lambda template: content_region(json.loads(template)))
         for part in parts:
             sites = part.column("_site").to_pylist()
             rows = zip(part.column("html").to_pylist(), sites, strict=True)
-            texts = [main_text(parse(page), json.loads(site["template"]), site["pages"]) for page, site in rows]
+            texts = [main_text(parse(page), region(site["template"])) for page, site in rows]
             yield part.select(names).append_column("text", pa.array(texts, pa.string()))
 
     return joined.mapInArrow(batches, T.StructType([*pages.schema, T.StructField("text", T.StringType())]))

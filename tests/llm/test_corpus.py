@@ -244,3 +244,21 @@ def test_main_text_without_surroundings(spark):
     for row in html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect():
         n = row.page_id
         assert row.text == ("" if n > 7 else f"T&{n}\n\nFirst {n} line\n\nSecond {n} {('word ' * 40).strip()}")
+
+
+def _texts_of_host(spark, page):
+    rng = random.Random(5)
+    story = lambda: " ".join("".join(rng.choices("abcdef", k=5)) for _ in range(80))
+    stories = [(story(), story()) for _ in range(6)]
+    rows = [(n, f"https://news.example/{n}", page.format(n=n, a=a, b=b, teaser=story()[:60])) for n, (a, b) in enumerate(stories)]
+    found = html_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return {r.page_id: r.text for r in found}, {n: f"Title {n}\n\n{a}\n\n{b}" for n, (a, b) in enumerate(stories)}
+
+
+def test_template_decides_where_article_tags_mislead(spark):
+    cards = "<article class=card><h3>Other {n}</h3><p>{teaser}</p></article>" * 2
+    box = "<div class=box-x><p>Read our app</p><p>Now in all shops</p></div>"
+    story = f"<h1>Title {{n}}</h1><p>{{a}}</p>{box}<p>{{b}}</p>"
+    for page in (f"<body><div class=story>{story}</div>{cards}</body>", f"<body><article>{story}</article>{cards}</body>", f"<body><div>{story}</div></body>"):
+        got, want = _texts_of_host(spark, page)
+        assert got == want

@@ -31,10 +31,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SILENT = frozenset("script style noscript template title iframe object svg canvas head".split())
 #: Elements, and roles named by a class or id, that stand around an article.
 AROUND = frozenset("nav header footer aside form button select textarea dialog menu".split())
-ROLES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|promo|menu|nav\w*|breadcrumbs?|sidebar|footer|header|masthead|cookies?|consent"
-    r"|notice|popup|modal|newsletter|subscribe|share|social|related|comments?|replies|respond)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Whole class names: "has-comments" or "article-header" is no such role.
+ROLES = frozenset(
+    "ad ads advert advertisement adsense sponsor sponsored banner promo menu nav navbar navigation main-nav site-nav breadcrumb"
+    " breadcrumbs sidebar footer site-footer page-footer header site-header page-header masthead cookie cookies cookie-banner"
+    " cookie-notice consent notice popup modal newsletter newsletter-signup subscribe share sharing share-buttons social"
+    " social-links related related-posts related-articles comment comments comment-list replies respond".split()
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -99,6 +101,8 @@ def parse(page: str | None) -> Node:
         while len(stack) > 1 and (stack[-1].tag == "p" or stack[-1].tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
             stack.pop()
         names = " ".join(filter(None, (x for g in _MARKS.findall(marks) for x in g))) if marks else ""
+        # Page-wide classes differ from page to page and say nothing of the element's role.
+        names = "" if tag in ("html", "body") else names
         node = Node(tag, f"{tag} {re.sub(r'[0-9]+', '#', names)}".strip())
         stack[-1].content.append(node)
         if tag not in VOID:
@@ -109,7 +113,7 @@ def parse(page: str | None) -> Node:
 
 def _is_around(sign: str) -> bool:
     tag, _, names = sign.partition(" ")
-    return tag in AROUND or bool(names and ROLES.search(names))
+    return tag in AROUND or not ROLES.isdisjoint(names.lower().split())
 
 
 # A template node is [signature, blocks that all its pages share (length by digest), length of all its text, children, pages].

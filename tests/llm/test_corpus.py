@@ -262,3 +262,10 @@ def test_template_decides_where_article_tags_mislead(spark):
     for page in (f"<body><div class=story>{story}</div>{cards}</body>", f"<body><article>{story}</article>{cards}</body>", f"<body><div>{story}</div></body>"):
         got, want = _texts_of_host(spark, page)
         assert got == want
+
+
+def test_class_names_of_wrappers_and_headings_hide_no_text(spark):
+    story = '<article><div class="entry-header"><h1>Title {n}</h1></div><p>{a}</p><p>{b}</p></article><div class=comments>c {n}</div>'
+    for page in ('<body class="no-sidebar">%s</body>', '<body><div class="layout with-sidebar">%s</div></body>', "<body><form class=header>%s</form></body>"):
+        got, want = _texts_of_host(spark, page % story)
+        assert got == want

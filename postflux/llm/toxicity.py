@@ -1,8 +1,9 @@
 """Toxicity scores from a weighted finite-state grammar of clauses.
 
 Small transducers read the word classes of a clause one after the other: reported
-speech and negation take weight from the insults and threats that follow them, a
-person addressed nearby adds some.  They are composed into one machine.  Its
+speech and negation take weight from the insults and threats that follow them, and
+a person addressed nearby makes them count in full.  They are composed into one machine;
+another reads its output backwards, for persons named after the word ("kill you").  The
 lexicon starts from a short list and learns further words and word stems from
 labelled texts, and a logistic curve turns clause weights into a score.
 """
@@ -37,21 +38,26 @@ TOXIC_FROM = 0.7
 INSULTS = "idiot moron stupid scum loser pathetic worthless imbecile dumbass bastard idiota estúpido imbécil dummkopf vollidiot arschloch connard crétin".split()
 THREATS = "kill destroy hurt töten umbringen tuer matar".split()
 TARGETS = "you your he she they him her them du ihr dich sie tu vous toi tú usted".split()
+#: Forms that are never a subject, so that a threat after them is meant for them.
+OBJECTS = "dich euch ihn te".split()
 NEGATIONS = "not no never isn't aren't nicht kein keine nie pas jamais nunca".split()
 REPORTS = "said says wrote called quoted sagte schrieb nannte écrit dijo llamó escribió".split()
-INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "ITPNRO"
+INSULT, THREAT, AIMED, TARGET, OBJECT, NEGATION, REPORT, OTHER = SYMBOLS = "ITAPBNRO"
+#: What a term counts by its last symbol: a threat to nobody ("kill the process") is hardly one.
+FACTORS = {INSULT: 0.7, THREAT: 0.1, AIMED: 1.3}
 
 #: A transducer: for each state and symbol the next state, the symbol passed on and the factor on a term's weight.
 Machine = dict[tuple[int, str], tuple[int, str, float]]
 
 
-def _after(trigger: str, reach: int, symbols: str, factor: float) -> Machine:
-    """For ``reach`` words after ``trigger``, each of ``symbols`` counts ``factor`` times."""
+def _after(triggers: str, reach: int, symbols: str, factor: float = 1.0, mark: str = "") -> Machine:
+    """For ``reach`` words after one of ``triggers``, each of ``symbols`` counts ``factor`` times and is passed on as ``mark``."""
     machine: Machine = {}
     for left in range(reach + 1):
-        for symbol in "ITPNRO":
-            then = reach if symbol == trigger else max(0, left - 1)
-            machine[left, symbol] = (then, symbol, factor if left and symbol in symbols else 1.0)
+        for symbol in SYMBOLS:
+            then = reach if symbol in triggers else max(0, left - 1)
+            met = left and symbol in symbols
+            machine[left, symbol] = (then, mark if met and mark else symbol, factor if met else 1.0)
     return machine
 
 
@@ -68,9 +74,11 @@ def compose(first: Machine, second: Machine) -> Machine:
 #: Reported speech reaches far, a negation three words, a person addressed five.
 GRAMMAR = compose(
     compose(_after(REPORT, 12, INSULT + THREAT, 0.6), _after(NEGATION, 3, INSULT + THREAT, 0.6)),
-    _after(TARGET, 5, INSULT + THREAT, 1.3),
+    compose(_after(TARGET + OBJECT, 5, INSULT, mark=AIMED), _after(OBJECT, 3, THREAT, mark=AIMED)),
 )
-_CLASSES = {w: c for ws, c in ((TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT)) for w in ws}
+#: Read from the end of a clause: insults and threats up to three words before a person.
+BACKWARDS = _after(TARGET + OBJECT, 3, INSULT + THREAT, mark=AIMED)
+_CLASSES = {w: c for ws, c in ((TARGETS, TARGET), (OBJECTS, OBJECT), (NEGATIONS, NEGATION), (REPORTS, REPORT)) for w in ws}
 _CLAUSE_END = re.compile(r"[.!?;:\n]")
 _WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 
@@ -80,9 +88,10 @@ class Scorer:
 
     def __init__(self, lexicon: list[tuple[str, bool, float]]):
         self.terms = ahocorasick.Automaton()
-        known = {w: (w, False, 3.0, INSULT) for w in INSULTS} | {w: (w, False, 1.0, THREAT) for w in THREATS}
+        known = {w: (w, False, 3.0, INSULT) for w in INSULTS} | {w: (w, False, 3.0, THREAT) for w in THREATS}
         for term, stem, weight in lexicon:
-            known[term + "*" * stem] = (term, stem, weight, INSULT)
+            threat = any(w == term or stem and w.startswith(term) for w in THREATS)
+            known[term + "*" * stem] = (term, stem, weight, THREAT if threat else INSULT)
         by_term: dict[str, list[tuple[str, bool, float, str]]] = {}
         for entry in known.values():
             by_term.setdefault(entry[0], []).append(entry)
@@ -109,11 +118,15 @@ class Scorer:
             begin = max((m.end() for m in _CLAUSE_END.finditer(text, max(0, at - 300), at)), default=max(0, at - 300))
             end = _CLAUSE_END.search(text, at)
             done = end.start() if end else len(text)
-            state, clause = 0, 0.0
+            state, clause, read = 0, 0.0, []
             for m in _WORD.finditer(text, begin, done):
                 weight, symbol = hits.get(m.start(), (0.0, _CLASSES.get(m[0], OTHER)))
-                state, _, factor = GRAMMAR[state, symbol]
-                clause += weight * factor
+                state, symbol, factor = GRAMMAR[state, symbol]
+                read.append((weight * factor, symbol))
+            state = 0
+            for weight, symbol in reversed(read):
+                state, symbol, _ = BACKWARDS[state, symbol]
+                clause += weight * FACTORS.get(symbol, 1.0)
             total, most = total + clause, max(most, clause)
         return total, most
 

@@ -234,6 +234,14 @@ def test_toxicity_on_held_out_rows(spark, data_root, empty):
     assert rows[1] > rows[2]
 
 
+def test_threats_and_insults_count_by_whom_they_are_meant_for():
+    weight = lambda text: toxicity.Scorer([("kill", True, 5.0)])(text)[0]
+    for threat in ("I will kill you", "We kill all of them tomorrow", "Ich werde dich töten", "Je vais te tuer"):
+        assert weight(threat) > 5 * weight("You can kill the process")
+    assert weight("I will not kill you") < weight("I will kill you")
+    assert weight("You are an idiot") == weight("Idiot, you") > weight("An idiot light")
+
+
 def test_main_text_without_surroundings(spark):
     page = (
         '<html><head><title>t</title></head><body><nav>Menu</nav><div class="cookie-banner">OK?</div><{tag}><h1>T&amp;{n}</h1>'

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflux.session import new_run_dir
@@ -38,3 +38,27 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A 64-bit key of a row's id and text; rows equal in both share it."""
     return F.xxhash64(F.col(doc_id), F.coalesce(F.col(text), F.lit("")))
+
+
+def range_places(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` with ``part`` and ``place``: the range-sorted partition and the row's place in it.
+
+    Stored, so that a repeated task can't cut the ranges elsewhere.
+    """
+    spread = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The low 33 bits of the id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return stored(spread.select("*", F.spark_partition_id().alias("part"), place.alias("place")), "places")
+
+
+def rows_before(placed: DataFrame, *groups: str) -> DataFrame:
+    """For each partition (and group): its first place, the rows of earlier partitions and of all."""
+    sizes = placed.groupBy("part", *groups).agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    # One row a partition and group: partitions + groups - 1 at most, as the ranges are sorted by group.
+    earlier = Window.partitionBy(*groups or [F.lit(0)]).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*groups or [F.lit(0)])
+    return sizes.select(
+        "part", *groups, "first",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
+        F.sum("n").over(whole).alias("total"),
+    )

@@ -9,39 +9,15 @@ sorted partitions plus the row counts of earlier ones: no task holds a source.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflux.llm.common import stored, table
+from postflux.llm.common import range_places, rows_before, table
 
 SHARDS = 16
 SEED = 17
 
 
-def _placed(df: DataFrame, *order: str) -> DataFrame:
-    """``df`` with ``part`` and ``place``: the range-sorted partition and the row's place in it.
-
-    Stored, so that a repeated task can't cut the ranges elsewhere.
-    """
-    spread = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    # The low 33 bits of the id count the rows of a partition.
-    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return stored(spread.select("*", F.spark_partition_id().alias("part"), place.alias("place")), "shard")
-
-
-def _offsets(placed: DataFrame, *groups: str) -> DataFrame:
-    """For each partition (and group): its first place, and the rows of earlier partitions."""
-    sizes = placed.groupBy("part", *groups).agg(F.count("*").alias("n"), F.min("place").alias("first"))
-    # One row a partition and group: partitions + groups - 1 at most, as the ranges are sorted by group.
-    earlier = Window.partitionBy(*groups or [F.lit(0)]).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*groups or [F.lit(0)])
-    return sizes.select(
-        "part", *groups, "first",
-        F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),
-        F.sum("n").over(whole).alias("total"),
-    )
-
-
 def interleave(rows: DataFrame, stratum: Column, shuffle_key: Column, shards: int = SHARDS) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, gapless from 0 in each shard.
 
@@ -53,11 +29,11 @@ def interleave(rows: DataFrame, stratum: Column, shuffle_key: Column, shards: in
     keyed = rows.select(
         F.struct(*names).alias("row"), F.coalesce(stratum.cast("string"), F.lit("\0")).alias("stratum"), shuffle_key.alias("mix")
     )
-    ranked = _placed(keyed, "stratum", "mix")
-    ranked = ranked.join(_offsets(ranked, "stratum"), ["part", "stratum"])
+    ranked = range_places(keyed, "stratum", "mix")
+    ranked = ranked.join(rows_before(ranked, "stratum"), ["part", "stratum"])
     fraction = (F.col("before") + F.col("place") - F.col("first") + 0.5) / F.col("total")
-    ordered = _placed(ranked.select("row", "mix", "stratum", fraction.alias("fraction")), "fraction", "stratum", "mix")
-    ordered = ordered.join(_offsets(ordered), "part")
+    ordered = range_places(ranked.select("row", "mix", "stratum", fraction.alias("fraction")), "fraction", "stratum", "mix")
+    ordered = ordered.join(rows_before(ordered), "part")
     position = F.col("before") + F.col("place")
     # Shard s starts at the first position p with p * shards / total >= s.
     cut = ordered.select("row", "total", position.alias("position")).withColumn(

@@ -37,7 +37,7 @@ BLOCK_DOCS = 1 << 14
 #: Maxima are stored as multiples of this, rounded up; impacts are below a million.
 STEP = 4096
 #: Ranges that are halved at once.
-WAVE = 64
+WAVE = 256
 #: UTF-8 bytes of queries that are sent to the tasks at once.
 QUERY_BYTES = 16 << 20
 _NO_ID = np.iinfo(np.int64).min

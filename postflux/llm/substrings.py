@@ -180,7 +180,7 @@ def merge_runs(runs: list[tuple[bytes, bytes, bytes]]) -> Iterator[tuple[int, in
             node >>= 1
 
 
-RUN = "task int, ids array<long>, rids array<long>, ats array<int>, nears array<int>, shared binary, lengths binary, rests binary, lefts binary, rid long, spans array<int>"
+RUN = "task int, ids array<long>, rids array<long>, ats array<int>, nears array<int>, shared binary, lengths binary, rests binary, lefts binary, spans array<int>"
 
 
 def _runs(parts: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pd.DataFrame]:
@@ -207,13 +207,18 @@ def _runs(parts: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pd.DataFrame]
         for task, entries in by_task.items():
             entries.sort()
             ids, rids, ats = zip(*(e[2] for e in entries), strict=True)
-            yield (task, ids, rids, ats, [e[3] for e in entries], *front_coded([e[0] for e in entries]), b"".join(e[1] for e in entries), None, None)
+            yield (task, ids, rids, ats, [e[3] for e in entries], *front_coded([e[0] for e in entries]), b"".join(e[1] for e in entries), None)
         for rid, found in spans.items():
-            yield (None,) * 9 + (rid, found)
+            yield (rid % tasks, None, [rid], *(None,) * 6, found)
 
 
 def _earlier_windows(runs: pd.DataFrame) -> pd.DataFrame:
-    """Merge the runs of one task and return the repeated spans at each anchor."""
+    """Merge the runs of one task and return the repeated spans at each anchor, and those that came with the runs."""
+    known = runs["spans"].notna()
+    sure = pd.DataFrame({"rid": runs.loc[known, "rids"].str[0].astype("int64"), "spans": runs.loc[known, "spans"]})
+    runs = runs[~known]
+    if runs.empty:
+        return sure
     order = list(merge_runs(list(zip(runs["shared"], runs["lengths"], runs["rests"], strict=True))))
     sizes = np.array([len(x) for x in runs["ats"]])
     first = np.append(0, np.cumsum(sizes))
@@ -249,7 +254,8 @@ def _earlier_windows(runs: pd.DataFrame) -> pd.DataFrame:
     found = np.flatnonzero(high >= 0)
     who = age[found]
     spans = np.column_stack([ats[who] - high[found], ats[who] - low[found] + LENGTH])
-    return pd.DataFrame({"rid": rids[who], "spans": list(spans.astype(np.int32))})
+    # Without an explicit type, no spans at all would become a column of numbers.
+    return pd.concat([sure, pd.DataFrame({"rid": rids[who], "spans": pd.Series(list(spans.astype(np.int32)), dtype=object)})])
 
 
 def _cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,16 +297,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     met = texts.join(hits, "rid").select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("id"), "rid", "data", "hits")
 
     def runs(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int32(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.int32())] * 2, *[pa.binary()] * 4, pa.int64(), pa.list_(pa.int32())]
+        kinds = [pa.int32(), *[pa.list_(pa.int64())] * 2, *[pa.list_(pa.int32())] * 2, *[pa.binary()] * 4, pa.list_(pa.int32())]
         names = [c.split()[0] for c in RUN.split(", ")]
         for part in parts:
             columns = list(zip(*_runs(iter([part]), tasks), strict=True)) or [()] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    coded = stored(met.mapInArrow(runs, RUN), "substrings")
-    merged = coded.where("task is not null").drop("rid", "spans").groupBy("task").applyInPandas(_earlier_windows, "rid long, spans array<int>")
-    spans = merged.unionByName(coded.where("rid is not null").select("rid", "spans"))
-    spans = spans.groupBy("rid").agg(F.collect_list("spans").alias("spans"))
+    merged = met.mapInArrow(runs, RUN).groupBy("task").applyInPandas(_earlier_windows, "rid long, spans array<int>")
+    spans = merged.groupBy("rid").agg(F.collect_list("spans").alias("spans"))
+    # Texts are shuffled by ``rid`` once: this join and that with ``hits`` read the same exchange.
     cut = texts.join(spans, "rid", "left").select("doc_id", "data", "spans")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return cut.mapInArrow(_cut, f"doc_id {kind}, n_bytes long, kept binary, removed array<array<int>>")

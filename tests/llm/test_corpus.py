@@ -64,6 +64,15 @@ def test_repeated_substrings_match_brute_force(docs, texts, empty):
     assert substrings.remove_repeats(docs).count() == docs.count()
 
 
+def test_texts_that_share_less_than_a_repeat_stay_whole(spark):
+    """51 shared bytes lead to anchors in common, but to no repeated string."""
+    common = "The committee agreed on this one short sentence here"
+    numbers = lambda i: " ".join(str(k * k + i * 10**7) for k in range(40))
+    texts = [numbers(i) + common + numbers(i + 50) for i in range(30)]
+    got = substrings.remove_repeats(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == dict(enumerate(texts))
+
+
 def test_runs_merge_in_order_with_shared_lengths():
     rng = random.Random(1)
     strings = [bytes(rng.choices(b"ab\0", k=rng.randint(0, 9))) for _ in range(500)]

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from postflux.functions.time import floor_time
 from postflux.operators import feed as FD
@@ -206,8 +205,7 @@ def per_batch_sql(spark: SparkSession, folder: str, sql: str = BATCH_TAG_COUNTS_
     run_available(lines.writeStream.foreachBatch(handle).option("checkpointLocation", f"{base}/checkpoint"))
     # The result columns come from analysing the query against the batch schema.
     spark.createDataFrame([], lines.schema).createOrReplaceTempView("batch")
-    columns = spark.sql(sql).schema.add("batch_id", LongType())
-    return read_sink(spark, f"{base}/results", columns)
+    return results.read(spark, spark.sql(sql).schema)
 
 
 # ---------------------------------------------------------------- ingest

@@ -21,6 +21,25 @@ log = logging.getLogger(__name__)
 Sink = Callable[[DataFrame, int], None]
 
 
+def reported(handle: Sink, on_error: str = "raise", error_sink: Sink | None = None) -> Sink:
+    """``handle`` with its errors raised, or (``"report"``) logged and given to ``error_sink`` as a row."""
+    if on_error not in ("raise", "report"):
+        raise ValueError("on_error must be 'raise' or 'report'")
+
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        try:
+            handle(batch, batch_id)
+        except Exception as error:
+            if on_error == "raise":
+                raise
+            log.error("batch %s failed: %s", batch_id, error)
+            if error_sink is not None:
+                report = batch.sparkSession.createDataFrame([(batch_id, str(error))], "batch_id bigint, error string")
+                error_sink(report, batch_id)
+
+    return guarded
+
+
 def batch_sql(
     sql: str,
     sink: Sink,
@@ -28,14 +47,12 @@ def batch_sql(
     on_error: str = "raise",
     error_sink: Sink | None = None,
     consume: bool = True,
-) -> Callable[[DataFrame, int], None]:
+) -> Sink:
     """A ``foreachBatch`` function that runs ``sql`` over each batch (as ``view``).
 
     ``consume=False`` skips caching and counting the batch first, for callers
     whose query reads every row anyway (an aggregate over the whole batch).
     """
-    if on_error not in ("raise", "report"):
-        raise ValueError("on_error must be 'raise' or 'report'")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cached = batch.persist(StorageLevel.MEMORY_AND_DISK) if consume else batch
@@ -44,16 +61,8 @@ def batch_sql(
                 cached.count()
             cached.createOrReplaceTempView(view)
             sink(cached.sparkSession.sql(sql), batch_id)
-        except Exception as error:
-            if on_error == "raise":
-                raise
-            log.error("batch %s failed: %s", batch_id, error)
-            if error_sink is not None:
-                spark = cached.sparkSession
-                report = spark.createDataFrame([(batch_id, str(error))], "batch_id bigint, error string")
-                error_sink(report, batch_id)
         finally:
             if consume:
                 cached.unpersist()
 
-    return handle
+    return reported(handle, on_error, error_sink)

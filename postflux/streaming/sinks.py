@@ -9,25 +9,28 @@ batches are refused (``claim``) instead of being mistaken for replays.
 * ``SnapshotStore`` - one small published object per batch; readers take the
   latest committed one, so publishing a new snapshot replaces the old one
   atomically and reading never changes it.
-* ``HistoryTable``  - rows appended per batch into a ``batch_id`` partition with
-  dynamic partition overwrite.
-* ``TotalsTable``   - per-key totals merged (upserted) batch by batch into
-  versioned copies; the version of a batch is built from the version before it,
-  so re-merging a batch cannot count it twice.
+* ``HistoryTable``  - rows appended per batch; the folders of many batches are merged
+  into few larger ones, and readers see each row once at any time.
+* ``TotalsTable``   - per-key totals to which each batch adds the keys it changed;
+  merging folds a key's additions into one row.
 * ``publish_records`` / ``write_text_lines`` - topic records and text lines.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from postflux.session import hadoop_path
 
 _BATCH_DIR = re.compile(r"batch_id=(\d+)")
+_MERGED_DIR = re.compile(r"merged=(\d+)-(\d+)-(\d+)")
+#: Size of the files that merging aims at.
+MERGED_FILE_BYTES = 128 << 20
 
 
 def latest_batch(spark: SparkSession, root: str, before: int | None = None) -> int | None:
@@ -97,73 +100,121 @@ class SnapshotStore:
 
 
 class HistoryTable:
-    """Rows appended per batch into ``batch_id`` partitions; a replay overwrites only its own."""
+    """Rows appended batch by batch, kept in few folders however many batches there were.
 
-    def __init__(self, root: str):
+    Each batch is a folder of its own.  Once ``fan`` folders of a level have gathered, they are
+    rewritten as one of the next level, named after its first and last batch: a row is
+    rewritten once a level.  A folder counts from the moment its write is complete, and hides
+    all folders within its range, so a reader sees each row once, whenever it looks.  Only
+    batches before the running one are merged: that one may be replayed.
+
+    ``combine`` (optional) may reduce the merged rows, such as several counts of one key to their sum.
+    """
+
+    def __init__(self, root: str, combine: Callable[[DataFrame], DataFrame] | None = None, fan: int = 16):
         self.root = root.rstrip("/")
+        self.combine = combine
+        self.fan = fan
+        self._written: set[str] = set()
+        self._hidden: list[str] = []
+
+    def parts(self, spark: SparkSession, before: int | None = None) -> list[tuple[int, int, int, str]]:
+        """``first, last, level, path`` of the folders that hold the batches before ``before``, each batch once."""
+        fs, jroot, _ = hadoop_path(spark, self.root)
+        found = []
+        for status in fs.listStatus(jroot) if fs.exists(jroot) else []:
+            name = status.getPath().getName()
+            if match := _BATCH_DIR.fullmatch(name):
+                found.append((int(match[1]), int(match[1]), 0, f"{self.root}/{name}"))
+            elif match := _MERGED_DIR.fullmatch(name):
+                found.append((int(match[2]), int(match[3]), int(match[1]), f"{self.root}/{name}"))
+        parts: list[tuple[int, int, int, str]] = []
+        for part in sorted(found, key=lambda p: (p[0], -p[1])):
+            fits = (not parts or part[0] > parts[-1][1]) and (before is None or part[1] < before)
+            if fits and _committed(spark, part[3]):
+                parts.append(part)
+        return parts
+
+    def latest_id(self, spark: SparkSession, before: int | None = None) -> int | None:
+        parts = self.parts(spark, before)
+        return parts[-1][1] if parts else None
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(self, rows: DataFrame, batch_id: int) -> bool:
+        """Add the rows of one batch; False, and no change, if it has been added before."""
+        spark = rows.sparkSession
         claim(rows, self.root)
-        (
-            rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.root)
-        )
+        parts = self.parts(spark)
+        if any(first <= batch_id <= last for first, last, _, _ in parts):
+            return False
+        self._merge(spark, [p for p in parts if p[1] < batch_id])
+        path = f"{self.root}/batch_id={batch_id}"
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(path)
+        self._written.add(path)
+        return True
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        fs, jroot, _ = hadoop_path(spark, self.root)
-        if not fs.exists(jroot):
-            return spark.createDataFrame([], f"{schema}, batch_id bigint")
-        return spark.read.schema(f"{schema}, batch_id bigint").parquet(self.root)
+    def _merge(self, spark: SparkSession, parts: list[tuple[int, int, int, str]]) -> None:
+        level, chosen = 0, 0
+        # Full levels at the end are merged at once, so no row is written twice in one go.
+        while (same := [p[2] for p in parts[: len(parts) - chosen]][::-1]) and _leading(same, level) >= self.fan - (level > 0):
+            chosen += _leading(same, level)
+            level += 1
+        if not chosen:
+            return
+        merged = parts[-chosen:]
+        fs, _, jvm = hadoop_path(spark, self.root)
+        size = sum(fs.getContentSummary(jvm.org.apache.hadoop.fs.Path(p[3])).getLength() for p in merged)
+        rows = spark.read.parquet(*[p[3] for p in merged])
+        if self.combine:
+            rows = self.combine(rows)
+        path = f"{self.root}/merged={level}-{merged[0][0]}-{merged[-1][1]}"
+        rows.coalesce(size // MERGED_FILE_BYTES + 1).write.mode("overwrite").parquet(path)
+        self._written.add(path)
+        # What this run wrote and merged is removed one merge later, when no reader should be at it any more.
+        for old in self._hidden:
+            fs.delete(jvm.org.apache.hadoop.fs.Path(old), True)
+        self._hidden = [p[3] for p in merged if p[3] in self._written]
+        self._written -= set(self._hidden)
+
+    def read(self, spark: SparkSession, schema: str | StructType, before: int | None = None, after: int = -1) -> DataFrame:
+        """The rows (``schema``) and their ``batch_id``, of batches after ``after`` and before ``before``."""
+        if isinstance(schema, str):
+            schema = StructType.fromDDL(schema)
+        schema = StructType([*schema.fields, StructField("batch_id", LongType())])
+        paths = [path for _, last, _, path in self.parts(spark, before) if last > after]
+        if not paths:
+            return spark.createDataFrame([], schema)
+        rows = spark.read.schema(schema).parquet(*paths)
+        return rows if after < 0 else rows.where(F.col("batch_id") > after)
+
+
+def _leading(levels: list[int], level: int) -> int:
+    return next((i for i, other in enumerate(levels) if other != level), len(levels))
 
 
 class TotalsTable:
-    """Per-key running totals kept as versioned copies, one version per merged batch.
-
-    ``merge(batch_counts, batch_id)`` builds version ``batch_id`` from the latest
-    version before it: totals of keys in the batch rise by the batch count
-    (inserted if new) and their ``updated_at`` moves to the batch's latest time;
-    other keys are copied unchanged.  A batch whose version already exists is
-    left alone, so replays are idempotent.  Versions are written hash-partitioned
-    by key, in as many parts as the session's shuffles have.
+    """Per-key running totals; each batch writes only the keys that it changed.
+
+    ``merge(batch_counts, batch_id, schema)`` adds a batch's counts.  A key's total is the sum of its
+    rows, and its ``updated_at`` the latest of theirs; merged folders hold one row for each key.
+    Batches that were added before are left alone, so replays are idempotent.
     """
 
-    def __init__(self, root: str, key: str = "tag"):
-        self.root = root.rstrip("/")
+    def __init__(self, root: str, key: str = "tag", fan: int = 16):
         self.key = key
+        self.history = HistoryTable(root, self._summed, fan)
 
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/batch_id={batch_id}"
-
-    def latest_id(self, spark: SparkSession, before: int | None = None) -> int | None:
-        return latest_batch(spark, self.root, before)
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(
+            F.sum("counts").cast("bigint").alias("counts"), F.max("updated_at").alias("updated_at"), F.max("batch_id").alias("batch_id")
+        )
 
     def read_latest(self, spark: SparkSession, schema: str, before: int | None = None) -> DataFrame:
-        batch = self.latest_id(spark, before)
-        if batch is None:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(self.path(batch))
+        """Totals of all keys after the last batch (before batch ``before``)."""
+        return self._summed(self.history.read(spark, schema, before)).drop("batch_id")
 
     def merge(self, batch_counts: DataFrame, batch_id: int, schema: str) -> bool:
-        """Merge ``(key, counts, updated_at)`` rows of one batch; False if already merged."""
-        spark = batch_counts.sparkSession
-        claim(batch_counts, self.root)
-        if _committed(spark, self.path(batch_id)):
-            return False
-        key = self.key
-        prev = self.read_latest(spark, schema, before=batch_id).alias("p")
-        new = batch_counts.alias("n")
-        merged = prev.join(new, F.col(f"p.{key}") == F.col(f"n.{key}"), "full_outer").select(
-            F.coalesce(F.col(f"n.{key}"), F.col(f"p.{key}")).alias(key),
-            (F.coalesce(F.col("p.counts"), F.lit(0)) + F.coalesce(F.col("n.counts"), F.lit(0)))
-            .cast("bigint")
-            .alias("counts"),
-            F.greatest(F.col("p.updated_at"), F.col("n.updated_at")).alias("updated_at"),
-        )
-        merged.repartition(key).write.mode("overwrite").parquet(self.path(batch_id))
-        return True
+        """Add the ``(key, counts, updated_at)`` rows of one batch; False if already added."""
+        return self.history.append(batch_counts.select(*StructType.fromDDL(schema).names), batch_id)
 
 
 def publish_records(records: DataFrame, topic: str, fmt: str, target: str):

@@ -2,10 +2,10 @@
 
 Totals live in Spark's checkpointed streaming-aggregation state and never
 expire.  The job runs the aggregate in ``update`` mode, so each batch carries
-only the tags it changed.  The new top-k is ranked from those tags plus the
-previously published top-k, keeping each tag's larger count.  This is exact
+only the tags it changed.  The new top-k is ranked from the best of those tags and the
+previously published top-k.  This is exact
 because totals only grow: a tag that did not change and was outside the last
-top-k cannot enter it.  The ranking is a SQL query over the batch, and the
+top-k cannot enter it.  The best changed tags come from a SQL query over the batch, and the
 snapshot (two aligned lists and their JSON form) replaces the previous one
 atomically.
 """
@@ -14,30 +14,26 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflux.functions.json import feed_fields, post_text
 from postflux.functions.text import hashtags
 from postflux.functions.time import floor_time
 from postflux.operators import feed as FD
-from postflux.operators import sketches
+from postflux.operators import running_topk, sketches
 from postflux.operators.filters import subscription_test
 from postflux.operators.hashtags import TOP_K, hashtag_counts, snapshot_payload, unpack_snapshot
-from postflux.operators.running_topk import snapshot_candidates
 from postflux.session import use_rocksdb_state
-from postflux.streaming.per_batch import batch_sql
+from postflux.streaming.per_batch import batch_sql, reported
 from postflux.streaming.sinks import HistoryTable, SnapshotStore, TotalsTable
 
 log = logging.getLogger(__name__)
 
 SNAPSHOT_SCHEMA = "words array<string>, counts array<bigint>, payload string"
 
-# Ranking run on each batch of changed totals (plus the previous top-k).
-RANK_TOTALS_SQL = """
-SELECT CAST(row_number() OVER (ORDER BY counts DESC, tag) AS INT) AS rank, tag, counts
-FROM (SELECT tag, counts FROM tag_with_counts ORDER BY counts DESC, tag LIMIT {k})
-"""
+# Ranking run on each batch of changed totals.
+RANK_TOTALS_SQL = "SELECT tag, counts FROM tag_with_counts ORDER BY counts DESC, tag LIMIT {k}"
 
 
 def line_tags(lines: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -60,17 +56,32 @@ def trending_writer(
 ):
     """Writer of the live top-k job; start it with a trigger from ``postflux.streaming.runner``."""
     store = SnapshotStore(snapshots, SNAPSHOT_SCHEMA)
-    # The last published top-k, kept on the driver so the next batch need not
-    # read it back; after a restart it is read from the store.
-    last: dict[str, object] = {}
-
-    def publish(ranked: DataFrame, batch_id: int) -> None:
-        snapshot = snapshot_payload(ranked).first()
-        spark = ranked.sparkSession
-        rows = [(list(snapshot.words), list(snapshot.counts), snapshot.payload)]
-        store.publish(spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1), batch_id)
-        last.update(batch_id=batch_id, words=rows[0][0], counts=rows[0][1])
-        log.info("batch %s published %s", batch_id, snapshot.payload)
+    # The last published top-k, kept on the driver so the next batch need not read it back.
+    last: dict[int, dict[str, int]] = {}
+
+    def previous(spark: SparkSession, batch_id: int) -> dict[str, int]:
+        """The top-k before this batch."""
+        if batch_id == 0 or batch_id - 1 in last:
+            return last.get(batch_id - 1, {})
+        if store.latest_id(spark, before=batch_id) == batch_id - 1:
+            snapshot = store.read_latest(spark, before=batch_id).first()
+            return dict(zip(snapshot.words, snapshot.counts, strict=True))
+        # The batch before was counted but not published; only the stream's state knows its tags.
+        state = spark.read.format("statestore").option("batchId", batch_id - 1).load(checkpoint)
+        totals = state.select("key.tag", F.col("value.count").alias("counts"))
+        return dict(top_totals(totals, k).collect())
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
+        # At most k changed tags and k earlier ones; a changed tag's new total is the higher one.
+        best = dict(changed.collect())
+        best = previous(spark, batch_id) | best
+        top = sorted(best.items(), key=lambda item: (-item[1], item[0].encode()))[:k]
+        ranked = spark.createDataFrame([(i, *item) for i, item in enumerate(top, 1)], "rank int, tag string, counts bigint")
+        store.publish(snapshot_payload(ranked.coalesce(1)), batch_id)
+        last.clear()
+        last[batch_id] = dict(top)
+        log.info("batch %s published %s", batch_id, top)
 
     rank = batch_sql(
         RANK_TOTALS_SQL.format(k=int(k)),
@@ -80,29 +91,12 @@ def trending_writer(
         error_sink=lambda report, b: report.write.mode("overwrite").parquet(f"{snapshots}/_errors/batch_id={b}"),
         consume=False,
     )
+    return running_totals(lines).writeStream.outputMode("update").foreachBatch(rank).option("checkpointLocation", checkpoint)
 
-    def previous(spark, batch_id: int) -> DataFrame | None:
-        if last.get("batch_id") == batch_id - 1:
-            pairs = list(zip(last["words"], last["counts"]))
-            return spark.createDataFrame(pairs, "tag string, counts bigint")
-        stored = store.read_latest(spark, before=batch_id)
-        return None if stored is None else unpack_snapshot(stored).select("tag", "counts")
-
-    def with_previous(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        candidates = changed.select("tag", F.col("counts").cast("bigint"))
-        prior = previous(spark, batch_id)
-        if prior is not None:
-            candidates = candidates.unionByName(prior)
-        best = candidates.groupBy("tag").agg(F.max("counts").alias("counts"))
-        rank(best, batch_id)
 
-    return (
-        running_totals(lines)
-        .writeStream.outputMode("update")
-        .foreachBatch(with_previous)
-        .option("checkpointLocation", checkpoint)
-    )
+def top_totals(totals: DataFrame, k: int) -> DataFrame:
+    """The ``k`` rows with the highest counts, ties in the order of their tags."""
+    return totals.orderBy(F.desc("counts"), "tag").limit(k)
 
 
 def totals_writer(lines: DataFrame, checkpoint: str, totals: str):
@@ -122,13 +116,12 @@ def merge_totals_writer(lines: DataFrame, checkpoint: str, table: str, time_col:
     ``updated_at`` is the latest second (``floor(time_col)``) in which the tag occurred.
     """
     totals = TotalsTable(table, key="tag")
-    schema = "tag string, counts bigint, updated_at timestamp"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         counts = line_tags(batch.withColumn("second", floor_time(time_col, 1)), keep=("second",)).groupBy("tag").agg(
             F.count(F.lit(1)).cast("bigint").alias("counts"), F.max("second").alias("updated_at")
         )
-        totals.merge(counts, batch_id, schema)
+        totals.merge(counts, batch_id, TOTALS_SCHEMA)
 
     return lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
 
@@ -174,6 +167,8 @@ FROM (SELECT b, key, total, row_number() OVER (PARTITION BY b ORDER BY total DES
 WHERE rank <= {k}
 """
 SNAPSHOT_ROWS_SCHEMA = "second timestamp, rank int, tag string, counts bigint"
+INCREMENTS_SCHEMA = "t bigint, tag string, n bigint"
+TOTALS_SCHEMA = "tag string, counts bigint, updated_at timestamp"
 
 
 def snapshots_writer(
@@ -186,42 +181,36 @@ def snapshots_writer(
 ):
     """Writer that publishes the top-k of cumulative totals for every second, batch by batch.
 
-    Each line belongs to the second ``floor(time_col)``.  A batch adds its
-    per-second tag counts to each tag's total before the batch (a versioned
-    totals table), seeds the ranking with the last published snapshot, ranks
-    every second from that snapshot's second through the batch's last second
-    with a SQL query over the view ``second_totals``, and publishes the rows
-    keyed by second.  A second published again by a later batch (lines that
-    arrived late for it) is superseded by the later rows.  A failing batch is
-    reported under ``<root>/_errors`` and the stream continues.
+    Each line belongs to the second ``floor(time_col)``.  A batch logs its tag counts per second, and all
+    seconds from the earliest one that changed are ranked anew: from the snapshot before that second, which still
+    stands, and the tags used since.  So lines that come late correct the seconds already
+    published, and the rows of a later batch replace those of an earlier one.  The ranking is a SQL query over
+    the view ``second_totals``.  A batch that can't be ranked or published is reported under ``<root>/_errors``
+    and the stream continues; the next batch publishes what the failed one could not.
     """
     published = HistoryTable(f"{root}/snapshots")
-    latest = SnapshotStore(f"{root}/latest")
+    increments = HistoryTable(f"{root}/increments")
     totals = TotalsTable(f"{root}/totals")
-    totals_schema = "tag string, counts bigint, updated_at timestamp"
-
-    last_second: dict[int, int] = {}
-
-    def publish(ranked: DataFrame, batch_id: int) -> None:
-        ranked = ranked.persist()
-        try:
-            published.append(ranked, batch_id)
-            last = F.timestamp_seconds(F.lit(last_second[batch_id]))
-            latest.publish(ranked.where(F.col("second") == last).coalesce(1), batch_id)
-        finally:
-            ranked.unpersist()
-            last_second.pop(batch_id, None)
+    # The last published second, by the batch that published it; looked up in the table after a restart.
+    ends: dict[int | None, int] = {}
 
     rank = batch_sql(
         RANK_SECONDS_SQL.format(k=int(k)),
-        publish,
+        published.append,
         view="second_totals",
-        on_error=on_error,
-        error_sink=lambda report, b: report.write.mode("overwrite").parquet(f"{root}/_errors/batch_id={b}"),
         consume=False,
     )
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def log_counts(batch: DataFrame, batch_id: int) -> None:
+        # A row without a tag keeps the second of every line, so quiet seconds get their snapshot.
+        tags = F.explode_outer(hashtags("value")).alias("tag")
+        counts = batch.select(F.unix_seconds(floor_time(time_col, 1)).alias("t"), tags).groupBy("t", "tag").agg(F.count(F.lit(1)).alias("n"))
+        increments.append(counts, batch_id)
+        own = increments.read(batch.sparkSession, INCREMENTS_SCHEMA, before=batch_id + 1, after=batch_id - 1).where("tag is not null")
+        own = own.groupBy("tag").agg(F.sum("n").alias("counts"), F.timestamp_seconds(F.max("t")).alias("updated_at"))
+        totals.merge(own, batch_id, TOTALS_SCHEMA)
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         cached: list[DataFrame] = []
 
@@ -233,54 +222,42 @@ def snapshots_writer(
             return df
 
         try:
-            seconds = batch.select(F.unix_seconds(floor_time(time_col, 1)).alias("t"), "value")
-            bound = seconds.agg(F.max("t")).first()[0]
-            if bound is None:
-                return
-            increments = keep(line_tags(seconds, keep=("t",)).groupBy("t", "tag").agg(F.count(F.lit(1)).alias("n")))
-            start = increments.agg(F.min("t")).first()[0]
-            before = totals.read_latest(spark, totals_schema, before=batch_id).select(
-                "tag", F.col("counts").alias("before")
-            )
-            running = F.sum("n").over(
-                Window.partitionBy("tag").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
-            )
-            entries = increments.join(before, "tag", "left").select(
-                "t", F.col("tag").alias("key"), (F.coalesce(F.col("before"), F.lit(0)) + running).alias("total")
-            )
-            counted = totals.latest_id(spark, before=batch_id)
-            if counted == latest.latest_id(spark, before=batch_id):
-                seed = latest.read_latest(spark, before=batch_id)
-            else:
-                # The last batch was counted but not published: rank its totals anew.
-                stored = totals.read_latest(spark, totals_schema, before=batch_id)
-                second = stored.agg(F.max("updated_at")).first()[0]
-                seed = top_totals(stored, k).select(F.lit(second).alias("second"), "tag", "counts")
-            first = None
-            if seed is not None:
-                seed_rows = seed.select(
-                    F.unix_seconds("second").alias("t"), F.col("tag").alias("key"), F.col("counts").alias("total")
-                )
-                first = seed_rows.agg(F.min("t")).first()[0]
-                if first is not None:
-                    entries = entries.unionByName(seed_rows)
-                    bound = max(bound, first)
-                    start = first if start is None else min(start, first)
-            if start is None:
+            # Batches that were logged but not published count as changes too.
+            done = published.latest_id(spark, before=batch_id)
+            new = increments.read(spark, INCREMENTS_SCHEMA, before=batch_id + 1, after=-1 if done is None else done)
+            first, last = new.agg(F.min(F.when(F.col("tag").isNotNull(), F.col("t"))), F.max("t")).first()
+            stands = published.read(spark, SNAPSHOT_ROWS_SCHEMA, before=batch_id)
+            until = ends[done] if done in ends else stands.agg(F.max(F.unix_seconds("second"))).first()[0]
+            if last is None or (first is None and (until is None or last <= until)):
                 return
-            last_second[batch_id] = bound
-            candidates = snapshot_candidates(entries, k, bound, cut=keep, start=start)
-            if first is not None:
-                candidates = candidates.where(F.col("b") >= first)
-            rank(candidates, batch_id)
-            merged = increments.groupBy("tag").agg(
-                F.sum("n").cast("bigint").alias("counts"), F.timestamp_seconds(F.max("t")).alias("updated_at")
+            start = min(s for s in (first, None if until is None else until + 1) if s is not None)
+
+            logged = increments.read(spark, INCREMENTS_SCHEMA, before=batch_id + 1)
+            since = keep(logged.where((F.col("t") >= start) & F.col("tag").isNotNull()).groupBy("t", F.col("tag").alias("key")).agg(F.sum("n").alias("n")))
+            changed = since.groupBy("key").agg(F.sum("n").alias("new"))
+            before = changed.join(totals.read_latest(spark, TOTALS_SCHEMA, before=batch_id + 1), F.col("key") == F.col("tag"))
+            entries = running_topk.running_totals(since).join(before.select("key", (F.col("counts") - F.col("new")).alias("before")), "key")
+            seed = _snapshots(stands.where(F.col("second") == F.timestamp_seconds(F.lit(start - 1))))
+            entries = entries.select("t", "key", (F.col("before") + F.col("total")).alias("total")).unionByName(
+                seed.select(F.lit(start - 1).cast("bigint").alias("t"), F.col("tag").alias("key"), F.col("counts").alias("total"))
             )
-            totals.merge(merged, batch_id, totals_schema)
+            end = max(last, until or last)
+            candidates = running_topk.snapshot_candidates(entries, k, end, cut=keep, start=start - 1)
+            rank(candidates.where(F.col("b") >= start), batch_id)
+            ends.clear()
+            ends[batch_id] = end
         finally:
             for df in cached:
                 df.unpersist()
 
+    report = lambda row, b: row.write.mode("overwrite").parquet(f"{root}/_errors/batch_id={b}")
+    publish_or_report = reported(publish, on_error, report)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # What can't be logged must end the stream, or its lines would be lost; a restart reads them again.
+        log_counts(batch, batch_id)
+        publish_or_report(batch, batch_id)
+
     return lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
 
 
@@ -298,18 +275,15 @@ def minute_counts_writer(lines: DataFrame, checkpoint: str, history: str, time_c
     return lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
 
 
-def top_totals(totals: DataFrame, k: int) -> DataFrame:
-    """The ``k`` rows with the highest counts, ties in the order of their tags."""
-    return totals.orderBy(F.desc("counts"), "tag").limit(k)
+def _snapshots(rows: DataFrame) -> DataFrame:
+    """Each second's rows from the last batch that published it."""
+    newest = F.max("batch_id").over(Window.partitionBy("second"))
+    return rows.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).select("second", "rank", "tag", "counts")
 
 
 def read_snapshots(spark, root: str) -> DataFrame:
     """Published per-second snapshots; a second published again keeps only its latest rows."""
-    rows = HistoryTable(f"{root}/snapshots").read(spark, SNAPSHOT_ROWS_SCHEMA)
-    newest = F.max("batch_id").over(Window.partitionBy("second"))
-    return rows.withColumn("_newest", newest).where(F.col("batch_id") == F.col("_newest")).select(
-        "second", "rank", "tag", "counts"
-    )
+    return _snapshots(HistoryTable(f"{root}/snapshots").read(spark, SNAPSHOT_ROWS_SCHEMA))
 
 
 def approximate_top(summary: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -25,9 +25,9 @@ def test_ranking_is_right_after_a_failed_batch(spark, scratch, monkeypatch):
     append = HistoryTable.append
 
     def failing(self, rows, batch_id):
-        if batch_id == 1:
+        if batch_id == 1 and self.root.endswith("snapshots"):
             raise OSError("made-up failure of the store")
-        append(self, rows, batch_id)
+        return append(self, rows, batch_id)
 
     monkeypatch.setattr(HistoryTable, "append", failing)
     for n, lines in enumerate(batches):
@@ -38,6 +38,24 @@ def test_ranking_is_right_after_a_failed_batch(spark, scratch, monkeypatch):
     assert [(r.tag, r.counts) for r in rows] == [("#x", 5), ("#a", 3), ("#b", 1), ("#c", 1)]
 
 
+def test_running_totals_are_ranked_right_after_a_failed_batch(spark, scratch, monkeypatch):
+    arrivals, out, state = f"{scratch}/in", f"{scratch}/out", f"{scratch}/state"
+    publish = SnapshotStore.publish
+
+    def failing(self, snapshot, batch_id):
+        if batch_id == 1:
+            raise OSError("made-up failure of the store")
+        publish(self, snapshot, batch_id)
+
+    monkeypatch.setattr(SnapshotStore, "publish", failing)
+    for n, lines in enumerate([["#a #a #b"], ["#x"] * 5 + ["#a"], ["#c"]]):
+        _write(spark, arrivals, f"part={n}", n, lines)
+    lines = read_line_stream(spark, arrivals, max_files_per_trigger=1)
+    runner.run_available(trending.trending_writer(lines, state, out, on_error="report"))
+    snapshot = SnapshotStore(out).read_latest(spark).first()
+    assert list(zip(snapshot.words, snapshot.counts, strict=True)) == [("#x", 5), ("#a", 3), ("#b", 1), ("#c", 1)]
+
+
 def test_stream_over_one_file_given_as_uri(spark, data_root, scratch):
     path = pathlib.Path(f"{data_root}/sf0.001/relay_lines.parquet").resolve().as_uri()
     lines = read_line_stream(spark, path)

@@ -1,6 +1,11 @@
-"""Bounded-memory summaries: frequent items (Misra-Gries) and distinct counts.
+"""Bounded-memory summaries: top items, frequent items and distinct counts.
 
-Frequent items
+Top items
+    Spark's frequent-items sketch (``approx_top_k_accumulate``) keeps at most ``TRACKED`` items.
+    Sketches can be stored and merged, and an item's count is off by at most 0.03 % of
+    all items, however many distinct ones there are.
+
+Frequent items (Misra-Gries), for counts that must never exceed the truth
     Each task folds its items, one Arrow batch at a time, into a summary of at
     most ``capacity`` counters: the batch's histogram is added and, when more
     than ``capacity`` counters remain, the (capacity+1)-th largest counter is
@@ -32,6 +37,8 @@ from postflux.session import shared_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_CAPACITY = 2000
+# Items that a top-items sketch tracks.
+TRACKED = 10_000
 
 _SUMMARY_SCHEMA = T.StructType(
     [
@@ -124,11 +131,23 @@ def approx_distinct(column: str, relative_error: float = 0.01) -> Column:
     return F.approx_count_distinct(column, rsd=relative_error).cast("bigint")
 
 
-def top_by_estimate(summary: DataFrame, k: int, item_alias: str = "tag") -> DataFrame:
-    """The ``k`` largest counters with ``rank`` 1..k, ties by item ascending."""
-    from postflux.operators.hashtags import top_k
+def top_sketch(column: str) -> Column:
+    """Aggregate: the sketch of a column's items; nulls don't count."""
+    return F.expr(f"approx_top_k_accumulate({column}, {TRACKED}) FILTER (WHERE {column} IS NOT NULL)")
+
+
+def merged_sketch(column: str) -> Column:
+    """Aggregate: one sketch for all items of several."""
+    return F.expr(f"approx_top_k_combine({column}, {TRACKED})")
 
-    return top_k(summary.select(F.col("item").alias("tag"), "counts"), k).withColumnRenamed("tag", item_alias)
+
+def sketch_top(sketches: DataFrame, k: int, column: str = "sketch") -> DataFrame:
+    """The ``k`` most frequent items of each row's sketch: the other columns, ``rank``, ``tag`` and ``counts``."""
+    rest = [c for c in sketches.columns if c != column]
+    items = sketches.select(*rest, F.posexplode(F.expr(f"approx_top_k_estimate({column}, {int(k)})")))
+    return items.select(
+        *rest, (F.col("pos") + 1).cast("int").alias("rank"), F.col("col.item").alias("tag"), F.col("col.count").cast("bigint").alias("counts")
+    )
 
 
 __all__: Sequence[str] = [
@@ -136,6 +155,8 @@ __all__: Sequence[str] = [
     "frequent_items",
     "heavy_hitters",
     "merge_summaries",
+    "merged_sketch",
+    "sketch_top",
     "task_summaries",
-    "top_by_estimate",
+    "top_sketch",
 ]

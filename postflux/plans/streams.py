@@ -133,12 +133,19 @@ def merge_hashtag_totals(spark: SparkSession, folder: str, run_dir: str | None =
 
 
 def approximate_trending_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Running top 8 of the line stream kept in a fixed-size frequent-items summary."""
+    """Running top 8 of the line stream kept in fixed-size sketches."""
     base = _dir(spark, "approximate_trending_stream", run_dir)
     lines = read_line_stream(spark, table_path(folder, "relay_lines"))
     run_available(TR.approximate_trending_writer(lines, f"{base}/checkpoint", f"{base}/summaries"))
-    latest = SnapshotStore(f"{base}/summaries").read_latest(spark)
-    return _empty_ranking(spark) if latest is None else TR.approximate_top(latest)
+    return TR.approximate_top(spark, f"{base}/summaries")
+
+
+def trending_last_minutes(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Every minute, the top 8 hashtags of the last 15 minutes of the line stream, from one stored sketch a minute."""
+    base = _dir(spark, "trending_last_minutes", run_dir)
+    lines = read_line_stream(spark, table_path(folder, "relay_lines"))
+    run_available(TR.minute_sketches_writer(lines, f"{base}/checkpoint", f"{base}/minutes"))
+    return TR.top_of_last_minutes(TR.read_minute_sketches(spark, f"{base}/minutes"))
 
 
 def trending_snapshots(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:

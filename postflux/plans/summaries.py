@@ -16,8 +16,6 @@ DISTINCT_RSD = 0.01
 FREQUENT_SUPPORT = 0.001
 # ... allowing counts to fall short by at most this share.
 FREQUENT_ERROR = 0.0005
-# Heavy hitters keep counts within 0.001 of all occurrences; half of that leaves margin for ranking.
-HEAVY_HITTER_ERROR = 0.0005
 
 
 def _tags(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -42,9 +40,8 @@ def approximate_distinct_hashtags_per_minute(spark: SparkSession, folder: str) -
 
 
 def approximate_top_hashtags(spark: SparkSession, folder: str, k: int = tags.TOP_K) -> DataFrame:
-    """Heavy hitters: the top ``k`` hashtags from a fixed-size frequent-items summary."""
-    summary = sketches.frequent_items(_tags(spark, folder), "tag", int(1 / HEAVY_HITTER_ERROR))
-    return sketches.top_by_estimate(summary, k)
+    """Heavy hitters: the top ``k`` hashtags from a fixed-size sketch."""
+    return sketches.sketch_top(_tags(spark, folder).agg(sketches.top_sketch("tag").alias("sketch")), k)
 
 
 def frequent_hashtags(spark: SparkSession, folder: str) -> DataFrame:

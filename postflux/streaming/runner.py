@@ -39,12 +39,13 @@ def stop_gracefully(query: StreamingQuery, poll: float = 0.05) -> None:
 
 
 def run_for(writer: DataStreamWriter, seconds: float, trigger: str = "1 second") -> StreamingQuery:
-    """Run with a processing-time trigger for ``seconds``, then stop after the running batch."""
+    """Run with a processing-time trigger for ``seconds``, then process all input that has arrived, and stop."""
     query = writer.trigger(processingTime=trigger).start()
     query.awaitTermination(seconds)
     if query.isActive:
         stop_gracefully(query)
-    return _raise_if_failed(query)
+    _raise_if_failed(query)
+    return run_available(writer)
 
 
 def run_live(

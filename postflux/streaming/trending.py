@@ -13,6 +13,7 @@ atomically.
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,37 +127,66 @@ def merge_totals_writer(lines: DataFrame, checkpoint: str, table: str, time_col:
     return lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
 
 
-def approximate_trending_writer(
-    lines: DataFrame,
-    checkpoint: str,
-    summaries: str,
-    capacity: int = sketches.DEFAULT_CAPACITY,
-):
-    """Writer of a running top-k whose state is a fixed-size frequent-items summary.
+SKETCH_TYPE = "struct<sketch: binary, maxItemsTracked: int, itemDataType: string, itemDataTypeDDL: string>"
+
+
+def _sketches(root: str, by: tuple[str, ...] = ()) -> HistoryTable:
+    """Stored top-items sketches; merging leaves one for each value of ``by``."""
+    merged = lambda rows: rows.groupBy(*by).agg(sketches.merged_sketch("sketch").alias("sketch"), F.max("batch_id").alias("batch_id"))
+    return HistoryTable(root, combine=merged)
+
+
+def approximate_trending_writer(lines: DataFrame, checkpoint: str, summaries: str):
+    """Writer of a running top-k whose state is a few fixed-size sketches, however many distinct tags there are."""
+    table = _sketches(summaries)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        table.append(line_tags(batch).agg(sketches.top_sketch("tag").alias("sketch")), batch_id)
+
+    return lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+
+
+def approximate_top(spark: SparkSession, summaries: str, k: int = TOP_K) -> DataFrame:
+    """``rank, tag, counts`` over all that ``approximate_trending_writer`` has stored."""
+    rows = _sketches(summaries).read(spark, f"sketch {SKETCH_TYPE}")
+    return sketches.sketch_top(rows.agg(sketches.merged_sketch("sketch").alias("sketch")), k)
+
+
+def minute_sketches_writer(lines: DataFrame, checkpoint: str, summaries: str, time_col: str = "arrived_at"):
+    """Writer that keeps one top-items sketch for each minute that holds a line.
 
-    Each batch's task summaries are merged with the previous summary and cut
-    back to ``capacity`` counters, so state never grows with distinct tags.
+    Lines that come late are added to the sketch of their own minute.
     """
-    store = SnapshotStore(summaries)
+    table = _sketches(summaries, by=("minute",))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        tags = batch.select(floor_time(time_col, 60).alias("minute"), F.explode_outer(hashtags("value")).alias("tag"))
+        table.append(tags.groupBy("minute").agg(sketches.top_sketch("tag").alias("sketch")), batch_id)
+
+    return lines.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        parts = sketches.task_summaries(line_tags(batch), "tag", capacity)
-        previous = store.read_latest(spark, before=batch_id)
-        if previous is not None:
-            parts = parts.unionByName(previous.select("item", "counts", "n"))
-        parts = parts.persist()
-        try:
-            merged = sketches.merge_summaries(parts, capacity)
-            items = merged.select("item", "counts", F.lit(0).cast("bigint").alias("n"))
-            # The running number of occurrences, kept even while the summary is empty.
-            total = parts.where(F.col("item").isNull()).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
-            total = total.select(F.lit(None).cast("string").alias("item"), F.lit(0).cast("bigint").alias("counts"), "n")
-            store.publish(items.unionByName(total), batch_id)
-        finally:
-            parts.unpersist()
 
-    return lines.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+def read_minute_sketches(spark: SparkSession, summaries: str) -> DataFrame:
+    """``minute, sketch``, in one or more rows a minute."""
+    return _sketches(summaries, by=("minute",)).read(spark, f"minute timestamp, sketch {SKETCH_TYPE}").drop("batch_id")
+
+
+def top_of_range(minutes: DataFrame, start: datetime, end: datetime, k: int = TOP_K) -> DataFrame:
+    """``rank, tag, counts`` of the whole minutes from ``start`` to before ``end``, from their sketches."""
+    inside = minutes.where((F.col("minute") >= F.lit(start)) & (F.col("minute") < F.lit(end)))
+    return sketches.sketch_top(inside.agg(sketches.merged_sketch("sketch").alias("sketch")), k)
+
+
+def top_of_last_minutes(minutes: DataFrame, length: int = 15, k: int = TOP_K) -> DataFrame:
+    """For each minute with a sketch: ``minute, rank, tag, counts`` over it and the ``length`` - 1 minutes before."""
+    by_minute = minutes.groupBy("minute").agg(sketches.merged_sketch("sketch").alias("sketch"))
+    # Each sketch counts for its own minute and the following ones, if they hold a line.
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(length - 1))).alias("ahead")
+    spread = by_minute.select("minute", "sketch", ahead).select(
+        F.timestamp_seconds(F.unix_seconds("minute") + 60 * F.col("ahead")).alias("minute"), (F.col("ahead") == 0).alias("own"), "sketch"
+    )
+    ranges = spread.groupBy("minute").agg(F.bool_or("own").alias("own"), sketches.merged_sketch("sketch").alias("sketch"))
+    return sketches.sketch_top(ranges.where("own").drop("own"), k)
 
 
 # Ranking run on each batch's per-second candidates (view ``second_totals``).
@@ -286,11 +316,6 @@ def read_snapshots(spark, root: str) -> DataFrame:
     return _snapshots(HistoryTable(f"{root}/snapshots").read(spark, SNAPSHOT_ROWS_SCHEMA))
 
 
-def approximate_top(summary: DataFrame, k: int = TOP_K) -> DataFrame:
-    """``rank, tag, counts`` from a stored frequent-items summary."""
-    return sketches.top_by_estimate(summary.where(F.col("item").isNotNull()), k)
-
-
 def timed_relay_writer(feed: DataFrame, checkpoint: str, out: str):
     """Writer of ``arrived_at, value``: the text of subscribed posts, and null for every other line.
 

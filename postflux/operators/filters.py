@@ -18,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflux.functions.text import contains_any
+from postflux.operators.terms import mentioned_terms
 
 # Subscription defaults of the trending job: English posts from the New York
 # City area, or English posts that mention '#'.
 DEFAULT_LANGUAGES = ("en",)
 DEFAULT_BOX = (-74.0, 40.0, -73.0, 41.0)
 DEFAULT_TERMS = ("#",)
+# Up to so many terms are searched for one by one inside the scan; more are looked up together.
+FEW_TERMS = 20
 
 
 def language_test(lang: Column | str = "lang", languages: Sequence[str] = DEFAULT_LANGUAGES) -> Column:
@@ -43,6 +46,8 @@ def bbox_test(
 
 
 def track_test(text: Column | str = "text", terms: Sequence[str] = DEFAULT_TERMS) -> Column:
+    if len(terms) > FEW_TERMS:
+        return F.size(mentioned_terms(text, terms)) > 0
     return contains_any(text, list(terms))
 
 

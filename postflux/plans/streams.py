@@ -243,6 +243,14 @@ def ingest_resume_after_stop(spark: SparkSession, folder: str, run_dir: str | No
     return read_sink(spark, f"{base}/topic", _RECORDS)
 
 
+def ingest_tracked_terms(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Feed messages that mention any word of the two word lists, unchanged, each with the words found."""
+    base = _dir(spark, "ingest_tracked_terms", run_dir)
+    return JB.run_tracked_ingest(
+        spark, table_path(folder, "feed_lines"), table_path(folder, "lexicon_words"), f"{base}/checkpoint", f"{base}/matches"
+    )
+
+
 def filtered_post_feed(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Parsed feed posts passing the subscription filter, landed as files by a checkpointed stream."""
     configure(spark)

@@ -3,7 +3,8 @@
 Each function starts its query, runs it (drained with ``availableNow`` by
 default, or live with a processing-time trigger for a given time), and
 returns what its sink holds.  ``python -m postflux`` exposes the same entry
-points on the command line.
+points on the command line.  ``seconds`` runs a job live for that long, after which
+it reads what has arrived; ``max_files_per_trigger`` bounds the input of a batch.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postflux.operators import feed as FD
 from postflux.operators.filters import DEFAULT_TERMS
 from postflux.operators.hashtags import TOP_K, unpack_snapshot
+from postflux.operators.terms import read_terms
 from postflux.session import configure, hadoop_path
 from postflux.sources import lexicon as L
 from postflux.sources.schemas import LEXICON_SCHEMA
@@ -45,6 +47,7 @@ def run_ingest(
     fmt: str = "kafka",
     feed_format: str = "parquet",
     seconds: float | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame | None:
     """Forward feed messages mentioning ``terms`` to ``topic``.
 
@@ -52,13 +55,34 @@ def run_ingest(
     format; for a folder the written records are returned.
     """
     configure(spark)
-    lines = read_feed_stream(spark, feed, fmt=feed_format)
+    lines = read_feed_stream(spark, feed, feed_format, max_files_per_trigger)
     _run(IG.ingest_writer(lines, topic, fmt, target, checkpoint, terms), seconds)
     if fmt == "kafka":
         return None
     return read_sink(spark, target, "key binary, value binary, topic string", fmt)
 
 
+def run_tracked_ingest(
+    spark: SparkSession,
+    feed: str,
+    terms: str,
+    checkpoint: str,
+    output: str,
+    feed_format: str = "parquet",
+    seconds: float | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Forward feed messages that mention any of thousands of terms, each with the terms found.
+
+    ``terms`` is a table whose column ``word`` lists them.  Returns ``line_id, terms, value``.
+    """
+    configure(spark)
+    listed = read_terms(spark.read.schema("word string").parquet(terms))
+    lines = read_feed_stream(spark, feed, feed_format, max_files_per_trigger)
+    _run(IG.tracked_writer(lines, listed, output, checkpoint), seconds)
+    return read_sink(spark, output, IG.TRACKED_SCHEMA)
+
+
 def run_sentiment_monitor(
     spark: SparkSession,
     topic: str,
@@ -71,6 +95,7 @@ def run_sentiment_monitor(
     scope: str = "text",
     keep_empty: bool = False,
     seconds: float | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score ``topic`` against the word lists at ``lexicon`` and return the numbered series.
 
@@ -79,7 +104,7 @@ def run_sentiment_monitor(
     """
     configure(spark)
     lookup = L.word_lookup(L.load_lexicon(spark.read.schema(LEXICON_SCHEMA).parquet(lexicon), keep_empty))
-    records = read_topic_stream(spark, topic, source, fmt=fmt, starting_offsets=starting_offsets)
+    records = read_topic_stream(spark, topic, source, fmt, starting_offsets, max_files_per_trigger)
     _run(SJ.sentiment_writer(records, lookup, checkpoint, history, scope, topic=topic), seconds)
     return SJ.series_from_history(spark, history)
 
@@ -92,12 +117,13 @@ def run_trending(
     k: int = TOP_K,
     lines_format: str = "parquet",
     seconds: float | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep running hashtag totals over the line stream at ``lines``; return the last published top-k.
 
     The stream is read with the one-column schema ``value STRING``.
     """
-    stream = read_line_stream(spark, lines, fmt=lines_format, value_only=True)
+    stream = read_line_stream(spark, lines, fmt=lines_format, value_only=True, max_files_per_trigger=max_files_per_trigger)
     _run(TR.trending_writer(stream, checkpoint, snapshots, k), seconds)
     latest = SnapshotStore(snapshots).read_latest(spark)
     if latest is None:
@@ -114,6 +140,7 @@ def run_quarantine(
     topic: str = "post-stream",
     fmt: str = "parquet",
     seconds: float | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Write the messages that cannot be used, with their reason, to the quarantine ``table``.
 
@@ -123,10 +150,10 @@ def run_quarantine(
     """
     configure(spark)
     if kind == "feed":
-        rejected = FD.quarantine_lines(read_feed_stream(spark, source, fmt=fmt))
+        rejected = FD.quarantine_lines(read_feed_stream(spark, source, fmt, max_files_per_trigger))
         schema = "line_id bigint, raw string, reason string"
     else:
-        records = read_topic_stream(spark, topic, source, fmt=fmt, starting_offsets="earliest")
+        records = read_topic_stream(spark, topic, source, fmt, "earliest", max_files_per_trigger)
         rejected = FD.quarantine_records(records, topic)
         schema = "partition int, offset bigint, reason string"
     writer = rejected.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
@@ -143,6 +170,7 @@ def run_trending_from_feed(
     k: int = TOP_K,
     feed_format: str = "parquet",
     seconds: float | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Whole hashtag job: parse and filter the feed, relay text lines to ``relay``, count, publish.
 
@@ -150,9 +178,9 @@ def run_trending_from_feed(
     text lines) and the counter (text lines to snapshots).
     """
     configure(spark)
-    feed_stream = read_feed_stream(spark, feed, fmt=feed_format)
+    feed_stream = read_feed_stream(spark, feed, feed_format, max_files_per_trigger)
     _run(TR.relay_writer(feed_stream, f"{checkpoint}/relay", relay), seconds)
-    return run_trending(spark, relay, f"{checkpoint}/counter", snapshots, k, lines_format="text", seconds=seconds)
+    return run_trending(spark, relay, f"{checkpoint}/counter", snapshots, k, lines_format="text", seconds=seconds, max_files_per_trigger=max_files_per_trigger)
 
 
 def run_sentiment_files(
@@ -163,6 +191,7 @@ def run_sentiment_files(
     checkpoint: str,
     history: str,
     seconds: float | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Score feed dumps, a folder of text files with one message a line, and return the numbered series.
 
@@ -171,7 +200,7 @@ def run_sentiment_files(
     """
     configure(spark)
     lookup = L.word_lookup(L.load_lexicon(L.read_word_lists(spark, positive, negative)))
-    posts = FD.parse_feed_lines(read_feed_stream(spark, feed, fmt="text")).where("ts is not null")
+    posts = FD.parse_feed_lines(read_feed_stream(spark, feed, "text", max_files_per_trigger)).where("ts is not null")
     _run(SJ.scores_writer(posts.select(F.col("ts").alias("timestamp"), "text"), lookup, checkpoint, history), seconds)
     return SJ.series_from_history(spark, history)
 
@@ -209,6 +238,7 @@ __all__ = [
     "run_quarantine",
     "run_sentiment_files",
     "run_sentiment_monitor",
+    "run_tracked_ingest",
     "run_trending",
     "run_trending_from_feed",
     "run_trending_live",

@@ -63,8 +63,8 @@ def top_k_per_group(
     return ranked.where(F.col("rank") <= k).select(*group, "rank", *[c for c in counts.columns if c not in group])
 
 
-def related_tags(posts: DataFrame, k: int = TOP_K, text_col: str = "text", id_col: str = "post_id") -> DataFrame:
-    """For each tag the ``k`` others found in most of its posts: ``tag, rank, related, posts``.
+def shared_posts(posts: DataFrame, text_col: str = "text", id_col: str = "post_id") -> DataFrame:
+    """``a, b, posts``: the posts that hold both tags, for every two tags of one text (``a`` before ``b``).
 
     A post counts once for a pair, however many rows hold it.  Copies are folded
     before tags are paired, and each pair is counted from one side only.
@@ -74,9 +74,13 @@ def related_tags(posts: DataFrame, k: int = TOP_K, text_col: str = "text", id_co
     )
     firsts = held.where(F.size("tags") > 1).distinct().select("post", "tags", F.posexplode("tags").alias("at", "a"))
     pairs = firsts.select("post", "a", F.explode(F.slice("tags", F.col("at") + 2, F.size("tags"))).alias("b"))
-    shared = pairs.groupBy("a", "b").agg(F.count_distinct("post").alias("posts"))
+    return pairs.groupBy("a", "b").agg(F.count_distinct("post").alias("posts"))
+
+
+def related_tags(posts: DataFrame, k: int = TOP_K, text_col: str = "text", id_col: str = "post_id") -> DataFrame:
+    """For each tag the ``k`` others found in most of its posts: ``tag, rank, related, posts``."""
     sides = F.explode(F.array(*[F.struct(F.col(x).alias("tag"), F.col(y).alias("related")) for x, y in ("ab", "ba")]))
-    both = shared.select(sides.alias("side"), "posts").select("side.*", "posts")
+    both = shared_posts(posts, text_col, id_col).select(sides.alias("side"), "posts").select("side.*", "posts")
     return top_k_per_group(both, ["tag"], k, score="posts", item="related")
 
 

@@ -86,29 +86,51 @@ def post_scores(df: DataFrame, lookup: WordLookup, keep: Sequence[str] = ("post_
     return sums.select(*keep, "positive", "negative")
 
 
-def hashtag_sentiment(df: DataFrame, lookup: WordLookup, text_col: str = "text") -> DataFrame:
-    """Per hashtag: ``posts`` carrying it and the summed hits of those posts.
+def hashtag_sentiment(df: DataFrame, lookup: WordLookup, text_col: str = "text", by: Sequence[str] = ()) -> DataFrame:
+    """Per hashtag (and group ``by``): ``posts`` carrying it, its ``counts``, and the summed hits of those posts.
 
-    A post counts once per tag even if the tag repeats in it.
+    A post's hits count once per tag even if the tag repeats in it.
     """
     # A text holds a hashtag exactly when it contains '#': the piece around it is one.
     with_id = df.where(F.col(text_col).contains("#")).select(
+        *by,
         F.monotonically_increasing_id().alias("row_id"),
-        F.array_distinct(hashtags(text_col)).alias("tags"),
+        hashtags(text_col).alias("tags"),
         text_col,
     )
-    scored = hits_by(with_id, lookup, by=["row_id", "tags"], text_col=text_col)
-    return (
-        scored.select(F.explode("tags").alias("tag"), "positive", "negative")
-        .groupBy("tag")
-        .agg(
-            F.count(F.lit(1)).alias("posts"),
-            F.sum("positive").cast("bigint").alias("positive"),
-            F.sum("negative").cast("bigint").alias("negative"),
-        )
+    scored = hits_by(with_id, lookup, by=["row_id", *by, "tags"], text_col=text_col)
+    # One row for each use of a tag, the first of which carries the post's hits.
+    uses = scored.select(*by, "tags", F.posexplode("tags").alias("at", "tag"), "positive", "negative")
+    first = F.array_position("tags", F.col("tag")) == F.col("at") + 1
+    return uses.groupBy(*by, "tag").agg(
+        F.count_if(first).alias("posts"),
+        F.count(F.lit(1)).alias("counts"),
+        F.sum(F.when(first, F.col("positive")).otherwise(0)).cast("bigint").alias("positive"),
+        F.sum(F.when(first, F.col("negative")).otherwise(0)).cast("bigint").alias("negative"),
     )
 
 
+def telling_words(df: DataFrame, lookup: WordLookup, text_col: str = "text") -> DataFrame:
+    """Unlisted words that keep company with positive or negative ones: ``word, p, n, score``.
+
+    A text is positive if it has more positive than negative hits, negative if fewer.  ``p`` and ``n``
+    count the positive and the negative texts that hold a word.  The score compares the word's odds in both, in
+    units of its standard error: far above 0 for a positive word, far below for a negative one.
+    """
+    with_id = df.select(F.monotonically_increasing_id().alias("row_id"), text_col)
+    word = F.when((F.col("token") != "") & (F.col("positive") + F.col("negative") == 0), F.col("token"))
+    texts = lexicon_flags(with_id, lookup, keep=["row_id"], text_col=text_col).groupBy("row_id").agg(
+        F.sign(F.sum("positive") - F.sum("negative")).alias("side"), F.collect_set(word).alias("words")
+    ).where("side != 0")
+    both = lambda p, n: (F.count_if(F.col("side") > 0).alias(p), F.count_if(F.col("side") < 0).alias(n))
+    words = texts.select("side", F.explode("words").alias("word")).groupBy("word").agg(*both("p", "n"))
+    # One row with the number of texts on each side goes to every task.
+    words = words.join(F.broadcast(texts.agg(*both("all_p", "all_n"))))
+    odds = lambda some, all_: F.log((F.col(some) + 0.5) / (F.col(all_) - F.col(some) + 0.5))
+    error = F.sqrt(1 / (F.col("p") + 0.5) + 1 / (F.col("n") + 0.5))
+    return words.select("word", "p", "n", ((odds("p", "all_p") - odds("n", "all_n")) / error).alias("score"))
+
+
 def bucket_hits(df: DataFrame, lookup: WordLookup, time_col: str, seconds: int = 1, text_col: str = "text") -> DataFrame:
     """``bucket``, ``posts``, ``positive``, ``negative`` per tumbling bucket of ``time_col``."""
     bucketed = df.where(F.col(text_col).isNotNull()).select(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postflux.functions.text import split_lines, strip_non_ascii as strip_text, tokenize
 from postflux.functions.time import floor_time
 from postflux.operators import filters, hashtags as tags
+from postflux.operators.events import tag_events
 from postflux.sources.tables import read_table
 
 
@@ -234,6 +235,11 @@ def related_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     return tags.related_tags(_posts(spark, folder))
 
 
+def hashtag_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashtags that belong to one event, and how many tags and posts the event has."""
+    return tag_events(_posts(spark, folder))
+
+
 def hashtag_authors(spark: SparkSession, folder: str) -> DataFrame:
     """Posts, authors and busiest author of each hashtag, to tell trends from one account's flood."""
     return tags.tag_authors(_posts(spark, folder))
@@ -262,3 +268,22 @@ totals AS (SELECT tag, count(DISTINCT post_id)::BIGINT AS posts, count(DISTINCT
 SELECT tag, posts, authors, user_id AS top_author, n::BIGINT AS top_author_posts
 FROM totals JOIN best USING (tag) WHERE place = 1
 """
+HASHTAG_EVENTS_SQL = """
+WITH RECURSIVE held AS (
+  SELECT DISTINCT rid, post_id, tag FROM (
+    SELECT rid, post_id, unnest(string_split_regex(text, '[ \\r\\n]')) AS tag
+    FROM (SELECT row_number() OVER () AS rid, post_id, text FROM post_log))
+  WHERE contains(tag, '#')),
+sizes AS (SELECT tag, count(DISTINCT post_id) AS posts FROM held GROUP BY tag),
+shared AS (SELECT x.tag AS a, y.tag AS b, count(DISTINCT x.post_id) AS n
+           FROM held x JOIN held y ON x.rid = y.rid AND x.tag <> y.tag GROUP BY ALL),
+links AS (SELECT a, b FROM shared JOIN sizes s ON s.tag = a JOIN sizes t ON t.tag = b
+          WHERE n >= 0.5 * greatest(s.posts, t.posts)),
+reach AS (SELECT a AS tag, a AS other FROM links UNION SELECT reach.tag, b FROM reach JOIN links ON a = other),
+roots AS (SELECT tag, min(other) AS root FROM reach GROUP BY tag),
+events AS (SELECT root, arg_min(tag, {'n': -posts, 'tag': tag}) AS event, count(*) AS event_tags
+           FROM roots JOIN sizes USING (tag) GROUP BY root),
+spread AS (SELECT root, count(DISTINCT post_id) AS event_posts FROM roots JOIN held USING (tag) GROUP BY root)
+SELECT event, tag, posts, event_tags, event_posts
+FROM roots JOIN sizes USING (tag) JOIN events USING (root) JOIN spread USING (root)
+"""

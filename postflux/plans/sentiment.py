@@ -94,6 +94,11 @@ def sentiment_by_hashtag(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def suggest_lexicon_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Unlisted words that keep company with positive or negative ones, to extend the word lists."""
+    return S.telling_words(_posts(spark, folder), _lookup(spark, folder))
+
+
 LOAD_LEXICON_SQL = "SELECT DISTINCT label, word FROM lexicon_words WHERE word <> ''"
 VALIDATE_LEXICON_SQL = """
 WITH w AS (SELECT label, word, count(*) AS n FROM lexicon_words GROUP BY label, word),
@@ -214,3 +219,13 @@ WITH {_FLAGS_CTE}
 SELECT word, p::INTEGER AS positive, n::INTEGER AS negative, coalesce(uses, 0)::BIGINT AS occurrences
 FROM lex LEFT JOIN (SELECT token, count(*) AS uses FROM flags GROUP BY token) ON token = word
 """
+SUGGEST_LEXICON_WORDS_SQL = f"""
+WITH {_FLAGS_CTE},
+sides AS (SELECT rid, sign(sum(positive) - sum(negative)) AS side FROM flags GROUP BY rid HAVING side <> 0),
+texts AS (SELECT count(*) FILTER (side > 0) AS p, count(*) FILTER (side < 0) AS n FROM sides),
+words AS (SELECT DISTINCT rid, token AS word FROM flags WHERE token <> '' AND positive + negative = 0),
+c AS (SELECT word, count(*) FILTER (side > 0) AS p, count(*) FILTER (side < 0) AS n FROM words JOIN sides USING (rid) GROUP BY word)
+SELECT word, c.p, c.n,
+       (ln((c.p + 0.5) / (texts.p - c.p + 0.5)) - ln((c.n + 0.5) / (texts.n - c.n + 0.5))) / sqrt(1 / (c.p + 0.5) + 1 / (c.n + 0.5)) AS score
+FROM c, texts
+"""

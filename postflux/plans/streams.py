@@ -360,6 +360,20 @@ def late_sentiment_corrections(spark: SparkSession, folder: str, run_dir: str |
     return SJ.late_corrections(_arrivals(spark, folder, _dir(spark, "late_sentiment_corrections", run_dir)))
 
 
+def trending_sentiment(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Every minute's top 8 hashtags of the post topic, with the sentiment words of the posts that carry them."""
+    base = _dir(spark, "trending_sentiment", run_dir)
+    return JB.run_trending_sentiment(
+        spark, FD.POST_TOPIC, table_path(folder, "landed_records"), table_path(folder, "lexicon_words"), f"{base}/checkpoint", f"{base}/minutes"
+    )
+
+
+def archive_topic(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """The messages of the post topic, each archived once however often it was sent."""
+    base = _dir(spark, "archive_topic", run_dir)
+    return JB.run_archive(spark, FD.POST_TOPIC, table_path(folder, "landed_records"), f"{base}/checkpoint", f"{base}/archive")
+
+
 def _arrivals(spark: SparkSession, folder: str, base: str) -> DataFrame:
     configure(spark)
     records = read_landed_stream(spark, table_path(folder, "landed_records"))
@@ -426,3 +440,7 @@ r AS (SELECT minute, row_number() OVER (PARTITION BY minute ORDER BY growth DESC
              counts::BIGINT AS counts, growth::BIGINT AS growth FROM g WHERE growth > 0)
 SELECT * FROM r WHERE rank <= 8
 """
+ARCHIVE_TOPIC_SQL = """
+SELECT partition, min("offset") AS "offset", timestamp, arg_min(arrived_at, "offset") AS arrived_at, key, value, count(*) AS copies
+FROM landed_records WHERE topic = 'post-stream' GROUP BY partition, key, value, timestamp
+"""

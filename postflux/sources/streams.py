@@ -7,6 +7,8 @@ checkpoint, so a restart never re-reads finished files.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,23 +79,55 @@ def read_feed_stream(
     return _file_stream(spark, path, FEED_LINE_SCHEMA, fmt, max_files_per_trigger)
 
 
+#: ``earliest``, ``latest``, or the first offset to read of each partition.
+Offsets = str | Mapping[int, int]
+
+
+def _from_offsets(records: DataFrame, stored: DataFrame, starting: Offsets, starts: str | None) -> DataFrame:
+    """``records`` from their starting offsets on, as a filter that the scan applies.
+
+    The offsets of the first run are kept in the folder ``starts``, so that a restart doesn't
+    start later than the run before it ended.
+    """
+    if starting == "earliest":
+        return records
+    spark = records.sparkSession
+    if starting == "latest":
+        first = stored.groupBy("partition").agg((F.max("offset") + 1).alias("offset"))
+    else:
+        first = spark.createDataFrame(list(starting.items()), "partition int, offset bigint")
+    if starts:
+        fs, done, _ = hadoop_path(spark, f"{starts}/_SUCCESS")
+        if not fs.exists(done):
+            first.coalesce(1).write.mode("overwrite").parquet(starts)
+        first = spark.read.schema("partition int, offset bigint").parquet(starts)
+    keep = F.lit(True)
+    for partition, offset in first.collect():  # partitions not named are read from their start
+        keep = keep & ((F.col("partition") != partition) | (F.col("offset") >= offset))
+    return records.where(keep)
+
+
 def read_topic_stream(
     spark: SparkSession,
     topic: str,
     source: str,
     fmt: str = "kafka",
-    starting_offsets: str = "latest",
+    starting_offsets: Offsets = "latest",
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    starts: str | None = None,
+    schema: StructType = TOPIC_RECORD_SCHEMA,
 ) -> DataFrame:
     """Subscribe to ``topic`` and return records with the standard record schema.
 
-    With ``fmt="kafka"`` ``source`` is the broker list and ``starting_offsets``
-    is ``earliest`` for replays or ``latest`` for live runs.  Any other format
-    reads stored records (files with the same record schema) from the folder or
-    file ``source``; stored records are always read from the start.
+    ``starting_offsets`` is ``earliest`` for replays, ``latest`` for live runs, or the first
+    offset of each partition.  With ``fmt="kafka"`` ``source`` is the broker list.  Any other
+    format reads stored records (files with the columns of ``schema``) from the folder or file
+    ``source``; give a restartable job a folder ``starts`` that remembers where its first run began.
     """
     if fmt == "kafka":
+        if not isinstance(starting_offsets, str):
+            starting_offsets = json.dumps({topic: {str(p): o for p, o in starting_offsets.items()}})
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", source)
@@ -105,8 +139,10 @@ def read_topic_stream(
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         records = reader.load()
     else:
-        records = _file_stream(spark, source, TOPIC_RECORD_SCHEMA, fmt, max_files_per_trigger)
-    return records.where(F.col("topic") == topic).select(*TOPIC_RECORD_SCHEMA.fieldNames())
+        records = _file_stream(spark, source, schema, fmt, max_files_per_trigger)
+        stored = spark.read.schema(schema).format(fmt).load(source).where(F.col("topic") == topic)
+        records = _from_offsets(records, stored, starting_offsets, starts)
+    return records.where(F.col("topic") == topic).select(*schema.fieldNames())
 
 
 def read_landed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

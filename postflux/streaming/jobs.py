@@ -21,8 +21,9 @@ from postflux.operators.hashtags import TOP_K, unpack_snapshot
 from postflux.operators.terms import read_terms
 from postflux.session import configure, hadoop_path
 from postflux.sources import lexicon as L
-from postflux.sources.schemas import LEXICON_SCHEMA
-from postflux.sources.streams import read_feed_stream, read_line_stream, read_topic_stream
+from postflux.sources.schemas import LANDED_RECORD_SCHEMA, LEXICON_SCHEMA
+from postflux.sources.streams import Offsets, read_feed_stream, read_line_stream, read_topic_stream
+from postflux.streaming import archive as AR
 from postflux.streaming import ingest as IG
 from postflux.streaming import sentiment as SJ
 from postflux.streaming import trending as TR
@@ -104,7 +105,7 @@ def run_sentiment_monitor(
     """
     configure(spark)
     lookup = L.word_lookup(L.load_lexicon(spark.read.schema(LEXICON_SCHEMA).parquet(lexicon), keep_empty))
-    records = read_topic_stream(spark, topic, source, fmt, starting_offsets, max_files_per_trigger)
+    records = read_topic_stream(spark, topic, source, fmt, starting_offsets, max_files_per_trigger, starts=f"{checkpoint}-start")
     _run(SJ.sentiment_writer(records, lookup, checkpoint, history, scope, topic=topic), seconds)
     return SJ.series_from_history(spark, history)
 
@@ -131,6 +132,55 @@ def run_trending(
     return unpack_snapshot(latest)
 
 
+def run_archive(
+    spark: SparkSession,
+    topic: str,
+    source: str,
+    checkpoint: str,
+    archive: str,
+    starting_offsets: Offsets = "earliest",
+    fmt: str = "parquet",
+    seconds: float | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Keep the messages of ``topic`` in the table ``archive``, each once however often it was sent.
+
+    ``source`` holds landed records, with the time each reached the broker.  A first run starts at
+    ``starting_offsets``; later ones go on where the last one ended.
+    """
+    records = read_topic_stream(
+        spark, topic, source, fmt, starting_offsets, max_files_per_trigger, starts=f"{checkpoint}-start", schema=LANDED_RECORD_SCHEMA
+    )
+    _run(AR.archive_writer(records, checkpoint, archive), seconds)
+    return AR.read_archive(spark, archive)
+
+
+def run_trending_sentiment(
+    spark: SparkSession,
+    topic: str,
+    source: str,
+    lexicon: str,
+    checkpoint: str,
+    output: str,
+    k: int = TOP_K,
+    fmt: str = "parquet",
+    seconds: float | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Live monitor of a topic: each minute's top hashtags and the sentiment words of the posts that carry them.
+
+    ``trending.read_minute_sentiment`` reads the minutes at any time, also while the job runs.
+    """
+    configure(spark)
+    lookup = L.word_lookup(L.load_lexicon(spark.read.schema(LEXICON_SCHEMA).parquet(lexicon)))
+    records = read_topic_stream(spark, topic, source, fmt, "earliest", max_files_per_trigger, schema=LANDED_RECORD_SCHEMA)
+    try:
+        _run(TR.minute_sentiment_writer(records, lookup, checkpoint, output, topic), seconds)
+    finally:
+        lookup.release()
+    return TR.read_minute_sentiment(spark, output, k)
+
+
 def run_quarantine(
     spark: SparkSession,
     source: str,
@@ -234,6 +284,7 @@ def run_trending_live(
 
 
 __all__ = [
+    "run_archive",
     "run_ingest",
     "run_quarantine",
     "run_sentiment_files",
@@ -242,4 +293,5 @@ __all__ = [
     "run_trending",
     "run_trending_from_feed",
     "run_trending_live",
+    "run_trending_sentiment",
 ]

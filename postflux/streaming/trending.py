@@ -24,8 +24,10 @@ from postflux.functions.time import floor_time
 from postflux.operators import feed as FD
 from postflux.operators import running_topk, sketches
 from postflux.operators.filters import subscription_test
-from postflux.operators.hashtags import TOP_K, hashtag_counts, snapshot_payload, unpack_snapshot
+from postflux.operators.hashtags import TOP_K, hashtag_counts, snapshot_payload, top_k_per_group
+from postflux.operators.sentiment import hashtag_sentiment
 from postflux.session import use_rocksdb_state
+from postflux.sources.lexicon import WordLookup
 from postflux.streaming.per_batch import batch_sql, reported
 from postflux.streaming.sinks import HistoryTable, SnapshotStore, TotalsTable
 
@@ -136,6 +138,30 @@ def _sketches(root: str, by: tuple[str, ...] = ()) -> HistoryTable:
     return HistoryTable(root, combine=merged)
 
 
+MINUTE_SENTIMENT_SCHEMA = "minute timestamp, tag string, counts bigint, positive bigint, negative bigint"
+
+
+def _minute_sums(rows: DataFrame) -> DataFrame:
+    sums = [F.sum(c).cast("bigint").alias(c) for c in ("counts", "positive", "negative")]
+    return rows.groupBy("minute", "tag").agg(*sums, F.max("batch_id").alias("batch_id"))
+
+
+def minute_sentiment_writer(records: DataFrame, lookup: WordLookup, checkpoint: str, table: str, topic: str = FD.POST_TOPIC):
+    """Writer that keeps, for each minute of arrival and hashtag, its uses and the sentiment words of the posts that carry it."""
+    history = HistoryTable(table, combine=_minute_sums)
+    posts = FD.topic_posts(records, topic, keep=["arrived_at"]).select(floor_time("arrived_at", 60).alias("minute"), "text")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        history.append(hashtag_sentiment(batch, lookup, by=["minute"]).drop("posts"), batch_id)
+
+    return posts.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+
+
+def read_minute_sentiment(spark: SparkSession, table: str, k: int = TOP_K) -> DataFrame:
+    """``minute, rank, tag, counts, positive, negative`` of each minute's ``k`` most used hashtags."""
+    return top_k_per_group(_minute_sums(HistoryTable(table).read(spark, MINUTE_SENTIMENT_SCHEMA)).drop("batch_id"), ["minute"], k)
+
+
 def approximate_trending_writer(lines: DataFrame, checkpoint: str, summaries: str):
     """Writer of a running top-k whose state is a few fixed-size sketches, however many distinct tags there are."""
     table = _sketches(summaries)

@@ -5,7 +5,7 @@ import datetime
 
 import duckdb
 
-TABLES = ["post_log", "feed_lines", "topic_records", "relay_lines", "lexicon_words"]
+TABLES = ["post_log", "feed_lines", "topic_records", "relay_lines", "lexicon_words", "landed_records"]
 
 
 def norm(v):

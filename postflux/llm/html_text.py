@@ -14,11 +14,13 @@ import hashlib
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,7 +38,8 @@ ROLES = frozenset(
     "ad ads advert advertisement adsense sponsor sponsored banner promo menu nav navbar navigation main-nav site-nav breadcrumb"
     " breadcrumbs sidebar footer site-footer page-footer header site-header page-header masthead cookie cookies cookie-banner"
     " cookie-notice consent notice popup modal newsletter newsletter-signup subscribe share sharing share-buttons social"
-    " social-links related related-posts related-articles comment comments comment-list replies respond".split()
+    " social-links related related-posts related-articles comment comments comment-list commentlist comments-area comment-section comments-section comment-form"
+    " disqus disqus_thread fb-comments replies respond".split()
 )
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -46,8 +49,13 @@ ARTICLE = ("article", "main")
 #: The share of a node's varying text that its largest child needs to be the region instead, and that a marked one needs.
 MOST, MOST_MARKED = 0.7, 0.5
 
-_TOKENS = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.DOTALL)
-_MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+#: Levels of a page's tree; what is nested deeper stays as blocks of the last level.
+LEVELS = 150
+
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+#: The rest of a tag; a ">" within quotes doesn't end it.  Nothing is read twice, even if a quote is never closed.
+_REST = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
+_MARKS = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 
 
 class Node:
@@ -63,54 +71,99 @@ class Node:
         return [c for c in self.content if isinstance(c, Node)]
 
 
+def _tokens(page: str) -> Iterator[tuple[str, str, str, str]]:
+    """Text, or a tag's slash, name and attributes, one after the other; each character is read a few times at most."""
+    at, last, quoted = 0, page.rfind(">"), True
+    while at < len(page):
+        start = page.find("<", at)
+        if start < 0:
+            yield page[at:], "", "", ""
+            return
+        if start > at:
+            yield page[at:start], "", "", ""
+        if page.startswith("<!--", start):
+            end = page.find("-->", start + 4)
+            at = end + 3 if end >= 0 else len(page)
+        elif start > last:  # no tag ends from here on
+            yield "<", "", "", ""
+            at = start + 1
+        elif page[start + 1] in "!?":
+            at = page.find(">", start) + 1
+        elif tag := _TAG.match(page, start):
+            rest = _REST.match(page, tag.end()) if quoted else None
+            quoted = rest is not None  # after a quote that never ends, quotes no longer count
+            at = rest.end() if rest else page.find(">", tag.end()) + 1
+            name = tag[2].lower()
+            yield "", tag[1], name, page[tag.end() : at - 1]
+            if name in SILENT and name != "head" and not tag[1]:
+                end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(page, at)
+                at = end.end() if end else len(page)
+        else:
+            yield "<", "", "", ""
+            at = start + 1
+
+
+def _names(tag: str, marks: str) -> str:
+    """Names that tell what an element is for: its classes and role; of ids, which a page may have for itself, only known roles."""
+    names = []
+    # Page-wide classes differ from page to page and say nothing of the element's role.
+    for kind, *values in _MARKS.findall(marks) if marks and tag not in ("html", "body") else ():
+        some = "".join(values).split()
+        names += [n for n in some if n.lower() in ROLES] if kind.lower() == "id" else some
+    return " ".join(dict.fromkeys(re.sub(r"[0-9]+", "#", n) for n in names))
+
+
 def parse(page: str | None) -> Node:
     """The tree of block elements; inline elements melt into the text around them."""
     root = Node("", "")
-    stack, words = [root], []
+    stack, words, opened = [root], [], Counter()
 
     def flush() -> None:
         if text := " ".join(html.unescape("".join(words)).split()):
             stack[-1].content.append(text)
         words.clear()
 
-    page, at = page or "", 0
-    while m := _TOKENS.match(page, at):
-        at = m.end()
-        closing, tag, marks, text = m.groups()
+    def close(depth: int) -> None:
+        opened.subtract(node.tag for node in stack[depth:])
+        del stack[depth:]
+
+    for text, closing, tag, marks in _tokens(page or ""):
         if text:
             words.append(text)
-        if not tag:
+        if not tag or tag in SILENT and tag != "head":
             continue
-        tag = tag.lower()
         if tag in INLINE:
             if tag == "br":
                 words.append(" ")
             continue
-        if tag in SILENT and tag != "head" and not closing:
-            end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
-            continue
         flush()
         if closing:
-            for depth in range(len(stack) - 1, 0, -1):
-                if stack[depth].tag == tag:
-                    del stack[depth:]
-                    break
+            if opened[tag] > 0:
+                close(next(d for d in range(len(stack) - 1, 0, -1) if stack[d].tag == tag))
             continue
         # A new block ends an open paragraph, and an item the item before it.
         while len(stack) > 1 and (stack[-1].tag == "p" or stack[-1].tag == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
-            stack.pop()
-        names = " ".join(filter(None, (x for g in _MARKS.findall(marks) for x in g))) if marks else ""
-        # Page-wide classes differ from page to page and say nothing of the element's role.
-        names = "" if tag in ("html", "body") else names
-        node = Node(tag, f"{tag} {re.sub(r'[0-9]+', '#', names)}".strip())
-        stack[-1].content.append(node)
-        if tag not in VOID:
-            stack.append(node)
+            close(len(stack) - 1)
+        if len(stack) < LEVELS:
+            node = Node(tag, f"{tag} {_names(tag, marks)}".strip())
+            stack[-1].content.append(node)
+            if tag not in VOID:
+                stack.append(node)
+                opened[tag] += 1
     flush()
     return root
 
 
+@lru_cache(100_000)
+def common(a: str, b: str) -> str:
+    """The signature of both elements: their tag and the names that both have; empty if they are of different kinds."""
+    if a == b:
+        return a
+    (tag, *names), (other, *others) = a.split(" "), b.split(" ")
+    shared = [n for n in names if n in others]
+    return " ".join([tag, *shared]) if tag == other and shared else ""
+
+
 def _is_around(sign: str) -> bool:
     tag, _, names = sign.partition(" ")
     return tag in AROUND or not ROLES.isdisjoint(names.lower().split())
@@ -130,7 +183,7 @@ def template_of(node: Node) -> Template:
     children: list[Template] = []
     for child in node.children():
         new = template_of(child)
-        if children and children[-1][0] == new[0]:
+        if children and common(children[-1][0], new[0]):
             children[-1] = merged(children[-1], new, repeated=True)
         else:
             children.append(new)
@@ -161,7 +214,7 @@ def aligned(a: list[Template], b: list[Template]) -> list[tuple[Template | None,
 
 def matches(a: Template, b: Template) -> int:
     """Simple tree matching: the nodes that two trees have in common, roots first."""
-    if a[0] != b[0]:
+    if a[0] != b[0] and not common(a[0], b[0]):
         return 0
     return 1 + sum(matches(x, y) for x, y in aligned(a[3], b[3]) if x and y)
 
@@ -173,8 +226,8 @@ def merged(a: Template, b: Template, repeated: bool = False) -> Template:
     """
     children = [merged(x, y, repeated) if x and y else x or y for x, y in aligned(a[3], b[3])]
     if repeated:
-        return [a[0], a[1] | b[1], a[2] + b[2], children, max(a[4], b[4])]
-    return [a[0], {k: n for k, n in a[1].items() if k in b[1]}, a[2] + b[2], children, a[4] + b[4]]
+        return [common(a[0], b[0]), a[1] | b[1], a[2] + b[2], children, max(a[4], b[4])]
+    return [common(a[0], b[0]), {k: n for k, n in a[1].items() if k in b[1]}, a[2] + b[2], children, a[4] + b[4]]
 
 
 def content_region(template: Template) -> tuple[list[str], set[str]]:
@@ -231,7 +284,7 @@ def main_text(page: Node, region: tuple[list[str], set[str]]) -> str:
     def find(path: list[str]) -> list[Node]:
         roots = [page]
         for sign in path:
-            roots = [c for r in roots for c in r.children() if c.sign == sign]
+            roots = [c for r in roots for c in r.children() if c.sign == sign or common(c.sign, sign)]
         return roots
 
     path, fixed = region
@@ -290,22 +343,19 @@ def extract(pages: DataFrame) -> DataFrame:
     host, and repeated rows each get their text.  An old ``text`` column is replaced.
     """
     pages = pages.drop("text")
-    names = pages.columns
     # Written down, so that Spark knows their size: small templates are broadcast and pages never move,
     # larger ones are joined by host, where adaptive execution splits hot hosts.
     templates = stored(induce(pages.select(_host().alias("host"), "html")), "templates")
-    templates = templates.select(F.struct("template").alias("_site"), F.col("host").alias("_host"))
-    joined = pages.join(templates, _host() == F.col("_host")).select(*names, "_site")
+    joined = pages.select(F.struct("*").alias("row"), _host().alias("host")).join(templates, "host").select("row", "template")
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         region = lru_cache(1_000)(lambda template: content_region(json.loads(template)))
         for part in parts:
-            sites = part.column("_site").to_pylist()
-            rows = zip(part.column("html").to_pylist(), sites, strict=True)
-            texts = [main_text(parse(page), region(site["template"])) for page, site in rows]
-            yield part.select(names).append_column("text", pa.array(texts, pa.string()))
+            rows = zip(pc.struct_field(part.column("row"), "html").to_pylist(), part.column("template").to_pylist(), strict=True)
+            texts = [main_text(parse(page), region(template)) for page, template in rows]
+            yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    return joined.mapInArrow(batches, T.StructType([*pages.schema, T.StructField("text", T.StringType())]))
+    return joined.mapInArrow(batches, T.StructType().add("row", pages.schema).add("text", "string")).select("row.*", "text")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

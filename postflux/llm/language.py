@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,7 +25,7 @@ from postflux.llm.common import table
 
 #: Bytes of the longest context.
 ORDER = 4
-#: Texts that each language is learned from, at most.
+#: Texts that each language is learned from, about.
 SAMPLE = 1_000
 #: Strings seen less often in a language are left out of its tree.
 SEEN = 2
@@ -134,13 +134,13 @@ class Trees:
 def learn(docs: DataFrame, sample: int = SAMPLE) -> Trees | None:
     """The trees of all languages in ``docs`` (``doc_id``, ``text``, ``lang``); None if no text has a label.
 
-    Each language is learned from ``sample`` whole texts, drawn by a hash of their ids.
+    Each language is learned from about ``sample`` whole texts, drawn by a hash.
     """
     labelled = docs.where("lang is not null and octet_length(text) > 0")
-    drawn = labelled.select("lang", "doc_id").withColumn(
-        "place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    )
-    some = labelled.join(drawn.where(F.col("place") <= sample).select("lang", "doc_id").distinct(), ["lang", "doc_id"], "left_semi")
+    # A hash below its language's limit draws a text; the limits, one row a language, go to every task.
+    sizes = labelled.groupBy(F.col("lang").alias("of")).agg(F.count("*").alias("texts"))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) < F.lit(sample << 40) / F.col("texts")
+    some = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("of")).where(drawn)
     counts = some.select("lang", F.col("text").cast("binary").alias("data")).mapInArrow(_counts, "lang string, string long, n long")
     seen = counts.groupBy("lang", "string").agg(F.sum("n").alias("n")).where(F.col("n") >= SEEN).toPandas()
     return Trees(seen) if len(seen) else None

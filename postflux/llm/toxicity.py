@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import ahocorasick
@@ -25,8 +26,6 @@ from postflux.llm.common import stored, table
 
 #: Labelled rows that the lexicon and the curve are fitted on, at most.
 TRAINING_ROWS = 12_000
-#: Learned terms, at most.
-LEXICON_SIZE = 5_000
 #: Different neighbours that a term must have in toxic texts, so that copies of one text teach nothing.
 MIN_CONTEXTS = 6
 #: How much likelier a learned term must be in toxic texts, as a natural logarithm.
@@ -111,13 +110,14 @@ class Scorer:
                 if whole and weight > hits.get(start, (0.0, ""))[0]:
                     hits[start] = (weight, symbol)
         total = most = 0.0
+        # Where clauses begin; the last one ends with the text.
+        ends = [0, *(m.end() for m in _CLAUSE_END.finditer(text)), len(text) + 1] if hits else []
         done = -1
         for at in sorted(hits):
             if at < done:
                 continue
-            begin = max((m.end() for m in _CLAUSE_END.finditer(text, max(0, at - 300), at)), default=max(0, at - 300))
-            end = _CLAUSE_END.search(text, at)
-            done = end.start() if end else len(text)
+            clause_no = bisect_right(ends, at)
+            begin, done = ends[clause_no - 1], ends[clause_no] - 1
             state, clause, read = 0, 0.0, []
             for m in _WORD.finditer(text, begin, done):
                 weight, symbol = hits.get(m.start(), (0.0, _CLASSES.get(m[0], OTHER)))
@@ -150,8 +150,8 @@ def learn_lexicon(labelled: DataFrame) -> list[tuple[str, bool, float]]:
     base = math.log((shares[0] or 1) / (shares[1] or 1))
     odds = F.log((F.col("p") + 0.5) / (F.col("n") + 0.5)) - base
     strong = counts.select("t", "p", odds.alias("odds")).where((F.col("p") >= MIN_CONTEXTS) & (F.col("odds") >= MIN_LOG_ODDS))
-    best = strong.orderBy(F.desc("odds"), "t").limit(LEXICON_SIZE).collect()
-    return [(r["t"][0], r["t"][1], float(r["odds"])) for r in best]
+    # The sample is bounded, and so are its terms.
+    return [(r["t"][0], r["t"][1], float(r["odds"])) for r in strong.orderBy(F.desc("odds"), "t").collect()]
 
 
 def weigh(docs: DataFrame, lexicon: list[tuple[str, bool, float]]) -> DataFrame:

@@ -8,6 +8,7 @@ step's input, so a failed run can go on from the last finished step.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,12 @@ def benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with surrogates for personal data; ``PII_KEY`` holds the secret key."""
-    replaced = pii.pseudonymise(docs, os.environ.get("PII_KEY", pii.SAMPLE_KEY)).drop("entities")
+    """All documents, with surrogates for personal data.
+
+    ``PII_KEY`` holds the secret key.  Without it each run draws a key that nobody keeps, so
+    surrogates can't be undone, and differ from those of other runs.
+    """
+    replaced = pii.pseudonymise(docs, os.environ.get("PII_KEY") or secrets.token_hex(16)).drop("entities")
     return replaced.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

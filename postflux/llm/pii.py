@@ -12,8 +12,10 @@ so distinctness and coreference hold without any exchange between tasks.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -41,40 +43,91 @@ ALPHABETS = (
 )
 _ALPHABET = {letter: alphabet for alphabet in ALPHABETS for letter in alphabet}
 HEX = "0123456789abcdef"
+#: Characters that are replaced together.
+PART = 64
 CODE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
-#: Forms of address before a name.
-TITLES = ("Mr", "Mrs", "Ms", "Miss", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа")
+#: What stands before a name: forms of address, and phrases people introduce themselves with.
+TITLES = (
+    "Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа",
+    "My name is", "my name is", "Mein Name ist", "mein Name ist", "Je m'appelle", "je m'appelle", "Me llamo", "me llamo",
+)
+#: Small words within a surname.
+PARTICLES = frozenset("da de del della der di do dos du la le ten ter van von y zu".split())
+#: What access tokens of common services begin with.
+TOKENS = r"gh[opsru]_|github_pat_|glpat-|xox[abprs]-|sk-|AIza"
 
 PATTERNS: dict[str, re.Pattern] = {
-    "email": re.compile(r"(?<![\w.+-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
+    "email": re.compile(r"(?<![\w.+%-])[\w.+%-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"),
     "secret": re.compile(
-        r"\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|token|secret|api_?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<value>[\w+/-]{8,})"
+        rf"\bAKIA[0-9A-Z]{{16}}\b|\b(?:{TOKENS})[\w-]{{16,}}"
+        r"|(?i:\b(?:password|passwd|token|secret|api_?key)\b[\"']?\s*[=:]\s*[\"']?)(?P<value>[\w+/-]{8,})"
     ),
     "ip": re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\w|\.\d)"),
+    "ipv6": re.compile(r"(?<![\w:.])[0-9A-Fa-f]{1,4}:[0-9A-Fa-f:]{2,34}(?![\w:])"),
     "iban": re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
     "card": re.compile(r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"),
-    "phone": re.compile(r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])"),
+    # With a country code or a leading 0 any grouping will do; without them, that of North America.
+    "phone": re.compile(
+        r"(?<![\w.+-])(?:\+\d(?:[ ./()-]{0,2}\d){7,14}|\(?0\d{1,4}[ )./-]{1,2}\d(?:[ ./-]?\d){4,8})(?![\w-]|[.:/]\d)"
+        r"|(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])"
+    ),
     "number": re.compile(r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"),
-    "name": re.compile(rf"\b(?:{'|'.join(TITLES)})\.? (?P<value>[^\W\d_]+(?: [^\W\d_]+)?)"),
+    "name": re.compile(rf"\b(?:{'|'.join(TITLES)})\.? (?P<value>[^\W\d_]+)"),
 }
-
-
-def permuted(number: int, size: int, key: bytes) -> int:
+_NEXT_NAME = re.compile(r"([ '’-])([^\W\d_]+)")
+
+
+def _name_end(text: str, start: int, end: int) -> int:
+    """Where the name ends whose first word is given; ``start`` if the word is no name."""
+    if text[start].islower():
+        return start
+    at = end
+    # In scripts without capitals nothing tells where a name ends, so one word is taken.
+    while text[start].isupper() and (more := _NEXT_NAME.match(text, at)):
+        at = more.end()
+        if more[2][0].isupper():
+            end = at
+        elif more[2] not in PARTICLES:
+            break
+    return end
+
+
+def _is_kind(kind: str, value: str) -> bool:
+    """What a pattern alone can't tell."""
+    if kind == "ipv6":
+        try:
+            return bool(ipaddress.IPv6Address(value)) and any(c.isdigit() for c in value)
+        except ValueError:
+            return False
+    if kind == "phone" and value.lstrip("(")[0] == "0":
+        return 9 <= sum(map(str.isdigit, value)) <= 12 and not re.match(r"\d\d([./-])\d\d\1\d{4}", value)
+    return True
+
+
+def _mixed(number: int, size: int, key: bytes, turns: Iterable[int]) -> int:
     """A keyed permutation of 0 to ``size`` - 1: a Feistel network, walked until it lands inside."""
     half = max(1, (size - 1).bit_length() + 1 >> 1)
     mask, width = (1 << half) - 1, half + 7 >> 3
     while True:
         left, right = number >> half, number & mask
-        for turn in range(6):
+        for turn in turns:
             seed = key + bytes([turn]) + size.to_bytes(size.bit_length() + 7 >> 3, "big") + right.to_bytes(width, "big")
             left, right = right, left ^ int.from_bytes(hashlib.shake_128(seed).digest(width), "big") & mask
-        number = left << half | right
+        number = right << half | left  # with the halves swapped, the turns in reverse order undo it
         if number < size:
             return number
 
 
+def permuted(number: int, size: int, key: bytes) -> int:
+    """A keyed permutation of 0 to ``size`` - 1 that leaves nothing in its place: one step along a secret circle."""
+    return _mixed((_mixed(number, size, key, range(6)) + 1) % size, size, key, range(5, -1, -1))
+
+
 def _swapped(places: list[str], value: str, key: bytes) -> str:
     """``value`` with the letter at each place changed within the letters given for it; '' keeps it."""
+    if len(value) > PART:  # long values part by part, as numbers of any length would take too long
+        parts = range(0, len(value), PART)
+        return "".join(_swapped(places[i : i + PART], value[i : i + PART], key + i.to_bytes(8, "big")) for i in parts)
     number, size = 0, 1
     for letter, letters in zip(value, places, strict=True):
         if letters:
@@ -102,6 +155,9 @@ def _email(value: str, key: bytes) -> str:
 def _secret(value: str, key: bytes) -> str:
     if value.startswith("AKIA"):
         return "AKIA" + _swapped([CODE] * (len(value) - 4), value[4:], key)
+    if known := re.match(TOKENS, value):
+        rest = value[known.end() :]
+        return known[0] + _swapped([_ALPHABET.get(c, "") for c in rest], rest, key)
     if set(value) <= set(HEX):
         return _swapped([HEX] * len(value), value, key)
     return _swapped([_ALPHABET.get(c, "") for c in value], value, key)
@@ -121,6 +177,15 @@ def _ip(value: str, key: bytes) -> str:
     return ".".join(reversed(out))
 
 
+def _ipv6(value: str, key: bytes) -> str:
+    # A group begins with 0 if and only if it did before.
+    digits = HEX if value == value.lower() else HEX.upper()
+    value = value if digits == HEX else value.upper()
+    first = lambda i: i == 0 or value[i - 1] == ":"
+    places = ["" if c == ":" or first(i) and c == "0" else digits[first(i) :] for i, c in enumerate(value)]
+    return _swapped(places, value, key)
+
+
 def _checksum(digits: str) -> int:
     return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10
 
@@ -146,15 +211,25 @@ def _iban(value: str, key: bytes) -> str:
     return value[:2] + _swapped([_ALPHABET.get(c, "") for c in value[2:]], value[2:], key)
 
 
+@lru_cache(10_000)
+def _letters(letter: str) -> str:
+    """The letters that may stand for one of a name, in whatever script."""
+    if letter in _ALPHABET or not letter.isalpha():
+        return _ALPHABET.get(letter, "")
+    kind, first = unicodedata.category(letter), ord(letter) & ~0x7F
+    return "".join(c for c in map(chr, range(first, first + 128)) if unicodedata.category(c) == kind and c not in _ALPHABET)
+
+
 def _name(value: str, key: bytes) -> str:
     # Each name has its own surrogate, so relatives keep a common surname; a given name keeps its last letter.
-    names = value.split(" ")
-    places = lambda n, given: [_ALPHABET.get(c, "") for c in n[: len(n) - given]] + [""] * given
-    return " ".join(_swapped(places(n, len(names) > 1 and i == 0), n, key) for i, n in enumerate(names))
+    names = re.split(r"([ '’-])", value)
+    places = lambda n, given: [_letters(c) for c in n[: len(n) - given]] + [""] * given
+    given = lambda i, n: i == 0 and len(names) > 1 and len(n) > 2
+    return "".join(n if n in PARTICLES else _swapped(places(n, given(i, n)), n, key) for i, n in enumerate(names))
 
 
 MAKERS: dict[str, Callable[[str, bytes], str]] = {
-    "email": _email, "secret": _secret, "ip": _ip, "iban": _iban,
+    "email": _email, "secret": _secret, "ip": _ip, "ipv6": _ipv6, "iban": _iban,
     "card": _card, "phone": _digits, "number": _digits, "name": _name,
 }
 
@@ -175,10 +250,12 @@ def replaced(text: str, key: str) -> tuple[str, list[dict]]:
                 continue
             for m in pattern.finditer(text):
                 start, end = m.span("value") if pattern.groupindex and m["value"] else m.span()
-                if kind == "name":  # only capitalised words are names
-                    names = text[start:end].split(" ")
-                    named = [n for i, n in enumerate(names) if n[0].isupper() and all(x[0].isupper() for x in names[:i])]
-                    end = start + len(" ".join(named))
+                if kind == "name":
+                    if taken[start]:  # within the name before
+                        continue
+                    end = _name_end(text, start, end)
+                if end > start and not _is_kind(kind, text[start:end]):
+                    continue
                 if end > start and not any(taken[start:end]):
                     taken[start:end] = b"\1" * (end - start)
                     spans.append((start, end, kind))
@@ -212,12 +289,14 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
 
 def clashes(pseudonymised: DataFrame) -> DataFrame:
-    """Surrogates that stand for more than one entity of a kind: none, unless two differ in case alone."""
-    pairs = pseudonymised.select(F.explode("entities").alias("e")).select("e.kind", "e.value", "e.surrogate").distinct()
+    """Surrogates that stand for more than one entity of a kind (upper and lower case aside): none should."""
+    pairs = pseudonymised.select(F.explode("entities").alias("e")).select("e.kind", F.lower("e.value").alias("value"), "e.surrogate").distinct()
     return pairs.groupBy("kind", "surrogate").agg(F.count("*").alias("n_values")).where("n_values > 1")
 
 
 def private_data(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with surrogates for its personal data, and how many there are."""
     docs = pseudonymise(table(spark, folder, "documents").select("doc_id", "text"), SAMPLE_KEY)
+    if not clashes(docs).isEmpty():
+        raise ValueError("two entities have one surrogate; choose another key")
     return docs.select("doc_id", "text", F.size("entities").cast("long").alias("n_entities"))

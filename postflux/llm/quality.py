@@ -25,10 +25,10 @@ MIN_CHARS_COMPARED = 200
 MIN_WORDS_COMPARED = 50
 #: A distance is far out when it lies so many interquartile ranges above the upper quartile of its language.
 FAR_OUT = 3
-#: With fewer different distances than this a language shows no spread, and the widest limits hold.
-MIN_SPREAD = 20
+#: What a language's limits start from, and how many different distances it takes to outweigh that.
 WIDEST_CHAR_DISTANCE = 0.35
 WIDEST_WORD_DISTANCE = 0.75
+START_WEIGHT = 20
 
 #: Character classes of the first histogram, counted in this order; the last slot has what is in none of them.
 CLASSES = (r"\p{Ll}", SPACE, r"\p{Lu}", r"[.,;:!?'\"()\-]", r"[0-9]")
@@ -136,11 +136,11 @@ def distances(shares: Column, reference: Column) -> Column:
     )
 
 
-def _limit(distance: str, widest: float) -> Column:
-    """The largest distance that is still usual in a group."""
-    quartiles = F.percentile_approx(distance, [0.25, 0.75])
-    far = quartiles[1] + FAR_OUT * (quartiles[1] - quartiles[0])
-    return F.when(F.count(distance) >= MIN_SPREAD, far).otherwise(widest)
+def _limit(distance: str, start: float) -> Column:
+    """The largest distance that is still usual in a group: the more distances it has, the more their spread decides."""
+    quartiles, n = F.percentile_approx(distance, [0.25, 0.75]), F.count(distance)
+    far = F.coalesce(quartiles[1] + FAR_OUT * (quartiles[1] - quartiles[0]), F.lit(0.0))
+    return (n * far + START_WEIGHT * start) / (n + START_WEIGHT)
 
 
 def references(docs: DataFrame) -> DataFrame:

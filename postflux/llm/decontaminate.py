@@ -166,7 +166,10 @@ def _merged(parts: list[Column]) -> Column:
 
 def clean_only(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any benchmark phrase, with their columns as they are."""
-    return find_phrases(docs, benchmark).where(F.size("leaks.items") == 0).select(*docs.columns)
+    # Names that can't clash with those of the search.
+    names = {c: "text" if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)}
+    found = find_phrases(docs.withColumnsRenamed(names), benchmark).where(F.size("leaks.items") == 0)
+    return found.select(*[F.col(new).alias(old) for old, new in names.items()])
 
 
 def leak_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -219,8 +219,8 @@ def keep_one(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RE
     same = (_text_id("d.text") == F.col("k.tid")) & F.col("d.doc_id").eqNullSafe(F.col("k.doc_id"))
     once = docs.alias("d").join(kept.where("n = 1").alias("k"), same, "left_semi")
     # Rows that repeat an id with its text: few, and any of them will do.
-    again = docs.alias("d").join(kept.where("n > 1").alias("k"), same).select("d.*", "k.tid").dropDuplicates(["tid"])
-    return once.unionByName(again.select(*docs.columns))
+    again = docs.alias("d").join(kept.where("n > 1").alias("k"), same).select(F.struct("d.*").alias("doc"), "k.tid").dropDuplicates(["tid"])
+    return once.unionByName(again.select("doc.*"))
 
 
 def near_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -246,11 +246,12 @@ def run_sentiment_files(
     """Score feed dumps, a folder of text files with one message a line, and return the numbered series.
 
     ``positive`` and ``negative`` are text files with one word a line.  A post
-    belongs to the second of its ``timestamp_ms``; posts without one are left out.
+    belongs to the second of its ``timestamp_ms``; posts without one, or beyond the year 9999, are left out.
     """
     configure(spark)
     lookup = L.word_lookup(L.load_lexicon(L.read_word_lists(spark, positive, negative)))
-    posts = FD.parse_feed_lines(read_feed_stream(spark, feed, "text", max_files_per_trigger)).where("ts is not null")
+    # The last second of the year 9999 is 253402300799.
+    posts = FD.parse_feed_lines(read_feed_stream(spark, feed, "text", max_files_per_trigger)).where("unix_seconds(ts) < 253402300800")
     _run(SJ.scores_writer(posts.select(F.col("ts").alias("timestamp"), "text"), lookup, checkpoint, history), seconds)
     return SJ.series_from_history(spark, history)
 

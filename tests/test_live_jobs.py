@@ -82,7 +82,7 @@ def test_late_records_change_a_published_second(spark, scratch):
 
 def test_sentiment_over_text_files(spark, tmp_path):
     (tmp_path / "feed").mkdir()
-    messages = [_post("good é good", timestamp_ms="5999"), _post("bad", timestamp_ms="7000"), _post("good")]
+    messages = [_post("good é good", timestamp_ms="5999"), _post("bad", timestamp_ms="7000"), _post("good"), _post("good", timestamp_ms="253402300800000")]
     (tmp_path / "feed" / "a.json").write_bytes("\r\n".join(map(json.dumps, messages)).encode() + b"\n{cut\n\n")
     (tmp_path / "good.txt").write_bytes(b"good\n\n")
     (tmp_path / "bad.txt").write_bytes(b"bad\ngood\r\n")

@@ -1,10 +1,11 @@
 """Jaccard self-join on word n-grams, by MinHash banding and exact checks.
 
 Equal texts are one class and are compared once.  Texts whose MinHash values agree in a
-whole band meet in a bucket; buckets that share texts form candidate groups.
-Within a group every pair is checked on the full n-gram sets, as blocks of a
-matrix product: a large group becomes many tasks that each hold two blocks, and
-only link counts and one edge for each text leave a task, never all pairs.
+whole band meet in a bucket, and only texts of one bucket are compared, on their full
+n-gram sets.  Two texts that meet in several buckets are counted in the first.  Buckets
+with the same smallest text mostly hold the same texts, so one task takes them all and
+receives each text once.  A large bucket is cut into blocks, and each two blocks are a
+task; only link counts and one edge for each text leave a task, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from postflux.llm.common import stored, table
 from postflux.llm.components import components
@@ -30,7 +32,7 @@ RECALL = 0.99
 #: MinHash values of a text, at most.
 MAX_HASHES = 128
 #: Texts and bytes of text in a block.
-BLOCK_TEXTS = 4_000
+BLOCK_TEXTS = 1_000
 BLOCK_BYTES = 16 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,14 +63,14 @@ def _text_id(text: str = "text") -> Column:
 
 
 def _signatures(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
-    """``tid`` and its band hashes, for each row whose text has a word."""
+    """``tid``, ``doc_id``, the text's ``bytes`` and its band hashes, for each row whose text has a word."""
     bands, rows = bands_for(similarity, recall)
     seeds = np.random.default_rng(1).integers(1, 2**63, (2, bands * rows), np.uint64)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            tids, found = [], []
-            for tid, text in zip(part.column("tid").to_pylist(), part.column("text").to_pylist(), strict=True):
+            places, found = [], []
+            for place, text in enumerate(part.column("text").to_pylist()):
                 grams = ngrams(text)
                 if not len(grams):
                     continue
@@ -78,13 +80,15 @@ def _signatures(docs: DataFrame, similarity: float, recall: float) -> DataFrame:
                 band = np.arange(1, bands + 1, dtype=np.uint64)
                 for row in low.reshape(bands, rows).T:
                     band = (band ^ band >> np.uint64(31)) * _ODD + row
-                tids.append(tid)
+                places.append(place)
                 found.append(band.view(np.int64))
-            ends = pa.array(np.arange(len(tids) + 1, dtype=np.int32) * bands)
+            ends = pa.array(np.arange(len(places) + 1, dtype=np.int32) * bands)
             values = pa.array(np.concatenate(found) if found else np.zeros(0, np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(tids, pa.int64()), pa.ListArray.from_arrays(ends, values)], ["tid", "bands"])
+            rest = part.select(["tid", "doc_id", "bytes"]).take(pa.array(places, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*rest.columns, pa.ListArray.from_arrays(ends, values)], [*rest.schema.names, "bands"])
 
-    return docs.select("tid", "text").mapInArrow(batches, "tid long, bands array<long>")
+    rows_in = docs.select("tid", "doc_id", F.octet_length("text").cast("long").alias("bytes"), "text")
+    return rows_in.mapInArrow(batches, rows_in.drop("text").schema.add("bands", ArrayType(LongType())))
 
 
 def _shared_counts(sets: list[np.ndarray], split: int) -> np.ndarray:
@@ -112,8 +116,13 @@ def _shared_counts(sets: list[np.ndarray], split: int) -> np.ndarray:
     return shared
 
 
-def _links(tids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per text: its number of links, and one text for all that links reach; between two blocks, or within one."""
+def _links(
+    tids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray, earlier: np.ndarray, similarity: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per text: its number of links, and one text for all that links reach; between two blocks, or within one.
+
+    Texts that agree in a column of ``earlier`` have met before, and are not linked here.
+    """
     within = blocks.min() == blocks.max()
     order = np.argsort(blocks, kind="stable")
     split = len(tids) if within else int((blocks == blocks.min()).sum())
@@ -122,6 +131,8 @@ def _links(tids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray, similar
     left, right = sizes[:split], sizes if within else sizes[split:]
     shared = _shared_counts(some + some if within else some, split)
     linked = shared >= np.float32(similarity - 1e-6) * (left[:, None] + right[None, :] - shared)
+    for band in earlier[order].T:
+        linked &= band[:split, None] != (band if within else band[split:])[None, :]
     if within:
         np.fill_diagonal(linked, False)
     count = np.zeros(len(some), np.int64)
@@ -144,20 +155,32 @@ def _links(tids: np.ndarray, sets: list[np.ndarray], blocks: np.ndarray, similar
     return count[back], tids[order][low][back]
 
 
-def _checked(rows: DataFrame, similarity: float) -> DataFrame:
-    """``rows`` (``task``, ``pair``, ``root``, ``block``, ``tid``, ``text``) as link counts and edges."""
+def _checked(texts: DataFrame, similarity: float) -> DataFrame:
+    """Link counts and edges of ``texts``: ``task``, ``tid``, ``text``, ``bands`` and the buckets ``at`` to compare it in."""
 
     def check(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("tid")  # rows that repeat an id with its text
+        tids, bands, texts = group["tid"].to_numpy(), np.stack(group["bands"]), group["text"].to_numpy()
+        met = pd.DataFrame({name: np.concatenate(group[name].to_numpy()) for name in ("band", "place", "pair", "block")})
+        met["row"] = np.repeat(np.arange(len(group)), group["band"].map(len))
+        sets: dict[int, np.ndarray] = {}
         out = []
-        for (_, pair), some in group.drop_duplicates(["root", "tid"]).groupby(["root", "pair"], sort=False):
+        for (_, place, pair), some in met.groupby(["band", "place", "pair"], sort=False):
+            rows, blocks = some["row"].to_numpy(), some["block"].to_numpy()
             low, high = divmod(int(pair), 1 << 20)
-            if len(some) > 1 and (low == high or some["block"].nunique() > 1):
-                tids = some["tid"].to_numpy()
-                count, to = _links(tids, [ngrams(t) for t in some["text"]], some["block"].to_numpy(), similarity)
-                out.append(pd.DataFrame({"tid": tids, "links": count, "to": to})[count > 0])
+            earlier = bands[rows, :place]
+            if len(rows) < 2 or low != high and (blocks == blocks[0]).all() or (earlier == earlier[0]).all(axis=0).any():
+                continue  # nothing to compare, or all have met in an earlier band
+            for row in rows:
+                if row not in sets:
+                    sets[row] = ngrams(texts[row])
+            count, to = _links(tids[rows], [sets[row] for row in rows], blocks, earlier, similarity)
+            out.append(pd.DataFrame({"tid": tids[rows], "links": count, "to": to})[count > 0])
         return pd.concat(out) if out else pd.DataFrame({"tid": [], "links": [], "to": []}).astype("int64")
 
-    return rows.groupBy("task").applyInPandas(check, "tid long, links long, to long")
+    names = ("band", "place", "pair", "block")
+    flat = texts.select("task", "tid", "text", "bands", *[F.col("at")[name].alias(name) for name in names])
+    return flat.groupBy("task").applyInPandas(check, "tid long, links long, to long")
 
 
 def link_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> tuple[DataFrame, DataFrame]:
@@ -166,28 +189,28 @@ def link_texts(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
     ``docs`` has ``doc_id``, ``text`` and ``tid``.
     """
     # One row of each text stands for all its copies.
-    firsts = docs.groupBy("tid").agg(F.min("doc_id").alias("first_id"))
     signed = stored(_signatures(docs, similarity, recall).dropDuplicates(["tid"]), "near-join")
-    met = signed.select("tid", F.explode("bands").alias("band"))
-    buckets = met.groupBy("band").agg(F.min("tid").alias("low"), F.count("*").alias("n")).where("n > 1")
-    edges = met.join(buckets, "band").where("tid != low").select(F.col("tid").alias("a"), F.col("low").alias("b"))
-    candidates = components(edges).select(F.col("node").alias("tid"), "root")
-
-    members = candidates.join(firsts, "tid")
-    texts = docs.alias("d").join(members.alias("m"), (F.col("d.tid") == F.col("m.tid")) & F.col("d.doc_id").eqNullSafe(F.col("m.first_id")))
-    texts = texts.select("m.tid", "m.root", "d.text")
-    sizes = texts.groupBy("root").agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes"))
-    sizes = stored(sizes.select("root", "bytes", F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES)).alias("blocks")), "near-join")
-    total = sizes.agg(F.sum("bytes")).first()[0] or 0
+    met = signed.select("tid", "bytes", F.posexplode("bands").alias("place", "band"))
+    buckets = met.groupBy("band").agg(F.min("tid").alias("low"), F.count("*").alias("n"), F.sum("bytes").alias("size")).where("n > 1")
+    # A power of two, so that buckets of about the same texts are cut alike.
+    blocks = F.greatest(F.col("n") / BLOCK_TEXTS, F.col("size") / BLOCK_BYTES, F.lit(1))
+    buckets = buckets.select("band", "low", F.pow(F.lit(2), F.ceil(F.log2(blocks))).cast("long").alias("blocks"))
+    members = stored(met.join(buckets, "band"), "near-join")
+    total = members.agg(F.sum("bytes")).first()[0] or 0
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // BLOCK_BYTES + 1)
 
     block = F.pmod(F.xxhash64("tid"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    placed = texts.join(sizes, "root").select("*", block.alias("block")).select("*", other.alias("other"))
     pair = F.least("block", "other") * (1 << 20) + F.greatest("block", "other")
-    # Small groups share tasks; each two blocks of a large one are a task.
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("root"), F.lit(tasks))).otherwise(F.xxhash64("root", "pair"))
-    found = stored(_checked(placed.withColumn("pair", pair).withColumn("task", task), similarity), "near-join")
+    placed = members.select("*", block.alias("block")).select("*", other.alias("other")).withColumn("pair", pair)
+    # Small buckets share tasks; each two blocks of large ones are a task.
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("low"), F.lit(tasks))).otherwise(F.xxhash64("low", "blocks", "pair"))
+    at = F.collect_list(F.struct("band", "place", "pair", "block")).alias("at")
+    wanted = placed.groupBy("tid", task.alias("task")).agg(at)
+    chosen = wanted.join(signed.select("tid", "doc_id", "bands"), "tid").alias("w")
+    same = (F.col("d.tid") == F.col("w.tid")) & F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))
+    texts = docs.alias("d").join(chosen, same).select("w.task", "w.tid", "w.bands", "w.at", "d.text")
+    found = stored(_checked(texts, similarity), "near-join")
     counts = found.groupBy("tid").agg(F.sum("links").alias("n_links"))
     groups = components(found.select(F.col("tid").alias("a"), F.col("to").alias("b")))
     return counts, groups.select(F.col("node").alias("tid"), "root")

@@ -119,6 +119,22 @@ def test_links_spread_over_blocks(monkeypatch, docs):
     assert sorted(map(tuple, near_join.join_near(docs).collect()), key=str) == whole
 
 
+def test_a_common_passage_alone_makes_no_large_task(spark, monkeypatch):
+    """Texts that are half boilerplate meet in few buckets; copies of them with one changed word are all linked."""
+    rng = random.Random(5)
+    prose = lambda n: [str(rng.randrange(10**6)) for _ in range(n)]
+    common, rows = prose(60), []
+    for i in range(300):
+        own = prose(70)
+        rows += [(2 * i, " ".join(common + own)), (2 * i + 1, " ".join(common + own[:-1] + ["changed"]))]
+    tasks, checked = [], near_join._checked
+    monkeypatch.setattr(near_join, "_checked", lambda texts, least: tasks.append(texts) or checked(texts, least))
+    got = near_join.join_near(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.class_id, r.n_links) for r in got} == {(i, i - i % 2, 1) for i, _ in rows}
+    buckets = tasks[0].select("tid", F.explode("at.band").alias("band")).groupBy("band").agg(F.countDistinct("tid").alias("n"))
+    assert buckets.agg(F.max("n")).first()[0] < 60
+
+
 def test_components_of_chains(spark):
     edges = [(i, i + 1) for i in range(0, 20)] + [(40, 30), (35, 40), (7, 7)]
     found = {r.node: r.root for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}

Ranked search: count terms without a regular expression

Symptom: building the index of the ranked search (benchmark_search) spends more CPU on counting terms than on indexing them.
Evidence: over 0.51 GB of documents the first scan, a regexp_count for the average document length, takes 201 of about 360 task seconds; indexing takes 62.
Fix: count with the byte table that the index itself uses to find terms; the totals are the same.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 950 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7268 -> 2766 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 20.12 -> 26.64 GB, longest task 123 -> 27 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 525 -> 312 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -63,6 +63,23 @@ def _terms(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     return tokens.dictionary_encode(), np.searchsorted(text_ends, starts, "right")
 
 
+def _term_count(text: bytes) -> int:
+    """How many terms a text has, without cutting them out."""
+    letter = np.frombuffer(b" " + text.translate(_LETTERS), np.uint8) != 32
+    return np.count_nonzero(letter[1:] > letter[:-1])
+
+
+def term_totals(texts: DataFrame) -> DataFrame:
+    """One row for ``texts`` (``data binary``): how many have a term, and the terms of all."""
+
+    def totals(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            counts = [_term_count(text) for text in part.column("data").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"docs": [np.count_nonzero(counts)], "terms": [sum(counts)]})
+
+    return texts.mapInArrow(totals, "docs long, terms long").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("docs", "terms")])
+
+
 def _indexed(ids: list[int], texts: list[bytes], n_docs: int, n_terms: int) -> tuple:
     """The K2-treap of one block, as a row of ``INDEX``."""
     order = np.argsort(np.array(ids, np.int64), kind="stable")
@@ -101,8 +118,11 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     Null texts and texts without a term are indexed and never found.
     """
-    count = F.regexp_count("text", F.lit(TERM))
-    n_docs, n_terms = docs.agg(F.count_if(count > 0), F.coalesce(F.sum(count), F.lit(0))).first()
+    rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"),
+        F.coalesce("text", F.lit("")).cast("binary").alias("data"),
+    )
+    n_docs, n_terms = term_totals(rows.select("data")).first()
 
     def blocks(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.int32()), pa.int32(), *[pa.binary()] * 3]
@@ -124,10 +144,6 @@ def build_index(docs: DataFrame) -> DataFrame:
         if texts:
             yield block()
 
-    rows = docs.select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"),
-        F.coalesce("text", F.lit("")).cast("binary").alias("data"),
-    )
     return stored(rows.mapInArrow(blocks, INDEX).withColumn("n_docs", F.lit(n_docs)), "lexical-index")
 
 

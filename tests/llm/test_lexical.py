@@ -57,6 +57,16 @@ def test_search_matches_a_scan(spark, texts, monkeypatch):
     assert sorted(map(tuple, lexical.search(lexical.build_index(docs), asked).collect())) == want
 
 
+def test_terms_are_counted_without_a_regular_expression(spark, texts):
+    """The totals equal those of the definition; a regular expression over all texts costs more than the whole index."""
+    texts = [*texts, "\U0001F600 a-b", " end ", "\x00"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    found = lexical.term_totals(docs.selectExpr("cast(coalesce(text, '') as binary) data"))
+    assert "regexp" not in found._jdf.queryExecution().toString()
+    assert tuple(found.first()) == (sum(1 for t in texts if terms(t)), sum(len(terms(t)) for t in texts))
+    assert tuple(lexical.term_totals(spark.createDataFrame([], "data binary")).first()) == (0, 0)
+
+
 def test_odd_tables(spark):
     """Null ids, repeated rows, extra columns, and empty tables on either side."""
     docs = spark.createDataFrame([(None, "same words", 1), (7, "same words", 2), (7, "same words", 3), (8, "other", 4)], "doc_id long, text string, score int")

Ranked search: halve a block's ranges with fewer passes over their nodes

Symptom: after the term count became cheap, searching the blocks is the costliest stage of the ranked search (benchmark_search).
Evidence: over 0.51 GB the search stage takes 82 task seconds, nearly all in Python; most go to looking up both quarters of each node apart, with 64-bit temporaries.
Fix: the two quarters that a term crosses are neighbours, so one lookup gives both; node 0 stands for empty quarters, and node numbers stay 32 bits wide. The same ranges are opened in the same order.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 950 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7268 -> 2766 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 20.12 -> 26.64 GB, longest task 123 -> 27 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 525 -> 312 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -45,9 +45,10 @@ _NO_ID = np.iinfo(np.int64).min
 INDEX = "ids array<long>, terms array<string>, counts array<int>, height int, quarters binary, maxima binary, impacts binary"
 
 _SPREAD = sum((np.arange(BLOCK_DOCS, dtype=np.int64) >> b & 1) << 2 * b for b in range(BLOCK_DOCS.bit_length() - 1))
-_ONES = np.array([bin(i).count("1") for i in range(16)], np.int64)
-#: Filled quarters before quarter q, for each set of filled quarters.
-_BEFORE = np.array([[bin(i & (1 << q) - 1).count("1") for q in range(4)] for i in range(16)], np.int32)
+_ONES = np.array([bin(i).count("1") for i in range(16)], np.int32)
+#: At 4 * s + q, for each set s of filled quarters: whether quarter q is filled, and how many before it are.
+_HAS = np.array([i >> q & 1 for i in range(16) for q in range(4)], np.int32)
+_BEFORE = np.array([bin(i & (1 << q) - 1).count("1") for i in range(16) for q in range(4)], np.int32)
 
 
 def _terms(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
@@ -152,20 +153,21 @@ class Treap:
 
     def __init__(self, ids: np.ndarray, height: int, quarters: bytes, maxima: bytes, impacts: bytes):
         self.ids, self.height = ids, height
-        self.none = len(quarters)  # stands for every empty quarter
-        self.filled = np.append(np.frombuffer(quarters, np.uint8), np.uint8(0))
+        # Node 0 stands for every empty quarter.
+        self.filled = np.frombuffer(b"\0" + quarters, np.uint8)
         ones = _ONES[self.filled]
-        roots = self.none + len(impacts) // 4 - int(ones.sum())
+        roots = len(quarters) + len(impacts) // 4 - int(ones.sum())
         # Nodes lie level by level, so a node's children follow those of the nodes before it.
-        self.child = (np.cumsum(ones) - ones + roots).astype(np.int32)
+        self.child = np.cumsum(ones, dtype=np.int32) - ones + np.int32(roots + 1)
         inner = np.frombuffer(maxima, np.uint8).astype(np.int32) * STEP
-        self.top = np.concatenate([inner, np.zeros(1, np.int32), np.frombuffer(impacts, np.int32)])
+        self.top = np.concatenate([np.zeros(1, np.int32), inner, np.frombuffer(impacts, np.int32)])
 
     def best(self, rows: np.ndarray, weights: np.ndarray, k: int, found: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """The best ``k`` of ``found`` (scores and ids) and this block's documents; equal scores by id."""
         scores, ids = found
-        nodes = (rows >> self.height)[None, :]
-        level, first = np.array([self.height]), np.array([0])
+        rows = rows.astype(np.int32)
+        nodes = (rows >> self.height)[None, :] + np.int32(1)
+        level, first = np.array([self.height], np.int32), np.array([0], np.int32)
         bound = self.top[nodes] @ weights
         while True:
             fits = bound > 0
@@ -177,19 +179,14 @@ class Treap:
                 return scores, ids
             now = np.zeros(len(bound), bool)
             now[np.argpartition(-bound, WAVE)[:WAVE] if len(bound) > WAVE else slice(None)] = True
-            down = level[now] - 1
-            filled, child = self.filled[nodes[now]], self.child[nodes[now]]
-            upper = (rows >> down[:, None] & 1) << 1
-            halves = []
-            for right in (0, 1):
-                quarter = upper | right
-                to = child + _BEFORE[filled, quarter]
-                # The place after the inner nodes is taken by ``none``.
-                halves.append(np.where(filled >> quarter & 1, to + (to >= self.none), self.none))
-            some = np.concatenate(halves)
+            here, down = nodes[now], level[now] - 1
+            # A term's row crosses two quarters of its node, and their nodes are neighbours.
+            at = self.filled.take(here) << 2 | (rows >> down[:, None] & 1) << 1
+            start, left, right = self.child.take(here) + _BEFORE.take(at), _HAS.take(at), _HAS.take(at | 1)
+            some = np.concatenate([start * left, (start + left) * right])
             columns = np.concatenate([first[now], first[now] + (1 << down)])
-            down = np.tile(down, 2)
-            score = self.top[some] @ weights
+            down = np.concatenate([down, down])
+            score = self.top.take(some) @ weights
             done = (down == 0) & (score > 0)
             if done.any():
                 scores, ids = np.append(scores, score[done]), np.append(ids, self.ids[columns[done]])

@@ -5,6 +5,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from postflux.llm import lexical
@@ -67,6 +68,16 @@ def test_terms_are_counted_without_a_regular_expression(spark, texts):
     assert tuple(lexical.term_totals(spark.createDataFrame([], "data binary")).first()) == (0, 0)
 
 
+def test_a_block_is_searched_past_its_empty_quarters():
+    """Terms that only one document has, in a block with a null id's place and a text without terms."""
+    texts = {9: b"one two", 4: b"three", 6: b"...", lexical._NO_ID: b"four one"}
+    ids, names, _, *grid = lexical._indexed(list(texts), list(texts.values()), 3, 5)
+    block, nothing = lexical.Treap(ids, *grid), (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    names = list(names)
+    for term, want in (("two", [9]), ("three", [4]), ("four", [lexical._NO_ID]), ("one", [lexical._NO_ID, 9])):
+        assert block.best(np.array([names.index(term)]), np.array([7]), 5, nothing)[1].tolist() == want
+
+
 def test_odd_tables(spark):
     """Null ids, repeated rows, extra columns, and empty tables on either side."""
     docs = spark.createDataFrame([(None, "same words", 1), (7, "same words", 2), (7, "same words", 3), (8, "other", 4)], "doc_id long, text string, score int")

Ranked search: index a block without a Python string for each term

Symptom: indexing takes about as much CPU as all searches of the ranked search (benchmark_search).
Evidence: in one block of 5,000 documents, a quarter of the time turns 240,000 terms into Python strings one by one; finding each term's text by binary search comes next to hashing the terms.
Fix: convert the block's terms in one call, and look up where each text's terms begin instead of each term's text. Blocks are identical.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 950 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7268 -> 2766 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 20.12 -> 26.64 GB, longest task 123 -> 27 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 525 -> 312 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -60,8 +60,8 @@ def _terms(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     offsets = np.append(0, np.cumsum(ends - starts)).astype(np.int32)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[letter])]
     tokens = pa.Array.from_buffers(pa.utf8(), len(starts), buffers)
-    text_ends = np.cumsum([len(t) + 1 for t in texts])
-    return tokens.dictionary_encode(), np.searchsorted(text_ends, starts, "right")
+    before = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
+    return tokens.dictionary_encode(), np.repeat(np.arange(len(texts)), np.diff(before, prepend=0))
 
 
 def _term_count(text: bytes) -> int:
@@ -110,7 +110,7 @@ def _indexed(ids: list[int], texts: list[bytes], n_docs: int, n_terms: int) -> t
         levels.append((filled, top))
         cell = cell[first] >> 2
     quarters, maxima = (np.concatenate(x).tobytes() for x in zip(*reversed(levels), strict=True))
-    names = tokens.dictionary.take(pa.array(by_count)).to_pylist()
+    names = tokens.dictionary.take(pa.array(by_count)).to_numpy(zero_copy_only=False)
     return np.array(ids, np.int64)[order], names, counts[by_count].astype(np.int32), height, quarters, maxima, impact.tobytes()
 
 

@@ -68,6 +68,13 @@ def test_terms_are_counted_without_a_regular_expression(spark, texts):
     assert tuple(lexical.term_totals(spark.createDataFrame([], "data binary")).first()) == (0, 0)
 
 
+def test_terms_belong_to_their_text():
+    for texts, want in (([b"", b"a B", b"..", b"b"], [1, 1, 3]), ([b"a", b""], [0]), ([b"", b"."], []), ([], [])):
+        tokens, doc = lexical._terms(texts)
+        assert doc.tolist() == want
+        assert tokens.to_pylist() == ["a", "b", "b"][: len(want)]
+
+
 def test_a_block_is_searched_past_its_empty_quarters():
     """Terms that only one document has, in a block with a null id's place and a text without terms."""
     texts = {9: b"one two", 4: b"three", 6: b"...", lexical._NO_ID: b"four one"}

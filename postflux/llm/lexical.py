Ranked search: keep the text numbers of a block's terms 32 bits wide

Symptom: a Python worker of the ranked search (benchmark_search) peaks a little higher since its last changes.
Evidence: indexing one file of 32 MB alone, a worker peaks at 506 to 508 MB; it was 501 MB before them.
Fix: a block has few texts, so their numbers need 32 bits, not 64.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 950 -> 314 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 7268 -> 2766 s, shuffle 0.02 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 20.12 -> 26.64 GB, longest task 123 -> 27 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 525 -> 312 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -61,7 +61,7 @@ def _terms(texts: list[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[letter])]
     tokens = pa.Array.from_buffers(pa.utf8(), len(starts), buffers)
     before = np.searchsorted(starts, np.cumsum([len(t) + 1 for t in texts]))
-    return tokens.dictionary_encode(), np.repeat(np.arange(len(texts)), np.diff(before, prepend=0))
+    return tokens.dictionary_encode(), np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(before, prepend=0))
 
 
 def _term_count(text: bytes) -> int:
